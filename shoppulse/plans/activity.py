@@ -149,3 +149,83 @@ def dau_backfill(spark: SparkSession, base_dir: str, root: str | None = None) ->
     table = dau_table(spark, root or run_dir(spark, "dau"))
     table.replace_all(A.first_startup_per_day(startups(spark, base_dir)))
     return table.read().select("log_date", "mid", "ts", "log_hour")
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+
+# Valid startups with their UTC day and two-digit hour.
+VALID_STARTUPS_SQL = """
+SELECT *, DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS log_date,
+       lpad(CAST(CAST(floor((ts % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR), 2, '0') AS log_hour
+FROM startup_logs WHERE mid IS NOT NULL AND ts IS NOT NULL
+"""
+
+STARTUP_DATE_HOUR_SQL = """
+WITH o AS (SELECT topic_offset, min(ts) AS ts FROM startup_logs GROUP BY topic_offset)
+SELECT topic_offset, DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS log_date,
+       lpad(CAST(CAST(floor((ts % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR), 2, '0') AS log_hour
+FROM o
+"""
+
+FIRST_STARTUP_PER_DAY_SQL = f"""
+WITH v AS ({VALID_STARTUPS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS FIRST,
+        appid NULLS FIRST, area NULLS FIRST, os NULLS FIRST, ch NULLS FIRST, vs NULLS FIRST) AS rn
+      FROM v)
+SELECT log_date, mid, uid, appid, area, os, ch, vs, ts, log_hour FROM r WHERE rn = 1
+"""
+
+DAU_TOTAL_SQL = f"""
+SELECT count(DISTINCT mid) AS dau FROM ({VALID_STARTUPS_SQL}) WHERE log_date = DATE '2025-03-05'
+"""
+
+DAU_HOURLY_SQL = f"""
+WITH f AS (SELECT mid, min(ts) AS ts FROM ({VALID_STARTUPS_SQL})
+           WHERE log_date = DATE '2025-03-05' GROUP BY mid)
+SELECT lpad(CAST(CAST(floor((ts % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR), 2, '0') AS log_hour,
+       count(*) AS dau
+FROM f GROUP BY 1
+"""
+
+DAU_ANTI_JOIN_SQL = f"""
+WITH v AS ({VALID_STARTUPS_SQL}), k AS (SELECT median(topic_offset) AS k FROM startup_logs),
+e AS (SELECT log_date, mid FROM v, k WHERE topic_offset <= k.k),
+n AS (SELECT v.* FROM v, k WHERE topic_offset > k.k)
+SELECT DISTINCT topic_offset, mid, uid, ts, log_date FROM n
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.log_date = n.log_date AND e.mid = n.mid)
+"""
+
+SEEN_PAIRS_SQL = f"""
+SELECT DISTINCT log_date, mid FROM ({VALID_STARTUPS_SQL})
+"""
+
+FIRST_SEEN_PER_DAY_SQL = f"""
+WITH f AS (SELECT log_date, mid, min(ts) AS ts FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date, mid)
+SELECT log_date, mid, ts,
+       lpad(CAST(CAST(floor((ts % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR), 2, '0') AS log_hour
+FROM f
+"""
+
+DEDUP_COUNTS_SQL = f"""
+SELECT log_date, count(DISTINCT topic_offset) AS startup_rows, count(DISTINCT mid) AS dau_rows
+FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
+"""
+
+NEW_DEVICES_SQL = f"""
+SELECT count(*) AS new_mid FROM (SELECT mid, min(ts) AS ts FROM ({VALID_STARTUPS_SQL}) GROUP BY mid)
+WHERE DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) = DATE '2025-03-05'
+"""
+
+DAY_OF_DAU_TABLE_SQL = f"""
+SELECT * FROM ({FIRST_STARTUP_PER_DAY_SQL}) WHERE log_date = DATE '2025-03-05'
+"""
+
+DAILY_DAU_SQL = f"""
+SELECT log_date, count(DISTINCT mid) AS dau FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
+"""
+
+FIRST_DAYS_SQL = f"""
+SELECT mid, DATE '1970-01-01' + CAST(floor(min(ts) / 86400000.0) AS INTEGER) AS first_date,
+       min(ts) AS first_ts
+FROM ({VALID_STARTUPS_SQL}) GROUP BY mid
+"""

@@ -62,3 +62,57 @@ def device_account_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_alerts(table: KeyedTable, alerts: DataFrame, batch_id: int | str) -> None:
     """Upsert a batch of alerts; an empty batch changes nothing."""
     table.write_batch(alerts, batch_id)
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+# The window expansion here is brute force (no pruning), so it also checks the
+# pruned plan.
+
+# Every (device, 300 s window sliding by 5 s) with its profile.
+ALL_WINDOW_PROFILES_SQL = """
+WITH ev AS (SELECT DISTINCT ON (topic_offset) topic_offset, mid, uid, evid, itemid, ts
+            FROM event_logs WHERE mid IS NOT NULL AND ts IS NOT NULL),
+w AS (SELECT *, unnest(generate_series(CAST(floor(ts / 5000.0) AS BIGINT) * 5000 - 295000,
+                                       CAST(floor(ts / 5000.0) AS BIGINT) * 5000, 5000)) AS ws
+      FROM ev)
+SELECT mid, ws, ws + 300000 AS we,
+       coalesce(list_sort(list(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL)),
+                []) AS uids,
+       coalesce(list_sort(list(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL)),
+                []) AS item_ids,
+       coalesce(list(evid ORDER BY ts, evid) FILTER (WHERE evid IS NOT NULL), []) AS events,
+       coalesce(bool_or(evid = 'clickItem'), false) AS has_click
+FROM w GROUP BY mid, ws
+"""
+
+FLAGGED_WINDOWS_SQL = f"""
+SELECT mid, we AS ts, uids, item_ids, events FROM ({ALL_WINDOW_PROFILES_SQL})
+WHERE len(uids) >= 3 AND NOT has_click
+"""
+
+ALERTS_PER_MINUTE_SQL = f"""
+WITH f AS (SELECT *, mid || '_' || CAST(CAST(floor(ts / 60000.0) AS BIGINT) AS VARCHAR) AS alert_id
+           FROM ({FLAGGED_WINDOWS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY ts DESC) AS rn FROM f)
+SELECT alert_id, DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS alert_date,
+       mid, uids, item_ids, events, ts
+FROM r WHERE rn = 1
+"""
+
+DAY_WINDOW_PROFILES_SQL = f"""
+SELECT mid, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000) AS window_end,
+       uids, item_ids, events, has_click
+FROM ({ALL_WINDOW_PROFILES_SQL})
+WHERE we >= 1741132800000 AND we < 1741219200000
+"""
+
+DAY_WINDOW_FLAGS_SQL = f"""
+SELECT mid, make_timestamp(we * 1000) AS window_end, CAST(len(uids) AS BIGINT) AS coupon_accounts,
+       len(uids) >= 3 AND NOT has_click AS flag
+FROM ({ALL_WINDOW_PROFILES_SQL})
+WHERE we >= 1741132800000 AND we < 1741219200000
+"""
+
+STORED_ALERTS_SQL = f"""
+SELECT alert_id, alert_date, mid, uids, ts FROM ({ALERTS_PER_MINUTE_SQL})
+"""

@@ -45,3 +45,23 @@ def cdc_after_image(spark: SparkSession, base_dir: str) -> DataFrame:
     return (rows.select("entry_id", "row_index", "table_name", "op",
                         C.image_json().alias("image"))
             .dropDuplicates(["entry_id", "row_index"]))
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the jobs above -------
+
+CHANGE_ENTRIES_SQL = """
+SELECT DISTINCT entry_id, database, table_name, entry_type, op,
+       CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count, executed_ms
+FROM order_changes
+"""
+
+ROW_CHANGE_ENTRIES_SQL = """
+SELECT DISTINCT entry_id, table_name, op, CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count
+FROM order_changes WHERE database = 'shop' AND entry_type = 'ROWDATA'
+"""
+
+ROUTED_ENTRIES_SQL = """
+SELECT DISTINCT entry_id, 'new_order' AS topic, CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count
+FROM order_changes WHERE database = 'shop' AND entry_type = 'ROWDATA'
+  AND table_name = 'order_info' AND op = 'INSERT'
+"""

@@ -133,3 +133,121 @@ def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) ->
     good, rejects = valid_and_rejected(enriched)
     table.write_batch(good.select("entry_id", "row_index", *ORDER_OUTPUT), batch_id)
     return rejects
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the jobs above -------
+
+# Inserted order_info rows, one per distinct entry and row, with their image.
+ORDER_INSERT_ROWS_SQL = """
+WITH e AS (SELECT DISTINCT ON (entry_id) * FROM order_changes
+           WHERE database = 'shop' AND entry_type = 'ROWDATA' AND table_name = 'order_info'
+             AND op = 'INSERT')
+SELECT entry_id, i - 1 AS row_index, rows[i] AS image FROM e, range(1, len(rows) + 1) t(i)
+"""
+
+# The latest inserted image per order id.
+NEW_ORDERS_SQL = f"""
+WITH r AS ({ORDER_INSERT_ROWS_SQL}),
+k AS (SELECT *, image['id'] AS id,
+             row_number() OVER (PARTITION BY image['id'] ORDER BY entry_id DESC, row_index DESC) AS rn
+      FROM r WHERE image['id'] IS NOT NULL)
+SELECT id, entry_id, row_index, image FROM k WHERE rn = 1
+"""
+
+CREATE_TIME_OK = (r"(regexp_full_match(image['create_time'], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')"
+                  r" AND try_strptime(image['create_time'], '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+PARSED_ORDERS_SQL = f"""
+SELECT id, image['user_id'] AS user_id, image['province_id'] AS province_id,
+       image['order_status'] AS order_status, image['create_time'] AS create_time,
+       TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2)) AS total_amount
+FROM ({NEW_ORDERS_SQL})
+"""
+
+ORDER_DATE_HOUR_SQL = f"""
+SELECT id,
+       CASE WHEN {CREATE_TIME_OK} THEN CAST(substr(image['create_time'], 1, 10) AS DATE) END
+         AS create_date,
+       CASE WHEN {CREATE_TIME_OK} THEN substr(image['create_time'], 12, 2) END AS create_hour
+FROM ({NEW_ORDERS_SQL})
+"""
+
+MASKED_PHONES_SQL = f"""
+SELECT id, CASE WHEN image['consignee_tel'] IS NULL THEN NULL
+                ELSE substr(image['consignee_tel'], 1, 4) || '*******' END AS consignee_tel
+FROM ({NEW_ORDERS_SQL})
+"""
+
+FIRST_ORDER_FLAGS_SQL = f"""
+WITH o AS (SELECT id, image['user_id'] AS user_id, image['create_time'] AS create_time
+           FROM ({NEW_ORDERS_SQL})
+           WHERE {CREATE_TIME_OK} AND image['user_id'] IS NOT NULL AND image['user_id'] <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY create_time,
+                                   TRY_CAST(id AS DECIMAL(38,0)) NULLS FIRST, id) AS rn FROM o)
+SELECT id, user_id, rn = 1 AS is_first FROM r
+"""
+
+DATED_ORDERS_SQL = f"""
+SELECT id, CAST(substr(image['create_time'], 1, 10) AS DATE) AS create_date,
+       substr(image['create_time'], 12, 2) AS create_hour,
+       TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2)) AS total_amount
+FROM ({NEW_ORDERS_SQL}) WHERE {CREATE_TIME_OK}
+"""
+
+ORDER_AMOUNT_TOTAL_SQL = f"""
+SELECT CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount
+FROM ({DATED_ORDERS_SQL}) WHERE create_date = DATE '2025-03-05'
+"""
+
+ORDER_AMOUNT_HOURLY_SQL = f"""
+SELECT create_hour, CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount
+FROM ({DATED_ORDERS_SQL}) WHERE create_date = DATE '2025-03-05' GROUP BY create_hour
+"""
+
+ORDER_STATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (entry_id) * FROM order_changes
+           WHERE database = 'shop' AND entry_type = 'ROWDATA' AND table_name = 'order_info'),
+r AS (SELECT entry_id, i - 1 AS row_index, op, rows[i] AS image
+      FROM e, range(1, len(rows) + 1) t(i)),
+k AS (SELECT *, image['id'] AS id,
+             row_number() OVER (PARTITION BY image['id'] ORDER BY entry_id DESC, row_index DESC) AS rn
+      FROM r WHERE image['id'] IS NOT NULL)
+SELECT id, image['order_status'] AS order_status, image['user_id'] AS user_id,
+       image['operate_time'] AS operate_time,
+       TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2)) AS total_amount,
+       entry_id AS last_entry_id
+FROM k WHERE rn = 1 AND op IS DISTINCT FROM 'DELETE'
+"""
+
+STORED_ORDERS_SQL = f"""
+SELECT id, CAST(substr(image['create_time'], 1, 10) AS DATE) AS create_date,
+       substr(image['create_time'], 12, 2) AS create_hour,
+       TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2)) AS total_amount,
+       CASE WHEN image['consignee_tel'] IS NULL THEN NULL
+            ELSE substr(image['consignee_tel'], 1, 4) || '*******' END AS consignee_tel,
+       image['order_status'] AS order_status
+FROM ({NEW_ORDERS_SQL}) WHERE {CREATE_TIME_OK}
+"""
+
+ENRICHED_ORDERS_SQL = f"""
+SELECT id, image['province_id'] AS province_id, image['consignee'] AS consignee,
+       image['order_comment'] AS order_comment,
+       CASE WHEN image['consignee_tel'] IS NULL THEN NULL
+            ELSE substr(image['consignee_tel'], 1, 4) || '*******' END AS consignee_tel,
+       image['order_status'] AS order_status, image['payment_way'] AS payment_way,
+       image['user_id'] AS user_id, image['img_url'] AS img_url,
+       TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2)) AS total_amount,
+       image['expire_time'] AS expire_time, image['delivery_address'] AS delivery_address,
+       image['create_time'] AS create_time, image['operate_time'] AS operate_time,
+       image['tracking_no'] AS tracking_no, image['parent_order_id'] AS parent_order_id,
+       image['out_trade_no'] AS out_trade_no, image['trade_body'] AS trade_body,
+       CAST(substr(image['create_time'], 1, 10) AS DATE) AS create_date,
+       substr(image['create_time'], 12, 2) AS create_hour
+FROM ({NEW_ORDERS_SQL}) WHERE {CREATE_TIME_OK}
+"""
+
+HOURLY_ORDER_TOTALS_SQL = f"""
+SELECT create_date, create_hour, count(DISTINCT id) AS order_count,
+       CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount
+FROM ({DATED_ORDERS_SQL}) GROUP BY create_date, create_hour
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.config import DEFAULT_REPORT_DAY
 from shoppulse.operators import orders as O
 from shoppulse.operators import reports as R
+from shoppulse.plans import activity as _A
+from shoppulse.plans import orders as _O
 from shoppulse.plans.orders import feed
 from shoppulse.sources.tables import read_table
 
@@ -44,3 +46,45 @@ def order_today_yesterday(spark: SparkSession, base_dir: str,
                           day: str = DEFAULT_REPORT_DAY) -> DataFrame:
     """Hourly order amounts of a day and the day before, side by side."""
     return R.order_today_yesterday(_dated(spark, base_dir), day)
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+
+_FIRST_HOURS = f"""
+SELECT log_date, mid, lpad(CAST(CAST(floor((min(ts) % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR),
+                            2, '0') AS hour
+FROM ({_A.VALID_STARTUPS_SQL}) GROUP BY log_date, mid
+"""
+
+DAU_TODAY_YESTERDAY_SQL = f"""
+SELECT hour, CAST(NULLIF(count(*) FILTER (WHERE log_date = DATE '2025-03-05'), 0) AS BIGINT) AS today,
+       CAST(NULLIF(count(*) FILTER (WHERE log_date = DATE '2025-03-04'), 0) AS BIGINT) AS yesterday
+FROM ({_FIRST_HOURS}) WHERE log_date IN (DATE '2025-03-05', DATE '2025-03-04') GROUP BY hour
+"""
+
+ORDER_TODAY_YESTERDAY_SQL = f"""
+SELECT create_hour AS hour,
+       CAST(sum(total_amount) FILTER (WHERE create_date = DATE '2025-03-05') AS DECIMAL(16,2)) AS today,
+       CAST(sum(total_amount) FILTER (WHERE create_date = DATE '2025-03-04') AS DECIMAL(16,2))
+         AS yesterday
+FROM ({_O.DATED_ORDERS_SQL}) WHERE create_date IN (DATE '2025-03-05', DATE '2025-03-04')
+GROUP BY create_hour
+"""
+
+HOURLY_DENSE_SQL = f"""
+WITH h AS (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS hour FROM range(24) t(i)),
+d AS ({DAU_TODAY_YESTERDAY_SQL}), o AS ({ORDER_TODAY_YESTERDAY_SQL})
+SELECT 'dau' AS metric, h.hour, CAST(coalesce(d.today, 0) AS DOUBLE) AS today,
+       CAST(coalesce(d.yesterday, 0) AS DOUBLE) AS yesterday FROM h LEFT JOIN d USING (hour)
+UNION ALL
+SELECT 'order_amount', h.hour, CAST(coalesce(o.today, 0) AS DOUBLE),
+       CAST(coalesce(o.yesterday, 0) AS DOUBLE) FROM h LEFT JOIN o USING (hour)
+"""
+
+REALTIME_TOTAL_SQL = f"""
+SELECT 1 AS position, 'dau' AS id, '新增日活' AS name, CAST(dau AS DOUBLE) AS value
+FROM ({_A.DAU_TOTAL_SQL})
+UNION ALL SELECT 2, 'new_mid', '新增设备', CAST(new_mid AS DOUBLE) FROM ({_A.NEW_DEVICES_SQL})
+UNION ALL SELECT 3, 'order_amount', '新增交易额', CAST(order_amount AS DOUBLE)
+FROM ({_O.ORDER_AMOUNT_TOTAL_SQL})
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.config import DEFAULT_REPORT_DAY
 from shoppulse.operators import sales as S
+from shoppulse.plans import orders as _O
 from shoppulse.plans.orders import feed
 from shoppulse.session import run_dir
 from shoppulse.sources.tables import read_table
@@ -74,3 +75,55 @@ def sales_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
 def sale_user_sku_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, buyer and product: units, distinct orders and amount."""
     return S.user_sku_daily(detail(spark, base_dir))
+
+
+# -- reference SQL (DuckDB, tables as views) used to test the queries above ----
+
+SALE_DETAIL_SQL = f"""
+WITH o AS (SELECT id, image['user_id'] AS user_id, image['province_id'] AS province_id,
+                  CASE WHEN {_O.CREATE_TIME_OK} THEN CAST(substr(image['create_time'], 1, 10) AS DATE)
+                  END AS dt
+           FROM ({_O.NEW_ORDERS_SQL}))
+SELECT l.detail_id AS order_detail_id, l.order_id, o.user_id, l.sku_id, u.gender AS user_gender,
+       CAST(year(o.dt) - year(u.birthday)
+            - CASE WHEN month(o.dt) * 100 + day(o.dt) < month(u.birthday) * 100 + day(u.birthday)
+                   THEN 1 ELSE 0 END AS INTEGER) AS user_age,
+       u.user_level, l.order_price AS sku_price, l.sku_name, s.tm_id AS sku_tm_id, l.sku_num,
+       o.province_id, o.dt
+FROM order_lines l JOIN o ON CAST(l.order_id AS VARCHAR) = o.id
+LEFT JOIN shop_users u ON CAST(u.user_id AS VARCHAR) = o.user_id
+LEFT JOIN sku_catalog s ON s.sku_id = l.sku_id
+"""
+
+RED_MATCHES_SQL = f"""
+SELECT * FROM ({SALE_DETAIL_SQL})
+WHERE dt = DATE '2025-03-05' AND coalesce(contains(lower(sku_name), 'red'), false)
+"""
+
+RED_MATCH_COUNT_SQL = f"SELECT count(*) AS total FROM ({RED_MATCHES_SQL})"
+
+RED_FIRST_PAGE_SQL = f"SELECT * FROM ({RED_MATCHES_SQL}) ORDER BY order_detail_id LIMIT 20"
+
+RED_AGE_SHARES_SQL = f"""
+WITH b AS (SELECT CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN 'under 20'
+                       WHEN user_age < 30 THEN '20 to 29' ELSE '30 and over' END AS band
+           FROM ({RED_MATCHES_SQL}))
+SELECT band, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY band
+"""
+
+RED_GENDER_SHARES_SQL = f"""
+SELECT user_gender, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
+FROM ({RED_MATCHES_SQL}) GROUP BY user_gender
+"""
+
+UNITS_BY_PROVINCE_SQL = f"""
+SELECT p.province_id, p.name, CAST(coalesce(sum(d.sku_num), 0) AS BIGINT) AS units
+FROM provinces p LEFT JOIN ({SALE_DETAIL_SQL}) d ON d.province_id = CAST(p.province_id AS VARCHAR)
+GROUP BY p.province_id, p.name
+"""
+
+USER_SKU_DAILY_SQL = f"""
+SELECT dt, user_id, sku_id, sum(sku_num) AS sku_num, count(DISTINCT order_id) AS order_count,
+       CAST(sum(sku_price * sku_num) AS DECIMAL(38,2)) AS order_amount
+FROM ({SALE_DETAIL_SQL}) WHERE dt IS NOT NULL GROUP BY dt, user_id, sku_id
+"""
