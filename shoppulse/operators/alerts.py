@@ -9,13 +9,14 @@ A sliding window puts every event in 60 windows.  Profiling a single day
 pays that expansion only for the day's events.  Listing flagged windows over
 the whole history first prunes exactly:
 
-1. coupon events are grouped by device into 600 s cells that start every
-   300 s, and only cells with enough accounts are kept;
-2. every 300 s window lies inside the cell starting at its own 300 s bucket,
-   so only events in the buckets of kept cells can belong to a flagged
-   window; all other events are dropped by a semi-join on
-   ``(mid, 300 s bucket)``;
-3. the real sliding window runs on what is left.
+1. time is cut into one-minute blocks; cell ``k`` is the six blocks from
+   block ``k`` on, so every window starting in block ``k`` lies inside it;
+   coupon events are grouped by ``(mid, cell)`` and only cells with enough
+   accounts are kept;
+2. only events in the blocks of kept cells can belong to a flagged window;
+   all other events are dropped by a semi-join on ``(mid, block)``;
+3. the real sliding window runs on what is left, and only windows of kept
+   cells are aggregated.
 
 Groups are keyed by ``(mid, window)``, never by ``mid`` alone, so a hot device
 spreads over as many groups as it has windows; the flag itself needs only
@@ -112,39 +113,51 @@ def day_flags(events: DataFrame, day: str, size_ms: int = config.ALERT_WINDOW_MS
         flag(profiled, min_accounts).alias("flag"))
 
 
-def candidate_buckets(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
-                      min_accounts: int = config.ALERT_MIN_ACCOUNTS,
-                      coupon: str = config.COUPON_ACTION) -> DataFrame:
-    """``(mid, bucket)`` of the ``size_ms`` buckets that can hold a flagged window.
+def candidate_cells(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
+                    cell_ms: int = 60_000, min_accounts: int = config.ALERT_MIN_ACCOUNTS,
+                    coupon: str = config.COUPON_ACTION) -> DataFrame:
+    """``(mid, cell)`` of the cells whose coupons have enough accounts.
 
-    A cell is two consecutive buckets; a cell is kept when its coupon events
-    have at least ``min_accounts`` distinct accounts, and both of its buckets
-    are returned.
+    Time is cut into blocks of ``cell_ms``; cell ``k`` spans the blocks ``k`` to
+    ``k + size_ms / cell_ms``, so it holds every window starting in block ``k``.
+    A window can only be flagged if its cell has ``min_accounts`` accounts.
     """
+    span = size_ms // cell_ms
     coupons = valid_events(events).where(
         (F.col("evid") == F.lit(coupon)) & F.col("uid").isNotNull())
-    bucket = F.floor(F.col("ts") / F.lit(size_ms))
-    cells = coupons.select("mid", "uid", F.explode(F.array(bucket, bucket - 1)).alias("cell"))
-    kept = (cells.groupBy("mid", "cell")
+    block = F.floor(F.col("ts") / F.lit(cell_ms))
+    cells = coupons.select("mid", "uid", F.explode(F.sequence(block - span, block)).alias("cell"))
+    return (cells.groupBy("mid", "cell")
             .agg(F.size(F.collect_set("uid")).alias("accounts"))
-            .where(F.col("accounts") >= F.lit(min_accounts)))
-    return (kept.select("mid", F.explode(F.array(F.col("cell"), F.col("cell") + 1))
-                        .alias("bucket"))
-            .distinct())
+            .where(F.col("accounts") >= F.lit(min_accounts))
+            .select("mid", "cell"))
 
 
 def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
                     slide_ms: int = config.ALERT_SLIDE_MS,
-                    min_accounts: int = config.ALERT_MIN_ACCOUNTS) -> DataFrame:
+                    min_accounts: int = config.ALERT_MIN_ACCOUNTS,
+                    cell_ms: int = 60_000) -> DataFrame:
     """Every flagged ``(mid, window)`` over the whole history.
 
     Columns: ``mid, ts`` (window end, epoch ms), ``uids, item_ids, events``.
+    Only events in the blocks of candidate cells are expanded, and only the
+    windows of candidate cells are aggregated; both filters are exact.  The
+    candidate set has one row per (device, minute) at most and is joined by
+    the planner's size-checked broadcast or by shuffle.
     """
+    if size_ms % cell_ms or cell_ms % slide_ms:
+        raise ValueError("cell_ms must divide the window and be a multiple of the slide")
+    span = size_ms // cell_ms
     rows = valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset")
-    candidates = candidate_buckets(rows, size_ms, min_accounts)
-    kept = (rows.withColumn("bucket", F.floor(F.col("ts") / F.lit(size_ms)))
-            .join(candidates, ["mid", "bucket"], "left_semi"))
-    profiled = profile(expand_windows(kept, size_ms, slide_ms), size_ms)
+    cells = candidate_cells(rows, size_ms, cell_ms, min_accounts)
+    blocks = cells.select("mid", F.explode(F.sequence(F.col("cell"), F.col("cell") + span))
+                          .alias("block")).distinct()
+    kept = (rows.withColumn("block", F.floor(F.col("ts") / F.lit(cell_ms)))
+            .join(blocks, ["mid", "block"], "left_semi"))
+    windows = (expand_windows(kept, size_ms, slide_ms)
+               .withColumn("cell", F.floor(F.col("window_start_ms") / F.lit(cell_ms)))
+               .join(cells, ["mid", "cell"], "left_semi"))
+    profiled = profile(windows, size_ms)
     return (profiled.where(flag(profiled, min_accounts))
             .select("mid", F.col("window_end_ms").alias("ts"), "uids", "item_ids", "events"))
 
