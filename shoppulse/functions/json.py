@@ -62,3 +62,32 @@ def set_field(v: Column, name: str, value: Column) -> Column:
     fields = F.try_variant_get(v, "$", "map<string,variant>")
     kept = F.map_filter(fields, lambda k, _: k != F.lit(name))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), value.cast("variant"))))
+
+
+# A JSON scalar as written: number, string, null or boolean.
+_SCALAR = r'(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|"(?:[^"\\]|\\.)*"|null|true|false)'
+
+
+def stamp_text(body: Column, v: Column, name: str, value: Column) -> Column:
+    """``body`` with its top-level ``name`` set to the number ``value``, as text.
+
+    The raw text is edited, so every other field keeps its exact digits,
+    spacing and order: a present scalar member is rewritten in place and a
+    missing one is appended before the closing brace.  Only when the raw text
+    is ambiguous (the key appears more than once, or its value is nested) is
+    the object rebuilt from the parsed VARIANT instead.
+    """
+    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    has_key = F.array_contains(keys, F.lit(name))
+    key_pattern = f'"{name}"\\s*:'
+    member_pattern = f'"{name}"\\s*:\\s*{_SCALAR}'
+    one_key = F.regexp_count(body, F.lit(key_pattern)) == 1
+    one_member = F.regexp_count(body, F.lit(member_pattern)) == 1
+    new_member = F.concat(F.lit(f'"{name}":'), value.cast("string"))
+    replaced = F.regexp_replace(body, F.lit(member_pattern), new_member)
+    opened = F.regexp_replace(body, F.lit("\\}\\s*$"), F.lit(""))
+    appended = F.concat(opened, F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit("")),
+                        new_member, F.lit("}"))
+    return (F.when(~has_key & F.rlike(body, F.lit("\\}\\s*$")), appended)
+            .when(has_key & one_key & one_member, replaced)
+            .otherwise(set_field(v, name, value)))

@@ -42,7 +42,7 @@ def rejects(judged: DataFrame) -> DataFrame:
 def stamped_value(received_ms: Column | str = "received_ms") -> Column:
     """The body with its top-level ``ts`` set to the receive time (a JSON number)."""
     ms = F.col(received_ms) if isinstance(received_ms, str) else received_ms
-    return J.set_field(F.col("v"), "ts", ms)
+    return J.stamp_text(F.col("body"), F.col("v"), "ts", ms)
 
 
 def topic(startup_topic: str = config.STARTUP_TOPIC,
