@@ -151,7 +151,7 @@ def dau_backfill(spark: SparkSession, base_dir: str, root: str | None = None) ->
     return table.read().select("log_date", "mid", "ts", "log_hour")
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 # Valid startups with their UTC day and two-digit hour.
 VALID_STARTUPS_SQL = """

@@ -64,7 +64,7 @@ def write_alerts(table: KeyedTable, alerts: DataFrame, batch_id: int | str) -> N
     table.write_batch(alerts, batch_id)
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 # The window expansion here is brute force (no pruning), so it also checks the
 # pruned plan.
 

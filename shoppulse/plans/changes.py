@@ -47,7 +47,7 @@ def cdc_after_image(spark: SparkSession, base_dir: str) -> DataFrame:
             .dropDuplicates(["entry_id", "row_index"]))
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the jobs above -------
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 CHANGE_ENTRIES_SQL = """
 SELECT DISTINCT entry_id, database, table_name, entry_type, op,

@@ -135,7 +135,7 @@ def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) ->
     return rejects
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the jobs above -------
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 # Inserted order_info rows, one per distinct entry and row, with their image.
 ORDER_INSERT_ROWS_SQL = """

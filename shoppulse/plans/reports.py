@@ -48,7 +48,7 @@ def order_today_yesterday(spark: SparkSession, base_dir: str,
     return R.order_today_yesterday(_dated(spark, base_dir), day)
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the reports above ----
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 _FIRST_HOURS = f"""
 SELECT log_date, mid, lpad(CAST(CAST(floor((min(ts) % 86400000) / 3600000.0) AS INTEGER) AS VARCHAR),

@@ -77,7 +77,7 @@ def sale_user_sku_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.user_sku_daily(detail(spark, base_dir))
 
 
-# -- reference SQL (DuckDB, tables as views) used to test the queries above ----
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 SALE_DETAIL_SQL = f"""
 WITH o AS (SELECT id, image['user_id'] AS user_id, image['province_id'] AS province_id,
