@@ -13,10 +13,10 @@ the whole history first prunes exactly:
    block ``k`` on, so every window starting in block ``k`` lies inside it;
    coupon events are grouped by ``(mid, cell)`` and only cells with enough
    accounts are kept;
-2. only events in the blocks of kept cells can belong to a flagged window;
-   all other events are dropped by a semi-join on ``(mid, block)``;
-3. the real sliding window runs on what is left, and only windows of kept
-   cells are aggregated.
+2. each event is joined to the kept cells that contain it, so events outside
+   them drop out;
+3. each (event, kept cell) pair is expanded only to the windows starting in
+   the cell's first block, and the real sliding window runs on those.
 
 Groups are keyed by ``(mid, window)``, never by ``mid`` alone, so a hot device
 spreads over as many groups as it has windows; the flag itself needs only
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shoppulse import config
 from shoppulse.functions.time import MINUTE_MS, day_range_ms, utc_date
+from shoppulse.sources.tables import spread
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def _day_windows(events: DataFrame, day: str, size_ms: int, slide_ms: int) -> Da
     range filter on ``ts``).
     """
     start, end = day_range_ms(day, before_ms=size_ms)
-    rows = valid_events(events).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    rows = spread(valid_events(events).where((F.col("ts") >= F.lit(start))
+                                             & (F.col("ts") < F.lit(end))))
     day_start, day_end = day_range_ms(day)
     window_end = F.col("window_start_ms") + F.lit(size_ms)
     return expand_windows(rows, size_ms, slide_ms).where(
@@ -133,6 +135,24 @@ def candidate_cells(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
             .select("mid", "cell"))
 
 
+def cell_windows(paired: DataFrame, size_ms: int, slide_ms: int, cell_ms: int) -> DataFrame:
+    """Expand (event, cell) pairs to the windows starting in the cell's first block.
+
+    A window ``[s, s + size)`` holds ``ts`` when ``ts - size < s <= ts``; only the
+    starts inside block ``cell`` are generated (at most ``cell_ms / slide_ms``).
+    """
+    ts = F.col("ts")
+    block_start = F.col("cell") * F.lit(cell_ms)
+    lo = F.greatest(block_start,
+                    F.floor((ts - F.lit(size_ms)) / F.lit(slide_ms)) * F.lit(slide_ms) + F.lit(slide_ms))
+    hi = F.least(block_start + F.lit(cell_ms - slide_ms),
+                 F.floor(ts / F.lit(slide_ms)) * F.lit(slide_ms))
+    return (paired.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
+            .withColumn("window_start_ms",
+                        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(slide_ms).cast("long"))))
+            .drop("lo", "hi"))
+
+
 def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
                     slide_ms: int = config.ALERT_SLIDE_MS,
                     min_accounts: int = config.ALERT_MIN_ACCOUNTS,
@@ -140,24 +160,21 @@ def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
     """Every flagged ``(mid, window)`` over the whole history.
 
     Columns: ``mid, ts`` (window end, epoch ms), ``uids, item_ids, events``.
-    Only events in the blocks of candidate cells are expanded, and only the
-    windows of candidate cells are aggregated; both filters are exact.  The
-    candidate set has one row per (device, minute) at most and is joined by
-    the planner's size-checked broadcast or by shuffle.
+    Each event is paired with the candidate cells that contain it (one join
+    against the candidate set, which has at most one row per device and
+    minute), and expanded only to the windows starting in those cells' first
+    blocks.  Windows of other cells are never generated; a candidate cell's
+    windows receive all of their events, so the result is exact.
     """
     if size_ms % cell_ms or cell_ms % slide_ms:
         raise ValueError("cell_ms must divide the window and be a multiple of the slide")
     span = size_ms // cell_ms
-    rows = valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset")
+    rows = spread(valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset"))
     cells = candidate_cells(rows, size_ms, cell_ms, min_accounts)
-    blocks = cells.select("mid", F.explode(F.sequence(F.col("cell"), F.col("cell") + span))
-                          .alias("block")).distinct()
-    kept = (rows.withColumn("block", F.floor(F.col("ts") / F.lit(cell_ms)))
-            .join(blocks, ["mid", "block"], "left_semi"))
-    windows = (expand_windows(kept, size_ms, slide_ms)
-               .withColumn("cell", F.floor(F.col("window_start_ms") / F.lit(cell_ms)))
-               .join(cells, ["mid", "cell"], "left_semi"))
-    profiled = profile(windows, size_ms)
+    block = F.floor(F.col("ts") / F.lit(cell_ms))
+    paired = (rows.withColumn("cell", F.explode(F.sequence(block - span, block)))
+              .join(cells, ["mid", "cell"]))
+    profiled = profile(cell_windows(paired, size_ms, slide_ms, cell_ms), size_ms)
     return (profiled.where(flag(profiled, min_accounts))
             .select("mid", F.col("window_end_ms").alias("ts"), "uids", "item_ids", "events"))
 

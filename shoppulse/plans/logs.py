@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.sources import logs as L
 from shoppulse.sources import topics
-from shoppulse.sources.tables import read_table
+from shoppulse.sources.tables import read_table, spread
 from shoppulse.session import run_dir
 
 EVENT_COLUMNS = ["topic_offset", "type", "mid", "uid", "appid", "area", "os", "ch", "evid",
@@ -16,7 +16,7 @@ EVENT_COLUMNS = ["topic_offset", "type", "mid", "uid", "appid", "area", "os", "c
 
 def judged(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "log_lines", ["line_id", "received_ms", "body"])
-    return L.intake(lines)
+    return L.intake(spread(lines))
 
 
 def write_rejects(rejects: DataFrame, folder: str) -> None:

@@ -53,3 +53,18 @@ def read_landing_stream(spark: SparkSession, folder: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work, if the scan is too coarse.
+
+    A large input has many more splits than cores and is left alone.  A table
+    stored as a few unsplittable files would otherwise run its per-row work
+    (window expansion, JSON parsing) in as many tasks as it has files; then a
+    round-robin repartition to the default parallelism is cheaper than the
+    single-task stage it replaces.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

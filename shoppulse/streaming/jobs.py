@@ -34,6 +34,7 @@ from shoppulse.plans.keyed_table import KeyedTable, batch_name
 from shoppulse.sources import changes as C
 from shoppulse.sources import fs
 from shoppulse.sources import logs as L
+from shoppulse.sources.tables import spread
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -233,7 +234,7 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
     window profile collects sets keyed by topic offset.
     """
     def on_batch(events: DataFrame, batch_id: int) -> None:
-        rows = (AL.valid_events(events)
+        rows = (spread(AL.valid_events(events))
                 .select("topic_offset", "mid", "uid", "evid", "itemid", "ts")
                 .withColumn("event_hour", F.floor(F.col("ts") / F.lit(HOUR_MS))).persist())
         try:
