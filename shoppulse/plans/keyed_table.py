@@ -51,7 +51,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
                  order_cols: list[str], keep: str = "first",
-                 partition_col: str | None = None, partition_type: str = "date"):
+                 partition_col: str | None = None, partition_type: str = "date",
+                 sort_within: list[str] | None = None):
         if keep not in ("first", "last"):
             raise ValueError("keep must be 'first' or 'last'")
         self.spark = spark
@@ -61,6 +62,7 @@ class KeyedTable:
         self.keep = keep
         self.partition_col = partition_col
         self.partition_type = partition_type
+        self.sort_within = sort_within or []
 
     # -- reduction -------------------------------------------------------
     def reduce(self, df: DataFrame) -> DataFrame:
@@ -81,24 +83,65 @@ class KeyedTable:
     def _partition_dirs(self, partitions: list[str] | None = None) -> list[str]:
         if not self.partition_col:
             return [self.root]
-        if partitions is not None:
-            return [f"{self.root}/{self.partition_col}={p}" for p in partitions]
-        prefix = f"{self.partition_col}="
-        return [f"{self.root}/{d}" for d in fs.list_dirs(self.spark, self.root)
-                if d.startswith(prefix)]
+        values = partitions if partitions is not None else self.partition_values()
+        return [f"{self.root}/{self.partition_col}={v if v is not None else NULL_PARTITION}"
+                for v in values]
+
+    def partition_values(self) -> list[str | None]:
+        """Partition values present in the table (a null partition as None)."""
+        return sorted(self._gen_state(), key=lambda v: (v is None, str(v)))
+
+    def _pattern(self, partitions: list[str] | None) -> str:
+        if not self.partition_col:
+            return self.root
+        if partitions is None:
+            return f"{self.root}/{self.partition_col}=*"
+        if not partitions:
+            return ""
+        values = ",".join(p if p is not None else NULL_PARTITION for p in partitions)
+        return f"{self.root}/{self.partition_col}={{{values}}}"
+
+    def _gen_state(self, partitions: list[str] | None = None) -> dict:
+        """Per partition value: (visible generation or None, highest generation, gens with data).
+
+        Three glob calls list every generation folder, commit marker and batch
+        folder at once, however many partitions the table has.
+        """
+        base = self._pattern(partitions)
+        if not base:
+            return {}
+        def parse(path: str, depth: int):
+            parts = path.rstrip("/").split("/")
+            gen_part = parts[-1 - depth]
+            value = self._value_of("/".join(parts[:-1 - depth])) if self.partition_col else None
+            return value, int(gen_part.split("=", 1)[1])
+        state: dict = {}
+        for path in fs.glob(self.spark, f"{base}/{GEN}=*"):
+            value, gen = parse(path, 0)
+            state.setdefault(value, {"gens": set(), "marked": set(), "data": set()})["gens"].add(gen)
+        for path in fs.glob(self.spark, f"{base}/{GEN}=*/{MARKER}"):
+            value, gen = parse(path, 1)
+            state[value]["marked"].add(gen)
+        for path in fs.glob(self.spark, f"{base}/{GEN}=*/{BATCH}=*"):
+            value, gen = parse(path, 1)
+            state[value]["data"].add(gen)
+        out = {}
+        for value, st in state.items():
+            committed = [g for g in st["gens"] if g == 0 or g in st["marked"]]
+            out[value] = (max(committed) if committed else None, max(st["gens"]), st["data"])
+        return out
 
     def _gens(self, part_dir: str) -> tuple[int | None, int]:
         """(visible generation or None, highest generation present) of a partition."""
-        gens = sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, part_dir)
-                      if d.startswith(f"{GEN}="))
-        committed = [g for g in gens
-                     if g == 0 or fs.exists(self.spark, f"{part_dir}/{GEN}={g}/{MARKER}")]
-        return (max(committed) if committed else None), (max(gens) if gens else -1)
+        value = self._value_of(part_dir)
+        state = self._gen_state(None if not self.partition_col else [value])
+        visible, top, _ = state.get(value, (None, -1, set()))
+        return visible, top
 
     def _value_of(self, part_dir: str) -> str | None:
         if not self.partition_col:
             return None
-        value = part_dir.rsplit("=", 1)[1]
+        value = part_dir.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[1]
         return None if value == NULL_PARTITION else value
 
     def _save_schema(self, df: DataFrame) -> None:
@@ -112,8 +155,19 @@ class KeyedTable:
                                                              f"{self.root}/{SCHEMA_FILE}")))
 
     def _write(self, df: DataFrame) -> None:
+        """Write into the batch's folders; a rebalance hint groups rows by folder.
+
+        Adaptive execution sizes the rebalanced partitions (small ones merged,
+        skewed ones split), so each folder gets a few well-sized files instead
+        of one file per task.  ``sort_within`` orders rows inside each file so
+        that range filters on those columns skip row groups.
+        """
         cols = ([self.partition_col] if self.partition_col else []) + [GEN, BATCH]
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        hinted = df.hint("rebalance", self.partition_col) if self.partition_col \
+            else df.hint("rebalance")
+        if self.sort_within:
+            hinted = hinted.sortWithinPartitions(*self.sort_within)
+        (hinted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*cols).parquet(self.root))
 
     def _gen_column(self, gens: dict[str | None, int], default: int = 0):
@@ -130,12 +184,15 @@ class KeyedTable:
         return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
     # -- writes ----------------------------------------------------------
-    def write_batch(self, df: DataFrame, batch_id: int | str) -> None:
-        """Upsert one batch.  Rewriting the same batch id leaves the table unchanged."""
+    def write_batch(self, df: DataFrame, batch_id: int | str, reduce: bool = True) -> None:
+        """Upsert one batch.  Rewriting the same batch id leaves the table unchanged.
+
+        With ``reduce=False`` the batch is stored as it is (for append-only
+        stores whose readers use ``stored`` and tolerate repeated keys).
+        """
         self._save_schema(df)
-        visible = {self._value_of(d): self._gens(d)[0] for d in self._partition_dirs()}
-        gens = {k: v for k, v in visible.items() if v}
-        reduced = self.reduce(df)
+        gens = {k: v for k, (v, _, _) in self._gen_state().items() if v}
+        reduced = self.reduce(df) if reduce else df
         self._write(reduced.withColumn(GEN, self._gen_column(gens))
                     .withColumn(BATCH, F.lit(batch_name(batch_id))))
 
@@ -147,8 +204,7 @@ class KeyedTable:
         them for readers.  Each partition switches only once it is complete.
         """
         self._save_schema(df)
-        dirs = self._partition_dirs()
-        top = max([self._gens(d)[1] for d in dirs] + [0]) + 1
+        top = max([hi for _, hi, _ in self._gen_state().values()] + [0]) + 1
         self._write(self.reduce(df).withColumn(GEN, F.lit(top))
                     .withColumn(BATCH, F.lit("backfill")))
         for d in self._partition_dirs():
@@ -159,9 +215,9 @@ class KeyedTable:
         if not partitions:
             return
         dirs = self._partition_dirs(partitions)
-        state = {self._value_of(d): self._gens(d) for d in dirs}
+        state = self._gen_state(partitions)
         rows = self.read(partitions, keep_generation=False)
-        nxt = {v: hi + 1 for v, (_, hi) in state.items()}
+        nxt = {v: hi + 1 for v, (_, hi, _) in state.items()}
         self._write(rows.withColumn(GEN, self._gen_column(nxt, default=-1))
                     .withColumn(BATCH, F.lit("compacted")))
         for d in dirs:
@@ -171,13 +227,15 @@ class KeyedTable:
     def visible_paths(self, partitions: list[str] | None = None) -> list[str]:
         """Folders readers see: the visible generation of each partition with data."""
         paths = []
-        for d in self._partition_dirs(partitions):
-            gen, _ = self._gens(d)
-            if gen is None:
+        for value, (gen, _, with_data) in sorted(self._gen_state(partitions).items(),
+                                                 key=lambda kv: str(kv[0])):
+            if gen is None or gen not in with_data:
                 continue
-            gen_dir = f"{d}/{GEN}={gen}"
-            if any(b.startswith(f"{BATCH}=") for b in fs.list_dirs(self.spark, gen_dir)):
-                paths.append(gen_dir)
+            if self.partition_col:
+                shown = value if value is not None else NULL_PARTITION
+                paths.append(f"{self.root}/{self.partition_col}={shown}/{GEN}={gen}")
+            else:
+                paths.append(f"{self.root}/{GEN}={gen}")
         return paths
 
     def stored(self, partitions: list[str] | None = None,

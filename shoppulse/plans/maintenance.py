@@ -10,8 +10,7 @@ from shoppulse.plans.keyed_table import KeyedTable
 
 def closed_partitions(table: KeyedTable, through_day: str | None = None) -> list[str]:
     """Partition values up to ``through_day`` (default: all but the newest)."""
-    values = sorted(v for v in (table._value_of(d) for d in table._partition_dirs())
-                    if v is not None)
+    values = [v for v in table.partition_values() if v is not None]
     if through_day is None:
         return values[:-1]
     return [v for v in values if v <= through_day]

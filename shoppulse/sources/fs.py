@@ -62,3 +62,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (``*``, ``{a,b}``), resolved in one call."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return [] if found is None else [str(s.getPath().toString()) for s in found]

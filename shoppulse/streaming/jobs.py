@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions import text as T
-from shoppulse.functions.time import HOUR_MS, MINUTE_MS, utc_date
+from shoppulse.functions.time import MINUTE_MS, utc_date
 from shoppulse.operators import activity as A
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import orders as O
@@ -209,9 +209,13 @@ def alert_store(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def event_store(spark: SparkSession, root: str) -> KeyedTable:
-    """Every event, partitioned by epoch hour so a recomputation reads only its hours."""
+    """Every event, by UTC event day and sorted by time inside each file.
+
+    A recomputation reads only the days it needs and prunes row groups with a
+    pushed ``ts`` range.
+    """
     return KeyedTable(spark, root, keys=["topic_offset"], order_cols=[], keep="first",
-                      partition_col="event_hour", partition_type="long")
+                      partition_col="event_date", sort_within=["ts"])
 
 
 def _touched_minutes(events: DataFrame, size_ms: int) -> DataFrame:
@@ -227,38 +231,38 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
     """Recompute the alerts of every (device, minute) a batch of events touches.
 
     The batch is stored first; then the touched minutes' windows are rebuilt
-    from the stored events of the hours involved only, so late events and late
+    from the stored events of the days involved only, so late events and late
     clicks (which cancel a window) are applied exactly.  A touched minute
     without a flagged window is written as a tombstone that hides any alert
-    stored for it before.  Replayed records need no de-duplication here: the
-    window profile collects sets keyed by topic offset.
+    stored for it before.  The recomputed events hold every event of each
+    touched window, so the exact cell pruning of the batch listing applies to
+    them unchanged.
     """
     def on_batch(events: DataFrame, batch_id: int) -> None:
         rows = (spread(AL.valid_events(events))
                 .select("topic_offset", "mid", "uid", "evid", "itemid", "ts")
-                .withColumn("event_hour", F.floor(F.col("ts") / F.lit(HOUR_MS))).persist())
+                .withColumn("event_date", utc_date("ts")).persist())
         try:
-            events_table.write_batch(rows, batch_id)
+            events_table.write_batch(rows, batch_id, reduce=False)
             touched = _touched_minutes(rows, size_ms).select("mid", "minute").distinct().persist()
-            hour_span = F.sequence(F.floor((F.col("ts") - F.lit(size_ms)) / F.lit(HOUR_MS)),
-                                   F.floor((F.col("ts") + F.lit(size_ms)) / F.lit(HOUR_MS)))
-            hours = [str(r["h"]) for r in
-                     rows.select(F.explode(hour_span).alias("h")).distinct().collect()]
-            if not hours:
+            spans = (rows.select(F.explode(F.sequence(
+                utc_date(F.col("ts") - F.lit(size_ms)), utc_date(F.col("ts") + F.lit(size_ms))))
+                .alias("d")).distinct().collect())
+            days = [r["d"].isoformat() for r in spans]
+            if not days:
                 touched.unpersist()
                 return
-            history = events_table.stored(hours).select(
-                "topic_offset", "mid", "uid", "evid", "itemid", "ts")
-            relevant = (_touched_minutes(history, size_ms)
+            bounds = touched.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+            history = (events_table.stored(days)
+                       .where((F.col("ts") >= F.lit((bounds["lo"] * MINUTE_MS) - size_ms))
+                              & (F.col("ts") < F.lit((bounds["hi"] + 1) * MINUTE_MS)))
+                       .select("topic_offset", "mid", "uid", "evid", "itemid", "ts"))
+            relevant = (_touched_minutes(spread(history), size_ms)
                         .join(touched, ["mid", "minute"], "left_semi")
                         .drop("minute").dropDuplicates(["topic_offset"]))
-            windows = AL.expand_windows(relevant, size_ms, slide_ms).withColumn(
-                "minute", F.floor((F.col("window_start_ms") + F.lit(size_ms)) / F.lit(MINUTE_MS)))
-            windows = windows.join(touched, ["mid", "minute"], "left_semi")
-            profiled = AL.profile(windows, size_ms)
-            flagged = (profiled.where(AL.flag(profiled, min_accounts))
-                       .select("mid", F.col("window_end_ms").alias("ts"), "uids", "item_ids",
-                               "events"))
+            flagged = (AL.flagged_windows(relevant, size_ms, slide_ms, min_accounts)
+                       .withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
+                       .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
             alerts = AL.per_minute(flagged)
             tomb = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string"))
                                    .alias("alert_id"), "mid",
