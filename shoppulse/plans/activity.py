@@ -151,6 +151,18 @@ def dau_backfill(spark: SparkSession, base_dir: str, root: str | None = None) ->
     return table.read().select("log_date", "mid", "ts", "log_hour")
 
 
+def dau_by_channel_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active devices per install channel and app version.
+
+    Each device counts once per day, under the channel and version of its
+    earliest startup that day (the row the DAU table keeps), so a day's
+    counts add up to its DAU.
+    """
+    rows = A.first_startup_per_day(startups(spark, base_dir))
+    return (rows.groupBy("log_date", "ch", "vs")
+            .agg(F.count(F.lit(1)).alias("dau")))
+
+
 # -- expected results as DuckDB SQL over the same tables, used by the tests ------
 
 # Valid startups with their UTC day and two-digit hour.
@@ -229,3 +241,7 @@ SELECT mid, DATE '1970-01-01' + CAST(floor(min(ts) / 86400000.0) AS INTEGER) AS
        min(ts) AS first_ts
 FROM ({VALID_STARTUPS_SQL}) GROUP BY mid
 """
+
+DAU_BY_CHANNEL_VERSION_SQL = f"""
+SELECT log_date, ch, vs, count(*) AS dau FROM ({FIRST_STARTUP_PER_DAY_SQL}) GROUP BY log_date, ch, vs
+"""

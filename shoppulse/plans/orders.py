@@ -94,7 +94,8 @@ def merge_order_changes(table: KeyedTable, changes: DataFrame, batch_id: int | s
         C.image_field("order_status").alias("order_status"),
         C.image_field("user_id").alias("user_id"),
         C.image_field("operate_time").alias("operate_time"),
-        C.image_field("total_amount").alias("total_amount"))
+        C.image_field("total_amount").alias("total_amount"),
+        C.image_field("create_time").alias("create_time"))
     table.write_batch(rows, batch_id)
 
 
@@ -107,9 +108,9 @@ def read_order_state(table: KeyedTable) -> DataFrame:
                     F.col("entry_id").alias("last_entry_id")))
 
 
-def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
-                      root: str | None = None) -> DataFrame:
-    """Merge the change feed, in entry order and in batches, into current order state."""
+def merged_order_state(spark: SparkSession, base_dir: str, n_batches: int = 3,
+                       root: str | None = None) -> KeyedTable:
+    """Merge the change feed into an order-state table, batch by batch, and return it."""
     table = order_state_table(spark, root or run_dir(spark, "order-state"))
     rows = feed(spark, base_dir)
     bounds = rows.agg(F.min("entry_id").alias("lo"), F.max("entry_id").alias("hi")).first()
@@ -120,7 +121,28 @@ def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
             batch = rows.where((F.col("entry_id") >= F.lit(lo))
                                & (F.col("entry_id") < F.lit(lo + width)))
             merge_order_changes(table, batch, i)
-    return read_order_state(table)
+    return table
+
+
+def order_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders per create date and status, with their summed amount.
+
+    Built from the merged order state, so updates move an order to its new
+    status and deleted orders drop out; orders without a readable create_time
+    are left out.
+    """
+    state = merged_order_state(spark, base_dir).read()
+    live = state.where(F.coalesce(F.col("op") != F.lit("DELETE"), F.lit(True))
+                       & T.create_time_valid(F.col("create_time")))
+    return (live.groupBy(T.create_date(F.col("create_time")).alias("create_date"), "order_status")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum(T.amount(F.col("total_amount"))).cast("decimal(16,2)").alias("order_amount")))
+
+
+def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
+                      root: str | None = None) -> DataFrame:
+    """Merge the change feed, in entry order and in batches, into current order state."""
+    return read_order_state(merged_order_state(spark, base_dir, n_batches, root))
 
 
 def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) -> DataFrame:
@@ -251,3 +273,20 @@ SELECT create_date, create_hour, count(DISTINCT id) AS order_count,
        CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_amount
 FROM ({DATED_ORDERS_SQL}) GROUP BY create_date, create_hour
 """
+
+ORDER_STATUS_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT ON (entry_id) * FROM order_changes
+           WHERE database = 'shop' AND entry_type = 'ROWDATA' AND table_name = 'order_info'),
+r AS (SELECT entry_id, i - 1 AS row_index, op, rows[i] AS image
+      FROM e, range(1, len(rows) + 1) t(i)),
+k AS (SELECT *, row_number() OVER (PARTITION BY image['id'] ORDER BY entry_id DESC, row_index DESC) AS rn
+      FROM r WHERE image['id'] IS NOT NULL)
+SELECT CAST(substr(image['create_time'], 1, 10) AS DATE) AS create_date,
+       image['order_status'] AS order_status, count(*) AS orders,
+       CAST(sum(TRY_CAST(NULLIF(image['total_amount'], '') AS DECIMAL(16,2))) AS DECIMAL(16,2))
+         AS order_amount
+FROM k WHERE rn = 1 AND op IS DISTINCT FROM 'DELETE'
+  AND regexp_full_match(image['create_time'], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+  AND try_strptime(image['create_time'], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""

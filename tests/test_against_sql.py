@@ -20,6 +20,9 @@ CASES = {
     "table_scan_day": (activity.table_scan_day, activity.DAY_OF_DAU_TABLE_SQL),
     "dau_daily_series": (activity.dau_daily_series, activity.DAILY_DAU_SQL),
     "dau_backfill": (activity.dau_backfill, activity.FIRST_SEEN_PER_DAY_SQL),
+    "dau_by_channel_version": (activity.dau_by_channel_version,
+                               activity.DAU_BY_CHANNEL_VERSION_SQL),
+    "order_status_daily": (orders.order_status_daily, orders.ORDER_STATUS_DAILY_SQL),
     "device_window_profile": (alerts.device_window_profile, alerts.DAY_WINDOW_PROFILES_SQL),
     "alert_flag": (alerts.alert_flag, alerts.DAY_WINDOW_FLAGS_SQL),
     "coupon_alerts": (alerts.coupon_alerts, alerts.FLAGGED_WINDOWS_SQL),
