@@ -114,10 +114,13 @@ def dedup_counts(startups: DataFrame) -> DataFrame:
 def drop_seen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Startups of ``batch`` whose ``(log_date, mid)`` is not in ``seen``.
 
-    The seen set grows all day, so no broadcast is forced: the planner picks
-    a broadcast only while the set's measured size allows it.
+    ``seen`` is first reduced to distinct pairs (a partial aggregate, so a hot
+    device is folded inside each map task).  The seen set grows all day, so no
+    broadcast is forced: the planner picks one only while the set's measured
+    size allows it, and otherwise shuffles both sides on the pair.
     """
-    return batch.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+    pairs = seen.select("log_date", "mid").distinct()
+    return batch.join(pairs, ["log_date", "mid"], "left_anti")
 
 
 def seen_pairs(startups: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def write_archive(routed: DataFrame, folder: str) -> None:
     """Archive stamped logs as text, one line each, partitioned by receive day.
 
     Dynamic partition overwrite replaces exactly the days written, so writing
-    the same input again leaves the archive unchanged.
+    the same input again leaves the archive unchanged.  Rows are rebalanced by
+    day first, so each day gets a few well-sized files.
     """
-    (routed.select("log_date", "value").write.mode("overwrite")
+    (routed.select("log_date", "value").hint("rebalance", "log_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").text(folder))
 
 
@@ -84,3 +85,12 @@ def parse_event(spark: SparkSession, base_dir: str, rejects_dir: str | None = No
 def log_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One event record per topic offset; re-sent copies with their own offset stay."""
     return read_table(spark, base_dir, "event_logs", EVENT_COLUMNS).dropDuplicates(["topic_offset"])
+
+
+# -- expected results as DuckDB SQL over the same tables, used by the tests ------
+
+# Records sharing a topic offset are copies, so distinct rows are one per offset.
+DISTINCT_EVENT_RECORDS_SQL = """
+SELECT DISTINCT topic_offset, type, mid, uid, appid, area, os, ch, evid, pgid, npgid, itemid, ts
+FROM event_logs
+"""

@@ -27,8 +27,8 @@ def detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_sale_detail(rows: DataFrame, folder: str) -> None:
     """Write sale detail partitioned by ``dt``; rewriting a day replaces only that day."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(folder))
+    (rows.hint("rebalance", "dt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(folder))
 
 
 def sale_detail(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

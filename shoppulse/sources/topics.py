@@ -38,7 +38,7 @@ def write_topics(df: DataFrame, folder: str) -> None:
     Folders are ``topic=<name>``; rewriting the same records replaces the same
     topic folders (dynamic partition overwrite), so a rerun does not repeat them.
     """
-    (df.select("topic", "value").write.mode("overwrite")
+    (df.select("topic", "value").hint("rebalance", "topic").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic").text(folder))
 

@@ -57,6 +57,7 @@ def start(stream: DataFrame, on_batch: BatchFn, checkpoint: str, name: str | Non
 def _write_batch_folder(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                         partition_cols: tuple[str, ...] = ()) -> None:
     out = df.withColumn("batch", F.lit(batch_name(batch_id)))
+    out = out.hint("rebalance", *partition_cols) if partition_cols else out
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols, "batch"))
     if fmt == "text":

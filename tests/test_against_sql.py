@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from shoppulse.plans import activity, alerts, changes, orders, reports, sales
+from shoppulse.plans import activity, alerts, changes, logs, orders, reports, sales
 
 CASES = {
     "startup_date_hour": (activity.startup_date_hour, activity.STARTUP_DATE_HOUR_SQL),
@@ -38,6 +38,7 @@ CASES = {
     "order_amount_total": (orders.order_amount_total, orders.ORDER_AMOUNT_TOTAL_SQL),
     "order_amount_hourly": (orders.order_amount_hourly, orders.ORDER_AMOUNT_HOURLY_SQL),
     "hourly_dense": (reports.hourly_dense, reports.HOURLY_DENSE_SQL),
+    "log_replay_dedup": (logs.log_replay_dedup, logs.DISTINCT_EVENT_RECORDS_SQL),
     "realtime_total": (reports.realtime_total, reports.REALTIME_TOTAL_SQL),
     "dau_today_yesterday": (reports.dau_today_yesterday, reports.DAU_TODAY_YESTERDAY_SQL),
     "order_today_yesterday": (reports.order_today_yesterday, reports.ORDER_TODAY_YESTERDAY_SQL),

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from shoppulse.plans import activity, alerts, changes, logs
+from shoppulse.plans import activity, alerts, changes, logs, orders, reports
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,36 @@ def test_stamp_keeps_every_other_field_exactly(spark, odd):
         want = json.loads(body, parse_float=str, parse_int=str)
         want["ts"] = str(ms)
         assert json.loads(r.value, parse_float=str, parse_int=str) == want
+
+
+def test_parse_event_reads_fields_as_text(spark, odd):
+    lines = _lines(odd)
+    want = {}
+    for i, _, body in lines:
+        o = _object(body)
+        if o is None or o.get("type") == "startup" or o.get("mid") in (None, ""):
+            continue
+        item = o.get("itemid")
+        want[i] = (o["mid"] if isinstance(o["mid"], str) else json.dumps(o["mid"]),
+                   None if item is None else (item if isinstance(item, str) else json.dumps(item)))
+    got = {r.line_id: (r.mid, r.itemid) for r in logs.parse_event(spark, odd).collect()}
+    assert got == want
+
+
+def test_archive_holds_each_stamped_log_once_and_rewrites_the_same(spark, odd, tmp_path):
+    folder = str(tmp_path / "archive")
+    counts = {r.log_date: r.line_count for r in logs.log_archive(spark, odd, folder).collect()}
+    stamped = {r.value for r in logs.log_stamp(spark, odd).collect()}
+    archived = [r.value for r in spark.read.text(folder).collect()]
+    assert sorted(archived) == sorted(r.value for r in logs.log_stamp(spark, odd).collect())
+    assert set(archived) == stamped and sum(counts.values()) == len(archived)
+    again = {r.log_date: r.line_count for r in logs.log_archive(spark, odd, folder).collect()}
+    assert again == counts
+
+
+def test_hourly_maps_equal_hourly_reports(spark, odd):
+    maps = {r.metric: r.hours for r in reports.hourly_map(spark, odd).collect()}
+    dau = {r.log_hour: float(r.dau) for r in activity.dau_hourly(spark, odd).collect()}
+    amounts = {r.create_hour: float(r.order_amount or 0)
+               for r in orders.order_amount_hourly(spark, odd).collect()}
+    assert maps == {"dau": dau, "order_amount": amounts}
