@@ -239,8 +239,13 @@ class KeyedTable:
         return paths
 
     def stored(self, partitions: list[str] | None = None,
-               exclude_batch: int | str | None = None) -> DataFrame:
-        """Stored rows of the visible generations, before the per-key reduction."""
+               exclude_batch: int | str | None = None, where=None) -> DataFrame:
+        """Stored rows of the visible generations, before the per-key reduction.
+
+        ``where`` filters rows before anything else, so a range on a column the
+        files are sorted by reaches the Parquet reader and skips row groups; it
+        must depend only on the key (or be constant per key).
+        """
         full = self.schema()
         if self.partition_col:
             full = T.StructType([f for f in full.fields if f.name != self.partition_col]
@@ -250,14 +255,16 @@ class KeyedTable:
         if not paths:
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+        if where is not None:
+            df = df.where(where)
         if exclude_batch is not None:
             df = df.where(F.col(BATCH) != F.lit(batch_name(exclude_batch)))
         return df
 
     def read(self, partitions: list[str] | None = None, keep_generation: bool = False,
-             exclude_batch: int | str | None = None) -> DataFrame:
+             exclude_batch: int | str | None = None, where=None) -> DataFrame:
         """One row per key, from the visible generation of each partition."""
-        stored = self.stored(partitions, exclude_batch)
+        stored = self.stored(partitions, exclude_batch, where)
         reduced = self.reduce(stored)
         return reduced.drop(GEN, BATCH) if not keep_generation else reduced
 

@@ -108,18 +108,23 @@ def dedup_entries(entries: DataFrame, delay: str = "2 days") -> DataFrame:
 
 # -- daily active devices ----------------------------------------------------
 
-def dau_writer(table: KeyedTable) -> BatchFn:
+def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
     """Upsert a batch's earliest startup per (log_date, mid) into the DAU table.
 
-    Only rows that beat the stored row are written; the stored rows are read
-    from the partitions of the batch's days only, and never from the batch's
-    own earlier attempt, so a replay writes the same rows again.
+    The table remembers the devices seen per day: its reader keeps the
+    earliest row per key, and compaction folds closed days.  Each batch writes
+    only its own reduced rows, so a batch costs what its input costs.  With
+    ``skip_seen`` the batch is also checked against the stored rows of its
+    days and only rows that beat them are written; that keeps the table
+    smaller but reads whole days per batch, which suits small deployments
+    only.  Stored rows are never read from the batch's own earlier attempt, so
+    a replay writes the same rows again.
     """
     def on_batch(startups: DataFrame, batch_id: int) -> None:
         reduced = A.first_startup_per_day(startups).persist()
         try:
             rows = reduced
-            if table.exists():
+            if skip_seen and table.exists():
                 days = [r["log_date"].isoformat()
                         for r in reduced.select("log_date").distinct().collect()]
                 stored = (table.read(days, exclude_batch=batch_id)
@@ -292,42 +297,59 @@ def sale_detail_table(spark: SparkSession, root: str) -> KeyedTable:
                       partition_col="dt")
 
 
+def _key_range(df: DataFrame, column: str) -> tuple[int, int] | None:
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
+
+
 def lines_writer(lines_store: str, heads_store: KeyedTable, detail: KeyedTable,
                  users: DataFrame, skus: DataFrame) -> BatchFn:
-    """Store a batch of order lines, then join it to every order stored so far.
+    """Store a batch of order lines, then join it to the orders stored so far.
 
     Each side writes its own rows before it reads the other side, so a line
-    and its order meet in whichever batch comes second, in either order.
+    and its order meet in whichever batch comes second, in either order.  Both
+    stores keep their files sorted by order id, and each side reads only the
+    id range of the batch, so Parquet statistics skip the rest.
     """
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(lines, lines_store, batch_id)
-        if heads_store.exists():
-            rows = S.sale_detail(lines, heads_store.read().drop("entry_id", "row_index"),
-                                 users, skus)
+        _write_batch_folder(lines.sortWithinPartitions("order_id"), lines_store, batch_id)
+        span = _key_range(lines, "order_id")
+        if heads_store.exists() and span:
+            in_range = F.col("order_key").between(span[0], span[1])
+            heads = heads_store.read(where=in_range).drop("entry_id", "row_index", "order_key")
+            rows = S.sale_detail(lines, heads, users, skus)
             detail.write_batch(rows, f"l{batch_id:012d}")
     return on_batch
 
 
 def heads_writer(lines_store: str, heads_store: KeyedTable, detail: KeyedTable,
                  users: DataFrame, skus: DataFrame, spark: SparkSession) -> BatchFn:
-    """Store a batch of new-order heads, then join them to every line stored so far."""
+    """Store a batch of new-order heads, then join them to the lines stored so far."""
     def on_batch(entries: DataFrame, batch_id: int) -> None:
         heads = (C.order_inserts(entries).withColumn("id", C.image_field("id"))
                  .where(F.col("id").isNotNull()))
         heads = heads.select(
             "id", "entry_id", "row_index", C.image_field("user_id").alias("user_id"),
             C.image_field("province_id").alias("province_id"),
-            T.create_date(C.image_field("create_time")).alias("dt"))
-        heads_store.write_batch(heads, batch_id)
-        if fs.exists(spark, lines_store):
-            lines = spark.read.parquet(lines_store).drop("batch")
-            current = heads_store.read().join(heads.select("id"), "id", "left_semi")
-            rows = S.sale_detail(lines, current.drop("entry_id", "row_index"), users, skus)
-            detail.write_batch(rows, f"o{batch_id:012d}")
+            T.create_date(C.image_field("create_time")).alias("dt"),
+            F.col("id").try_cast("long").alias("order_key")).persist()
+        try:
+            heads_store.write_batch(heads, batch_id)
+            span = _key_range(heads, "order_key")
+            if fs.exists(spark, lines_store) and span:
+                lines = (spark.read.parquet(lines_store).drop("batch")
+                         .where(F.col("order_id").between(span[0], span[1])))
+                current = (heads_store.read(where=F.col("order_key").between(span[0], span[1]))
+                           .join(heads.select("id"), "id", "left_semi"))
+                rows = S.sale_detail(lines, current.drop("entry_id", "row_index", "order_key"),
+                                     users, skus)
+                detail.write_batch(rows, f"o{batch_id:012d}")
+        finally:
+            heads.unpersist()
     return on_batch
 
 
 def order_heads_table(spark: SparkSession, root: str) -> KeyedTable:
-    """New-order heads keyed by id; the latest insert wins."""
+    """New-order heads keyed by id; the latest insert wins; files sorted by numeric id."""
     return KeyedTable(spark, root, keys=["id"], order_cols=["entry_id", "row_index"],
-                      keep="last")
+                      keep="last", sort_within=["order_key"])
