@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.config import DEFAULT_REPORT_DAY
-from shoppulse.functions.time import ms_timestamp
+from shoppulse.config import COUPON_ACTION
+from shoppulse.functions.time import ms_timestamp, utc_date
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import graph as G
 from shoppulse.plans.keyed_table import KeyedTable
@@ -59,6 +60,28 @@ def device_account_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.ring_sizes(links, G.components(links))
 
 
+def hot_device_report(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Devices whose share of a day's events is at least ``min_share``.
+
+    One row per (event_date, mid) over the bound: events, accounts (distinct
+    non-null uid), coupons, and share of the day's events.  Counts per device
+    are partial aggregates, so the hot device itself is folded map-side; the
+    day totals are a second small aggregate joined on the day.
+    """
+    rows = (read_table(spark, base_dir, "event_logs", ["mid", "uid", "evid", "ts"])
+            .where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+            .withColumn("event_date", utc_date("ts")))
+    per_device = rows.groupBy("event_date", "mid").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("uid").alias("accounts"),
+        F.count_if(F.col("evid") == F.lit(COUPON_ACTION)).alias("coupons"))
+    per_day = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("day_events"))
+    return (per_device.join(per_day, "event_date")
+            .withColumn("share", F.col("events") / F.col("day_events"))
+            .where(F.col("share") >= F.lit(min_share))
+            .select("event_date", "mid", "events", "accounts", "coupons", "share"))
+
+
 def write_alerts(table: KeyedTable, alerts: DataFrame, batch_id: int | str) -> None:
     """Upsert a batch of alerts; an empty batch changes nothing."""
     table.write_batch(alerts, batch_id)
@@ -116,3 +139,14 @@ WHERE we >= 1741132800000 AND we < 1741219200000
 STORED_ALERTS_SQL = f"""
 SELECT alert_id, alert_date, mid, uids, ts FROM ({ALERTS_PER_MINUTE_SQL})
 """
+
+HOT_DEVICES_SQL = """
+WITH e AS (SELECT *, DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS event_date
+           FROM event_logs WHERE mid IS NOT NULL AND ts IS NOT NULL),
+d AS (SELECT event_date, mid, count(*) AS events, count(DISTINCT uid) AS accounts,
+             count(*) FILTER (WHERE evid = 'coupon') AS coupons
+      FROM e GROUP BY event_date, mid),
+t AS (SELECT event_date, count(*) AS day_events FROM e GROUP BY event_date)
+SELECT d.event_date, mid, events, accounts, coupons, events / day_events AS share
+FROM d JOIN t USING (event_date) WHERE events / day_events >= 0.01
+"""

@@ -17,9 +17,10 @@ late it arrives.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,6 +39,8 @@ from shoppulse.sources.tables import spread
 
 BatchFn = Callable[[DataFrame, int], None]
 
+LOG = logging.getLogger(__name__)
+
 
 def start(stream: DataFrame, on_batch: BatchFn, checkpoint: str, name: str | None = None,
           trigger: dict | None = None) -> StreamingQuery:
@@ -118,10 +121,13 @@ def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
     days and only rows that beat them are written; that keeps the table
     smaller but reads whole days per batch, which suits small deployments
     only.  Stored rows are never read from the batch's own earlier attempt, so
-    a replay writes the same rows again.
+    a replay writes the same rows again.  The startups in and rows written
+    per batch are counted in the same pass (``observe``) and logged.
     """
     def on_batch(startups: DataFrame, batch_id: int) -> None:
-        reduced = A.first_startup_per_day(startups).persist()
+        arrived, kept = Observation(), Observation()
+        counted = startups.observe(arrived, F.count(F.lit(1)).alias("startups"))
+        reduced = A.first_startup_per_day(counted).persist()
         try:
             rows = reduced
             if skip_seen and table.exists():
@@ -132,7 +138,9 @@ def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
                 rows = (reduced.join(stored, ["log_date", "mid"], "left")
                         .where(F.col("stored_ts").isNull() | (F.col("ts") < F.col("stored_ts")))
                         .drop("stored_ts"))
-            table.write_batch(rows, batch_id)
+            table.write_batch(rows.observe(kept, F.count(F.lit(1)).alias("rows")), batch_id)
+            LOG.info("DAU batch %s: %s startups in, %s rows written", batch_id,
+                     arrived.get.get("startups"), kept.get.get("rows"))
         finally:
             reduced.unpersist()
     return on_batch

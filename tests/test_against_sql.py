@@ -26,6 +26,7 @@ CASES = {
     "device_window_profile": (alerts.device_window_profile, alerts.DAY_WINDOW_PROFILES_SQL),
     "alert_flag": (alerts.alert_flag, alerts.DAY_WINDOW_FLAGS_SQL),
     "coupon_alerts": (alerts.coupon_alerts, alerts.FLAGGED_WINDOWS_SQL),
+    "hot_device_report": (alerts.hot_device_report, alerts.HOT_DEVICES_SQL),
     "alert_per_minute": (alerts.alert_per_minute, alerts.ALERTS_PER_MINUTE_SQL),
     "cdc_scan": (changes.cdc_scan, changes.CHANGE_ENTRIES_SQL),
     "cdc_row_changes": (changes.cdc_row_changes, changes.ROW_CHANGE_ENTRIES_SQL),
