@@ -16,9 +16,17 @@ from shoppulse.functions import text as T
 from shoppulse.sources import changes as C
 
 
-def new_orders(changes: DataFrame) -> DataFrame:
-    """Latest inserted image per order id: ``id, entry_id, row_index, image``."""
-    return C.latest_per_order(C.order_inserts(changes))
+def new_orders(changes: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Latest inserted image per order id: ``id, entry_id, row_index, image``.
+
+    With ``fields`` the image is trimmed to those columns before the shuffle,
+    so only what a report reads is moved.
+    """
+    rows = C.order_inserts(changes)
+    if fields:
+        keep = F.array(*[F.lit(f) for f in dict.fromkeys(["id", *fields])])
+        rows = rows.withColumn("image", F.map_filter("image", lambda k, _: F.array_contains(keep, k)))
+    return C.latest_per_order(rows)
 
 
 def decode(orders: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def enriched_orders(changes: DataFrame) -> DataFrame:
 
 def dated_orders(changes: DataFrame) -> DataFrame:
     """``(id, create_date, create_hour, total_amount)`` of orders with a valid create_time."""
-    orders = new_orders(changes).select(
+    orders = new_orders(changes, ["create_time", "total_amount"]).select(
         "id",
         C.image_field("create_time").alias("create_time"),
         T.amount(C.image_field("total_amount")).alias("total_amount"))
@@ -80,7 +88,7 @@ def first_order_flags(changes: DataFrame) -> DataFrame:
     minimum side has one row per buyer and adaptive execution splits a hot
     buyer's partition of orders.
     """
-    orders = new_orders(changes).select(
+    orders = new_orders(changes, ["user_id", "create_time"]).select(
         "id", C.image_field("user_id").alias("user_id"),
         C.image_field("create_time").alias("create_time"))
     orders = orders.where(T.create_time_valid(F.col("create_time"))

@@ -42,7 +42,7 @@ def whole_years(birthday: Column, on: Column) -> Column:
 
 def order_heads(changes: DataFrame) -> DataFrame:
     """``(id, user_id, province_id, dt)`` of every new order (one per id)."""
-    orders = O.new_orders(changes)
+    orders = O.new_orders(changes, ["user_id", "province_id", "create_time"])
     return orders.select(
         "id", C.image_field("user_id").alias("user_id"),
         C.image_field("province_id").alias("province_id"),

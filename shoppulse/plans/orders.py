@@ -52,7 +52,7 @@ def parse_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_date_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create date and hour of each new order, read from its text as written."""
-    orders = O.new_orders(feed(spark, base_dir)).select(
+    orders = O.new_orders(feed(spark, base_dir), ["create_time"]).select(
         "id", C.image_field("create_time").alias("create_time"))
     return orders.select("id", T.create_date(F.col("create_time")).alias("create_date"),
                          T.create_hour(F.col("create_time")).alias("create_hour"))
@@ -60,7 +60,7 @@ def order_date_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_mask_phone(spark: SparkSession, base_dir: str) -> DataFrame:
     """The masked consignee phone of each new order."""
-    orders = O.new_orders(feed(spark, base_dir))
+    orders = O.new_orders(feed(spark, base_dir), ["consignee_tel"])
     return orders.select("id", T.mask_phone(C.image_field("consignee_tel")).alias("consignee_tel"))
 
 
