@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse import config
+
 
 def read_topic(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
                folder: str | None = None, starting_offsets: str = "latest") -> DataFrame:
@@ -47,3 +49,38 @@ def write_topics_kafka(df: DataFrame, bootstrap_servers: str) -> None:
     """Publish ``(topic, value)`` records to Kafka without keys."""
     (df.select("topic", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
+def _typed_from_json(records: DataFrame, fields: list[str]) -> DataFrame:
+    """``value`` JSON objects as text fields plus ``ts``; other columns pass through.
+
+    Numbers become their digits (``7`` gives ``'7'``) and absent fields null,
+    as in the log decoders.  Records that are not JSON objects get null fields.
+    """
+    parsed = F.try_parse_json(F.col("value"))
+    cols = [F.try_variant_get(parsed, f"$.{f}", "string").alias(f) for f in fields]
+    ts = F.try_variant_get(parsed, "$.ts", "bigint").alias("ts")
+    passthrough = [c for c in records.columns if c not in ("value", "key", "topic")]
+    return records.select(*passthrough, *cols, ts)
+
+
+def decode_startup_records(records: DataFrame) -> DataFrame:
+    """Startup topic records (``value`` JSON, ``topic_offset``) as typed startups."""
+    return _typed_from_json(records, config.STARTUP_FIELDS)
+
+
+def decode_event_records(records: DataFrame) -> DataFrame:
+    """Event topic records as typed events; page and item ids as text."""
+    return _typed_from_json(records, config.EVENT_FIELDS)
+
+
+def read_topic_records(spark: SparkSession, topic: str, bootstrap_servers: str,
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as ``(topic_offset, value)``; the offset identifies a replayed record."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topic)
+            .option("startingOffsets", starting_offsets)
+            .load()
+            .select(F.col("offset").alias("topic_offset"),
+                    F.col("value").cast("string").alias("value")))

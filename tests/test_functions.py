@@ -93,3 +93,17 @@ def test_decode_startups_rejects_missing_device(spark):
     assert bad.count() == 0
     ev_good, ev_bad = L.decode_events(_judged(spark))
     assert {r["line_id"] for r in ev_good.collect()} == {2, 3}
+
+
+def test_topic_records_decode_to_typed_rows(spark):
+    from shoppulse.sources import topics
+    # Topic records are made up for the test.
+    records = spark.createDataFrame(
+        [(5, '{"type":"startup","mid":"m1","uid":42,"ts":1741132800000,"ext":{"a":1}}'),
+         (6, '{"type":"event","mid":"m2","evid":"coupon","itemid":10017,"pgid":3,"ts":7}'),
+         (7, "not json")], "topic_offset long, value string")
+    s = topics.decode_startup_records(records).collect()
+    assert (s[0].topic_offset, s[0].mid, s[0].uid, s[0].ts) == (5, "m1", "42", 1741132800000)
+    assert s[2].mid is None and s[2].ts is None
+    e = topics.decode_event_records(records).collect()
+    assert (e[1].evid, e[1].itemid, e[1].pgid, e[1].ts) == ("coupon", "10017", "3", 7)
