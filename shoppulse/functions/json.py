@@ -48,11 +48,6 @@ def field_text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def field_json(v: Column, name: str) -> Column:
-    """Top-level field of a VARIANT object as its JSON text."""
-    return F.to_json(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
 def set_field(v: Column, name: str, value: Column) -> Column:
     """JSON text of a VARIANT object with ``name`` set to ``value``.
 

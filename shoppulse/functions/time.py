@@ -54,8 +54,3 @@ def previous_day(day: str | dt.date) -> str:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return (day - dt.timedelta(days=1)).isoformat()
-
-
-def as_date(day: str | dt.date) -> dt.date:
-    """Parse an ISO day; raises ``ValueError`` on anything else."""
-    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)

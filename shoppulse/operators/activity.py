@@ -55,13 +55,6 @@ def first_startup_per_day(startups: DataFrame) -> DataFrame:
                     F.col("w.ts").alias("ts"), utc_hour("w.ts").alias("log_hour")))
 
 
-def first_seen_per_day(startups: DataFrame) -> DataFrame:
-    """``(log_date, mid, ts, log_hour)`` of each device's earliest startup per day."""
-    rows = with_day_hour(valid_startups(startups))
-    return (rows.groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
-            .withColumn("log_hour", utc_hour("ts")))
-
-
 def daily_counts(startups: DataFrame) -> DataFrame:
     """``(log_date, dau)``: distinct devices per day."""
     rows = with_day_hour(valid_startups(startups))

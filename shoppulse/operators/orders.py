@@ -118,14 +118,3 @@ def latest_change(log: DataFrame) -> DataFrame:
                       F.struct("entry_id", "row_index"))
     return (log.groupBy("id").agg(winner.alias("w"))
             .select("id", "w.entry_id", "w.row_index", "w.op", "w.image"))
-
-
-def order_state(latest: DataFrame) -> DataFrame:
-    """Current state of every order present: tombstones dropped."""
-    return (latest.where(F.coalesce(F.col("op") != F.lit("DELETE"), F.lit(True)))
-            .select("id",
-                    C.image_field("order_status").alias("order_status"),
-                    C.image_field("user_id").alias("user_id"),
-                    C.image_field("operate_time").alias("operate_time"),
-                    T.amount(C.image_field("total_amount")).alias("total_amount"),
-                    F.col("entry_id").alias("last_entry_id")))

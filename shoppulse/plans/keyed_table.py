@@ -131,13 +131,6 @@ class KeyedTable:
             out[value] = (max(committed) if committed else None, max(st["gens"]), st["data"])
         return out
 
-    def _gens(self, part_dir: str) -> tuple[int | None, int]:
-        """(visible generation or None, highest generation present) of a partition."""
-        value = self._value_of(part_dir)
-        state = self._gen_state(None if not self.partition_col else [value])
-        visible, top, _ = state.get(value, (None, -1, set()))
-        return visible, top
-
     def _value_of(self, part_dir: str) -> str | None:
         if not self.partition_col:
             return None
@@ -270,9 +263,3 @@ class KeyedTable:
 
     def exists(self) -> bool:
         return fs.exists(self.spark, f"{self.root}/{SCHEMA_FILE}")
-
-    def stored_rows_per_partition(self) -> DataFrame:
-        """Stored (unreduced) rows per partition of the visible generations."""
-        stored = self.stored()
-        group = [self.partition_col] if self.partition_col else []
-        return stored.groupBy(*group).agg(F.count(F.lit(1)).alias("stored_rows"))

@@ -29,8 +29,3 @@ def keys_per_day(table: KeyedTable, table_name: str) -> DataFrame:
     return (rows.groupBy(F.col(table.partition_col).alias("day"))
             .agg(F.count(F.lit(1)).alias("keys"))
             .select(F.lit(table_name).alias("table_name"), "day", "keys"))
-
-
-def stored_rows_per_day(table: KeyedTable) -> DataFrame:
-    """Stored rows per day of the visible generations (before the key reduction)."""
-    return table.stored_rows_per_partition()

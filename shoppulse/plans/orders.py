@@ -151,7 +151,7 @@ def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) ->
     Orders whose create_time cannot be read go to the returned rejects
     instead of the table.
     """
-    enriched = O.enrich(O.decode(O.new_orders(changes)))
+    enriched = O.enriched_orders(changes)
     good, rejects = valid_and_rejected(enriched)
     table.write_batch(good.select("entry_id", "row_index", *ORDER_OUTPUT), batch_id)
     return rejects

@@ -27,14 +27,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its folders)."""
     fs, hpath = _fs(spark, path)
