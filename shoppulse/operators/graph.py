@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.session import shared_dir
+
 
 def coupon_links(events: DataFrame, coupon: str = "coupon") -> DataFrame:
     """Distinct ``(uid, mid)`` links of coupon claims."""
@@ -25,6 +27,7 @@ def coupon_links(events: DataFrame, coupon: str = "coupon") -> DataFrame:
 
 def components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(uid, label)``: each account labelled with the least account of its ring."""
+    shared_dir(links.sparkSession)
     links = links.checkpoint()
     labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
     for _ in range(max_rounds):

@@ -42,14 +42,23 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide work folder.
+
+    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
+    folder under ``spark.sql.warehouse.dir`` (the shared table location) is
+    used and registered as the checkpoint folder, so ``checkpoint()`` works
+    too.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor "
-            "shares (for example on HDFS or object storage)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder that every executor shares")
+        folder = f"{warehouse.rstrip('/')}/shoppulse-work"
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
