@@ -12,13 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution with skew-join
-# splitting, and dynamic partition overwrite for idempotent batch writes.
+# splitting, dynamic partition overwrite for idempotent batch writes, and
+# streaming state kept in RocksDB (off-heap, checkpointed incrementally) so the
+# de-duplication state of the streams is not bounded by executor heap.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
