@@ -17,6 +17,7 @@ late it arrives.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions import text as T
-from shoppulse.functions.time import MINUTE_MS, utc_date
+from shoppulse.functions.time import DAY_MS, MINUTE_MS, utc_date
 from shoppulse.operators import activity as A
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import orders as O
@@ -258,18 +259,17 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
                 .withColumn("event_date", utc_date("ts")).persist())
         try:
             events_table.write_batch(rows, batch_id, reduce=False)
-            touched = _touched_minutes(rows, size_ms).select("mid", "minute").distinct().persist()
-            spans = (rows.select(F.explode(F.sequence(
-                utc_date(F.col("ts") - F.lit(size_ms)), utc_date(F.col("ts") + F.lit(size_ms))))
-                .alias("d")).distinct().collect())
-            days = [r["d"].isoformat() for r in spans]
-            if not days:
-                touched.unpersist()
+            span = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+            if span["lo"] is None:
                 return
-            bounds = touched.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
-            history = (events_table.stored(days)
-                       .where((F.col("ts") >= F.lit((bounds["lo"] * MINUTE_MS) - size_ms))
-                              & (F.col("ts") < F.lit((bounds["hi"] + 1) * MINUTE_MS)))
+            touched = _touched_minutes(rows, size_ms).select("mid", "minute").distinct().persist()
+            first_minute = span["lo"] // MINUTE_MS
+            last_minute = (span["hi"] + size_ms) // MINUTE_MS
+            history_from = first_minute * MINUTE_MS - size_ms
+            history_to = (last_minute + 1) * MINUTE_MS
+            history = (events_table.stored(_days(history_from, history_to - 1))
+                       .where((F.col("ts") >= F.lit(history_from))
+                              & (F.col("ts") < F.lit(history_to)))
                        .select("topic_offset", "mid", "uid", "evid", "itemid", "ts"))
             relevant = (_touched_minutes(spread(history), size_ms)
                         .join(touched, ["mid", "minute"], "left_semi")
@@ -292,6 +292,13 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
     return on_batch
 
 
+def _days(first_ms: int, last_ms: int) -> list[str]:
+    """UTC days from the one holding ``first_ms`` to the one holding ``last_ms``."""
+    first, last = first_ms // DAY_MS, last_ms // DAY_MS
+    epoch = dt.date(1970, 1, 1)
+    return [(epoch + dt.timedelta(days=d)).isoformat() for d in range(first, last + 1)]
+
+
 def read_alerts(alerts_table: KeyedTable) -> DataFrame:
     """Live alerts: the latest recomputation per id, tombstones dropped."""
     return (alerts_table.read().where(F.col("is_alert"))
