@@ -51,8 +51,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
                  order_cols: list[str], keep: str = "first",
-                 partition_col: str | None = None, partition_type: str = "date",
-                 sort_within: list[str] | None = None):
+                 partition_col: str | None = None, sort_within: list[str] | None = None):
         if keep not in ("first", "last"):
             raise ValueError("keep must be 'first' or 'last'")
         self.spark = spark
@@ -61,14 +60,14 @@ class KeyedTable:
         self.order_cols = order_cols
         self.keep = keep
         self.partition_col = partition_col
-        self.partition_type = partition_type
         self.sort_within = sort_within or []
 
     # -- reduction -------------------------------------------------------
     def reduce(self, df: DataFrame) -> DataFrame:
         """One row per key: the winning row by ``order_cols``.
 
-        A single hash aggregate on the keys with map-side partial aggregation.
+        One aggregate on the keys with map-side partial aggregation; the winner
+        is a struct, so Spark runs it sort-based, which spills rather than fails.
         """
         values = [c for c in df.columns if c not in self.keys and c not in (GEN, BATCH)]
         ordered = self.order_cols + [c for c in values if c not in self.order_cols]
