@@ -17,6 +17,7 @@ STARTUP_COLUMNS = ["topic_offset", "type", "mid", "uid", "appid", "area", "os",
 
 
 def startups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The startup topic with every startup column."""
     return read_table(spark, base_dir, "startup_logs", STARTUP_COLUMNS)
 
 

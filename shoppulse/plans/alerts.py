@@ -17,6 +17,7 @@ ALERT_INPUT = ["topic_offset", "mid", "uid", "evid", "itemid", "ts"]
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event-topic columns the alert rule reads."""
     return read_table(spark, base_dir, "event_logs", ALERT_INPUT)
 
 

@@ -10,6 +10,7 @@ from shoppulse.sources.tables import read_table
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decoded change feed."""
     return read_table(spark, base_dir, "order_changes")
 
 

@@ -15,6 +15,7 @@ EVENT_COLUMNS = ["topic_offset", "type", "mid", "uid", "appid", "area", "os", "c
 
 
 def judged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed log lines, each judged valid or not (see ``sources.logs.intake``)."""
     lines = read_table(spark, base_dir, "log_lines", ["line_id", "received_ms", "body"])
     return L.intake(spread(lines))
 

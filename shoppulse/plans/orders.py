@@ -18,6 +18,7 @@ ORDER_OUTPUT = config.ORDER_COLUMNS + ["create_date", "create_hour"]
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change-feed columns the order jobs read."""
     return read_table(spark, base_dir, "order_changes",
                       ["entry_id", "database", "table_name", "entry_type", "op", "rows"])
 
