@@ -5,6 +5,7 @@
     python -m shoppulse report coupon_alerts --base-dir /data/shop --out /data/out/alerts
     python -m shoppulse stream dau --landing /data/landing/startups --work-dir /data/shop/dau
     python -m shoppulse stream dau --kafka broker:9092 --topic startup --work-dir /data/shop/dau
+    python -m shoppulse compact dau --work-dir /data/shop/dau --through-day 2025-03-04
 
 Streams read landed Parquet files (``--landing``) or a Kafka topic (``--kafka`` and
 ``--topic``) and keep their tables and checkpoint under ``--work-dir``.
@@ -61,6 +62,18 @@ REPORTS = {
 }
 
 STREAMS = ("dau", "new_devices", "orders", "order_totals", "alerts", "logs", "cdc")
+COMPACTABLE = ("dau", "orders", "alerts")
+
+
+def compact(spark, table: str, work_dir: str, through_day: str | None = None) -> list[str]:
+    """Fold the closed days of a streaming job's keyed table; returns the days folded."""
+    from shoppulse.plans.maintenance import compact_closed_days
+    from shoppulse.streaming import jobs
+    work = work_dir.rstrip("/")
+    keyed = {"dau": lambda: activity.dau_table(spark, f"{work}/table"),
+             "orders": lambda: orders.order_table(spark, f"{work}/table"),
+             "alerts": lambda: jobs.alert_store(spark, f"{work}/alerts")}[table]()
+    return compact_closed_days(keyed, through_day)
 
 
 def run_report(spark, name: str, base_dir: str, **params):
@@ -137,6 +150,10 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--topic")
     st.add_argument("--files-per-trigger", type=int, default=1)
     st.add_argument("--once", action="store_true", help="drain what is there, then stop")
+    co = sub.add_parser("compact", help="fold closed days of a streaming job's keyed table")
+    co.add_argument("table", choices=COMPACTABLE)
+    co.add_argument("--work-dir", required=True)
+    co.add_argument("--through-day", help="last day to fold (default: all but the newest)")
     args = parser.parse_args(argv)
 
     if args.command == "reports":
@@ -150,6 +167,9 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
         return
+    if args.command == "compact":
+        print("\n".join(compact(spark, args.table, args.work_dir, args.through_day)))
+        return
     if not (args.landing or (args.kafka and args.topic)):
         parser.error("give --landing, or --kafka and --topic")
     start_stream(spark, args).awaitTermination()

@@ -24,3 +24,18 @@ def test_stream_job_drains_landing_folder(spark, sf001, tmp_path):
     from shoppulse.streaming import jobs
     table = jobs.new_devices_table(spark, str(tmp_path / "work") + "/table")
     assert table.read().count() > 0
+
+
+def test_compact_folds_closed_days_of_a_stream_table(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    spark.read.parquet(os.path.join(sf001, "startup_logs.parquet")).coalesce(1) \
+        .write.mode("overwrite").parquet(landing + "/part")
+    work = str(tmp_path / "work")
+    args = cli.argparse.Namespace(job="dau", work_dir=work, landing=landing + "/part", kafka=None,
+                                  topic=None, files_per_trigger=1, once=True)
+    cli.start_stream(spark, args).awaitTermination()
+    from shoppulse.plans.activity import dau_table
+    before = sorted(map(tuple, dau_table(spark, work + "/table").read().collect()))
+    days = cli.compact(spark, "dau", work)
+    assert days and sorted(map(tuple, dau_table(spark, work + "/table").read().collect())) == before
