@@ -46,12 +46,15 @@ class KeyedTable:
 
     ``keep='first'`` keeps the row with the least ``order_cols`` (then the least
     remaining values, so ties are settled the same way every time);
-    ``keep='last'`` keeps the greatest.
+    ``keep='last'`` keeps the greatest.  With ``tombstone_col``, a winning row
+    whose flag is true hides the key from readers (it is kept in storage, so
+    it still beats older versions in other partitions).
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
                  order_cols: list[str], keep: str = "first",
-                 partition_col: str | None = None, sort_within: list[str] | None = None):
+                 partition_col: str | None = None, sort_within: list[str] | None = None,
+                 tombstone_col: str | None = None):
         if keep not in ("first", "last"):
             raise ValueError("keep must be 'first' or 'last'")
         self.spark = spark
@@ -61,6 +64,7 @@ class KeyedTable:
         self.keep = keep
         self.partition_col = partition_col
         self.sort_within = sort_within or []
+        self.tombstone_col = tombstone_col
 
     # -- reduction -------------------------------------------------------
     def reduce(self, df: DataFrame) -> DataFrame:
@@ -208,7 +212,7 @@ class KeyedTable:
             return
         dirs = self._partition_dirs(partitions)
         state = self._gen_state(partitions)
-        rows = self.read(partitions, keep_generation=False)
+        rows = self.read(partitions, keep_generation=False, include_tombstones=True)
         nxt = {v: hi + 1 for v, (_, hi, _) in state.items()}
         self._write(rows.withColumn(GEN, self._gen_column(nxt, default=-1))
                     .withColumn(BATCH, F.lit("compacted")))
@@ -254,10 +258,14 @@ class KeyedTable:
         return df
 
     def read(self, partitions: list[str] | None = None, keep_generation: bool = False,
-             exclude_batch: int | str | None = None, where=None) -> DataFrame:
+             exclude_batch: int | str | None = None, where=None,
+             include_tombstones: bool = False) -> DataFrame:
         """One row per key, from the visible generation of each partition."""
         stored = self.stored(partitions, exclude_batch, where)
         reduced = self.reduce(stored)
+        if self.tombstone_col and not include_tombstones:
+            reduced = (reduced.where(~F.coalesce(F.col(self.tombstone_col), F.lit(False)))
+                       .drop(self.tombstone_col))
         return reduced.drop(GEN, BATCH) if not keep_generation else reduced
 
     def exists(self) -> bool:

@@ -24,9 +24,13 @@ def feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The order table: key ``id``, latest change wins, partitioned by create date."""
+    """The order table: key ``id``, latest change wins, partitioned by create date.
+
+    An order whose latest insert has an unreadable create_time is stored as a
+    tombstone (``rejected``), so an older readable version does not show.
+    """
     return KeyedTable(spark, root, keys=["id"], order_cols=["entry_id", "row_index"],
-                      keep="last", partition_col="create_date")
+                      keep="last", partition_col="create_date", tombstone_col="rejected")
 
 
 def order_state_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -149,12 +153,14 @@ def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
 def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) -> DataFrame:
     """Upsert one batch of new orders into the order table; return the rejects.
 
-    Orders whose create_time cannot be read go to the returned rejects
-    instead of the table.
+    Orders whose create_time cannot be read go to the returned rejects; in the
+    table they are tombstones, so readers never see them.
     """
     enriched = O.enriched_orders(changes)
-    good, rejects = valid_and_rejected(enriched)
-    table.write_batch(good.select("entry_id", "row_index", *ORDER_OUTPUT), batch_id)
+    _, rejects = valid_and_rejected(enriched)
+    flagged = enriched.withColumn("rejected", ~T.create_time_valid(F.col("create_time")))
+    table.write_batch(flagged.select("entry_id", "row_index", *ORDER_OUTPUT, "rejected"),
+                      batch_id)
     return rejects
 
 

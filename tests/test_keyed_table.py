@@ -61,3 +61,16 @@ def test_day_read_touches_only_that_partition(spark):
     assert len(paths) == 1 and "log_date=2025-03-02" in paths[0]
     files = table.stored(["2025-03-02"]).select(F.input_file_name()).collect()
     assert all("log_date=2025-03-02" in r[0] for r in files)
+
+
+def test_tombstone_in_another_partition_hides_older_version(spark):
+    table = KeyedTable(spark, run_dir(spark, "kt-tomb"), keys=["id"], order_cols=["seq"],
+                       keep="last", partition_col="day", tombstone_col="rejected")
+    schema = "id string, seq long, day date, rejected boolean"
+    table.write_batch(spark.createDataFrame(
+        [("a", 1, dt.date(2025, 3, 1), False), ("b", 1, dt.date(2025, 3, 1), False)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2, None, True)], schema), 1)
+    assert sorted(r.id for r in table.read().collect()) == ["b"]
+    compact_closed_days(table, through_day="2025-03-01")
+    assert sorted(r.id for r in table.read().collect()) == ["b"]
+    assert "rejected" not in table.read().columns
