@@ -96,6 +96,23 @@ def new_devices_on_day(startups: DataFrame, day: str) -> DataFrame:
     return firsts.agg(F.count_if(F.col("first_ts") >= F.lit(start)).alias("new_mid"))
 
 
+def day_and_new_devices(startups: DataFrame, day: str) -> DataFrame:
+    """One row ``(dau, new_mid)`` for ``day`` from a single per-device aggregate.
+
+    Only startups before the end of the day are read.  A device is active on
+    the day when it has a startup on it, and new when its first startup is on
+    it.
+    """
+    start, end = day_range_ms(day)
+    rows = valid_startups(startups).where(F.col("ts") < F.lit(end))
+    per_device = rows.groupBy("mid").agg(
+        F.min("ts").alias("first_ts"),
+        F.max(F.col("ts") >= F.lit(start)).alias("active"))
+    return per_device.agg(
+        F.count_if(F.col("active")).alias("dau"),
+        F.count_if(F.col("first_ts") >= F.lit(start)).alias("new_mid"))
+
+
 def dedup_counts(startups: DataFrame) -> DataFrame:
     """Per day: startup records in (one per offset) and DAU rows kept."""
     rows = with_day_hour(valid_startups(startups))

@@ -83,11 +83,14 @@ def hourly_dense(spark: SparkSession, startups: DataFrame, dated: DataFrame,
 
 def realtime_total(startups: DataFrame, dated: DataFrame, day: str,
                    tiles: list[tuple[str, str]] = config.TOTAL_TILES) -> DataFrame:
-    """Three tiles ``(position, id, name, value)``: DAU, new devices, order amount."""
+    """Three tiles ``(position, id, name, value)``: DAU, new devices, order amount.
+
+    Both device tiles come from one scan and one per-device aggregate.
+    """
+    devices = A.day_and_new_devices(startups, day)
     values = {
-        "dau": A.total_on_day(startups, day).select(F.col("dau").cast("double").alias("value")),
-        "new_mid": A.new_devices_on_day(startups, day).select(
-            F.col("new_mid").cast("double").alias("value")),
+        "dau": devices.select(F.col("dau").cast("double").alias("value")),
+        "new_mid": devices.select(F.col("new_mid").cast("double").alias("value")),
         "order_amount": O.amount_total(dated, day).select(
             F.col("order_amount").cast("double").alias("value")),
     }
