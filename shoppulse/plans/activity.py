@@ -41,7 +41,7 @@ def offset_batches(df: DataFrame, n_batches: int) -> list[DataFrame]:
 
 def load_dau_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Reduce one batch of startups to DAU rows and upsert them."""
-    table.write_batch(A.first_startup_per_day(batch), batch_id)
+    table.write_batch(A.first_startup_per_day(batch), batch_id, reduce=False)
 
 
 # -- reports ---------------------------------------------------------------
@@ -125,7 +125,7 @@ def dau_seen_set(spark: SparkSession, base_dir: str, n_batches: int = 4,
             days = [r["log_date"].isoformat()
                     for r in pairs.select("log_date").distinct().collect()]
             pairs = A.drop_seen(pairs, table.read(days, exclude_batch=batch_id))
-        table.write_batch(pairs, batch_id)
+        table.write_batch(pairs, batch_id, reduce=False)
     return table.read()
 
 

@@ -183,8 +183,9 @@ class KeyedTable:
     def write_batch(self, df: DataFrame, batch_id: int | str, reduce: bool = True) -> None:
         """Upsert one batch.  Rewriting the same batch id leaves the table unchanged.
 
-        With ``reduce=False`` the batch is stored as it is (for append-only
-        stores whose readers use ``stored`` and tolerate repeated keys).
+        With ``reduce=False`` the batch is stored as it is: for batches that
+        already hold one row per key, and for append-only stores whose readers
+        use ``stored`` and tolerate repeated keys.
         """
         self._save_schema(df)
         gens = {k: v for k, (v, _, _) in self._gen_state().items() if v}

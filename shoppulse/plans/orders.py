@@ -101,7 +101,7 @@ def merge_order_changes(table: KeyedTable, changes: DataFrame, batch_id: int | s
         C.image_field("operate_time").alias("operate_time"),
         C.image_field("total_amount").alias("total_amount"),
         C.image_field("create_time").alias("create_time"))
-    table.write_batch(rows, batch_id)
+    table.write_batch(rows, batch_id, reduce=False)
 
 
 def read_order_state(table: KeyedTable) -> DataFrame:
@@ -160,7 +160,7 @@ def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) ->
     _, rejects = valid_and_rejected(enriched)
     flagged = enriched.withColumn("rejected", ~T.create_time_valid(F.col("create_time")))
     table.write_batch(flagged.select("entry_id", "row_index", *ORDER_OUTPUT, "rejected"),
-                      batch_id)
+                      batch_id, reduce=False)
     return rejects
 
 

@@ -139,7 +139,9 @@ def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
                 rows = (reduced.join(stored, ["log_date", "mid"], "left")
                         .where(F.col("stored_ts").isNull() | (F.col("ts") < F.col("stored_ts")))
                         .drop("stored_ts"))
-            table.write_batch(rows.observe(kept, F.count(F.lit(1)).alias("rows")), batch_id)
+            # One row per (log_date, mid) already: no second reduction.
+            table.write_batch(rows.observe(kept, F.count(F.lit(1)).alias("rows")), batch_id,
+                              reduce=False)
             LOG.info("DAU batch %s: %s startups in, %s rows written", batch_id,
                      arrived.get.get("startups"), kept.get.get("rows"))
         finally:
@@ -165,7 +167,7 @@ def new_devices_writer(table: KeyedTable) -> BatchFn:
     """Upsert each device's earliest startup of the batch; earlier ones win on read."""
     def on_batch(startups: DataFrame, batch_id: int) -> None:
         firsts = A.first_days(startups).select("mid", "first_date", "first_ts")
-        table.write_batch(firsts, batch_id)
+        table.write_batch(firsts, batch_id, reduce=False)
     return on_batch
 
 
@@ -209,7 +211,7 @@ def order_totals_writer(orders: KeyedTable, totals: KeyedTable) -> BatchFn:
                     .agg(F.count_distinct("id").alias("order_count"),
                          F.sum("total_amount").cast("decimal(16,2)").alias("order_amount")))
             totals.write_batch(sums.withColumn("batch_seq", F.lit(batch_id).cast("long")),
-                               batch_id)
+                               batch_id, reduce=False)
         finally:
             touched.unpersist()
     return on_batch
@@ -277,7 +279,8 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
             flagged = (AL.flagged_windows(relevant, size_ms, slide_ms, min_accounts)
                        .withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
                        .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
-            alerts = AL.per_minute(flagged)
+            # The alerts feed both the output and the tombstone test: compute them once.
+            alerts = AL.per_minute(flagged).persist()
             tomb = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string"))
                                    .alias("alert_id"), "mid",
                                    utc_date(F.col("minute") * F.lit(MINUTE_MS)).alias("alert_date"))
@@ -285,7 +288,8 @@ def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
             out = alerts.withColumn("is_alert", F.lit(True)).unionByName(
                 tomb.withColumn("is_alert", F.lit(False)), allowMissingColumns=True)
             alerts_table.write_batch(out.withColumn("batch_seq", F.lit(batch_id).cast("long")),
-                                     batch_id)
+                                     batch_id, reduce=False)
+            alerts.unpersist()
             touched.unpersist()
         finally:
             rows.unpersist()
