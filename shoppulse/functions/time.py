@@ -54,3 +54,10 @@ def previous_day(day: str | dt.date) -> str:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return (day - dt.timedelta(days=1)).isoformat()
+
+
+def checked_day(day: str | dt.date) -> str:
+    """``day`` as ISO text; raises ``ValueError`` when it is not a calendar date."""
+    if isinstance(day, dt.date):
+        return day.isoformat()
+    return dt.date.fromisoformat(day).isoformat()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoppulse import config
 from shoppulse.functions import text as T
+from shoppulse.functions.time import checked_day
 from shoppulse.sources import changes as C
 
 
@@ -66,7 +67,8 @@ def dated_orders(changes: DataFrame) -> DataFrame:
 
 
 def on_day(dated: DataFrame, day: str) -> DataFrame:
-    return dated.where(F.col("create_date") == F.lit(day).cast("date"))
+    """Orders created on ``day`` (an unreadable day raises ``ValueError``)."""
+    return dated.where(F.col("create_date") == F.lit(checked_day(day)).cast("date"))
 
 
 def amount_total(dated: DataFrame, day: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse import config
-from shoppulse.functions.time import previous_day, utc_hour
+from shoppulse.functions.time import checked_day, previous_day, utc_hour
 from shoppulse.operators import activity as A
 from shoppulse.operators import orders as O
 
@@ -36,6 +36,7 @@ def dau_today_yesterday(startups: DataFrame, day: str) -> DataFrame:
 def order_today_yesterday(dated: DataFrame, day: str) -> DataFrame:
     """``(hour, today, yesterday)`` summed order amounts; null without an amount."""
     yday = previous_day(day)
+    day = checked_day(day)
     rows = dated.where(F.col("create_date").isin(F.lit(day).cast("date"),
                                                  F.lit(yday).cast("date")))
     is_today = F.col("create_date") == F.lit(day).cast("date")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoppulse.functions import text as T
+from shoppulse.functions.time import checked_day
 from shoppulse.operators import orders as O
 from shoppulse.sources import changes as C
 
@@ -75,12 +76,14 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
 
 def matches(detail: DataFrame, day: str, keyword: str | None) -> DataFrame:
     """Rows of ``day`` whose product name holds every keyword term (any case)."""
-    return detail.where((F.col("dt") == F.lit(day).cast("date"))
+    return detail.where((F.col("dt") == F.lit(checked_day(day)).cast("date"))
                         & T.contains_all_terms(F.col("sku_name"), keyword))
 
 
 def page(matched: DataFrame, offset: int = 0, limit: int = 20) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` by detail id, planned as a top-k."""
+    if offset < 0 or limit < 0:
+        raise ValueError("offset and limit must not be negative")
     return matched.orderBy("order_detail_id").offset(offset).limit(limit)
 
 

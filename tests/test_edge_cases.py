@@ -98,3 +98,19 @@ def test_age_bands_at_the_boundaries(spark, base):
     bands = users.select(S.age_band(S.whole_years(F.col("birthday"), on)).alias("b")) \
         .groupBy("b").count().collect()
     assert {r.b: r["count"] for r in bands} == {"under 20": 1, "20 to 29": 2, "30 and over": 1}
+
+
+@pytest.mark.parametrize("report", [activity.dau_total, orders.order_amount_total,
+                                    orders.order_amount_hourly, reports.dau_today_yesterday,
+                                    reports.order_today_yesterday, reports.realtime_total])
+def test_unreadable_day_raises(spark, base, report):
+    with pytest.raises(ValueError):
+        report(spark, base, day="2024-13-45")
+
+
+def test_negative_page_raises(spark):
+    from shoppulse.operators import sales as S
+    rows = spark.createDataFrame([(1,), (2,)], "order_detail_id long")
+    assert [r[0] for r in S.page(rows, offset=1, limit=5).collect()] == [2]
+    with pytest.raises(ValueError):
+        S.page(rows, offset=-1)
