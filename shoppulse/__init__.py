@@ -14,6 +14,7 @@ Layout:
 * ``plans``     -- keyed tables, archives and the runnable reports and jobs,
   each a function of ``(spark, base_dir)``.
 * ``streaming`` -- Structured Streaming jobs over the same operators.
+* ``cli``       -- ``python -m shoppulse``: run a report, start or compact a stream.
 """
 
 __all__ = ["config"]
