@@ -107,3 +107,17 @@ def test_topic_records_decode_to_typed_rows(spark):
     assert s[2].mid is None and s[2].ts is None
     e = topics.decode_event_records(records).collect()
     assert (e[1].evid, e[1].itemid, e[1].pgid, e[1].ts) == ("coupon", "10017", "3", 7)
+
+
+def test_change_routing_follows_the_mapping(spark):
+    from shoppulse.sources import changes as C
+    # Change entries are made up for the test.
+    rows = spark.createDataFrame(
+        [(1, "shop", "order_info", "ROWDATA", "INSERT"), (2, "shop", "user_info", "ROWDATA", "UPDATE"),
+         (3, "shop", "order_info", "ROWDATA", "DELETE"), (4, "shop_audit", "order_info", "ROWDATA", "INSERT"),
+         (5, "shop", "", "TRANSACTIONEND", None)],
+        "entry_id long, database string, table_name string, entry_type string, op string")
+    routes = {("order_info", "INSERT"): "new_order", ("user_info", "UPDATE"): "user_change"}
+    got = {r.entry_id: r.topic for r in rows.where(C.in_scope())
+           .select("entry_id", C.route_topic(routes).alias("topic")).collect()}
+    assert got == {1: "new_order", 2: "user_change", 3: None}
