@@ -1,13 +1,12 @@
-"""Account rings: connected components of the account-device coupon graph.
-
-Links join an account to a device it claimed a coupon on.  Components are
-found by min-label propagation over the bipartite link table, with pointer
-jumping (each account also takes its label's label) so the number of rounds
-grows with the logarithm of a ring's diameter rather than the diameter.
-Every round is two partial aggregates and a few joins; its result is
-checkpointed to the shared checkpoint folder, so the plan stays short and a
-lost executor costs at most one round.  A hot device is one group of the
-per-device minimum, which is folded map-side before the shuffle.
+"""Connected components of large graphs, and account rings built on them.
+
+Components are found by alternating two steps on the link table.  In the large-star
+step every node links its greater neighbours to its least neighbour; in the small-star
+step it links its smaller neighbours and itself to the least of them.  Links only move
+towards the least node of their component, until each component is one star.  The
+number of rounds grows with the logarithm of the number of nodes, also for long chains.
+Every round is a few aggregates and joins on node keys, written to the shared checkpoint
+folder, so the plan stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -25,28 +24,50 @@ def coupon_links(events: DataFrame, coupon: str = "coupon") -> DataFrame:
             .select("uid", "mid").distinct())
 
 
-def components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(uid, label)``: each account labelled with the least account of its ring."""
+def _links(first: str, second: str, rows: DataFrame) -> DataFrame:
+    """Distinct links with the greater node in ``high`` and the smaller in ``low``."""
+    return (rows.select(F.greatest(first, second).alias("high"),
+                        F.least(first, second).alias("low"))
+            .where("high != low").distinct())
+
+
+def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+    """``(node, component)`` of every linked node; the component is its least node.
+
+    Links with a null end and links of a node to itself are ignored.
+    """
     shared_dir(links.sparkSession)
-    links = links.checkpoint()
-    labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    for _ in range(max_rounds):
-        by_device = (links.join(labels, "uid")
-                     .groupBy("mid").agg(F.min("label").alias("label")))
-        by_account = (links.join(by_device, "mid")
-                      .groupBy("uid").agg(F.min("label").alias("label")))
-        jumped = (by_account.alias("a")
-                  .join(by_account.select(F.col("uid").alias("label"),
-                                          F.col("label").alias("next")), "label", "left")
-                  .select("uid", F.least(F.col("label"), F.coalesce("next", "label"))
-                          .alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "uid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"rings did not settle within {max_rounds} rounds")
+    links = _links(first, second, links.where(F.col(first).isNotNull()
+                                              & F.col(second).isNotNull())).checkpoint()
+    state = None
+    while True:
+        ends = links.select(F.explode(F.array(
+            F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
+            F.struct(F.col("low").alias("node"), F.col("high").alias("other")))).alias("end")
+        ).select("end.*")
+        least = (ends.groupBy("node").agg(F.min("other").alias("least"))
+                 .withColumn("least", F.least("node", "least")))
+        large = _links("other", "least", ends.join(least, "node").where("other > node"))
+        large = large.checkpoint()
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        links = _links("node", "least", large.join(least, "high").select(
+            F.explode(F.array("high", "low")).alias("node"), "least")).checkpoint()
+        found = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if found == state:
+            break
+        state = found
+    return links.select(F.explode(F.array(
+        F.struct(F.col("high").alias("node"), F.col("low").alias("component")),
+        F.struct(F.col("low").alias("node"), F.col("low").alias("component")))).alias("of")
+    ).select("of.*").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(uid, label)``: each account labelled with the least account of its ring."""
+    least = links.groupBy("mid").agg(F.min("uid").alias("least"))
+    found = connected_components(links.join(least, "mid"), "uid", "least")
+    return (links.select("uid").distinct().join(found, F.col("uid") == F.col("node"), "left")
+            .select("uid", F.coalesce("component", "uid").alias("label")))
 
 
 def ring_sizes(links: DataFrame, labels: DataFrame) -> DataFrame:
