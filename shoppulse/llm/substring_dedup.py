@@ -8,7 +8,7 @@ duplicate is lost there.
 
 The references are indexed in two steps that keep the shuffles small.  Every window
 of words has an anchor, the word group of least hash in it, which equal windows
-share.  Only windows whose anchor occurs in several documents enter the full index.
+share.  Only windows whose anchor occurs in several texts enter the full index.
 """
 
 from __future__ import annotations
@@ -49,26 +49,28 @@ def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"].repeat(sizes), "copy": batch["copy"].repeat(sizes),
                                 "anchor": np.concatenate(found) if found else []})
 
-    return docs.mapInPandas(run, f"id {kind}, copy int, anchor long")
+    return docs.mapInPandas(run, f"id {kind}, copy long, anchor long")
 
 
-def _window_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
-    """Every window whose anchor is among the row's ``shared`` anchors."""
+def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> DataFrame:
+    """Every window whose anchor is among the row's ``_shared`` anchors."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[batch["_shared"].notna()]
             hashes, places = [], []
-            for text, shared in zip(batch["text"], batch["shared"]):
+            for text, shared in zip(batch[text_col], batch["_shared"]):
                 words = word_hashes(text)
                 groups, at = anchors(words, window)
                 wanted = np.flatnonzero(np.isin(groups[at].view(np.int64), shared))
                 hashes.append(window_hashes(words, window)[wanted].view(np.int64))
                 places.append(wanted)
             sizes = list(map(len, places))
-            yield pd.DataFrame({"id": batch["id"].repeat(sizes), "copy": batch["copy"].repeat(sizes),
+            yield pd.DataFrame({"id": batch["_id"].repeat(sizes),
+                                "copy": batch["_copy"].repeat(sizes),
                                 "window": np.concatenate(hashes) if hashes else [],
                                 "start": np.concatenate(places) if places else []})
 
-    return docs.mapInPandas(run, f"id {kind}, copy int, window long, start int")
+    return docs.mapInPandas(run, f"id {kind}, copy long, window long, start int")
 
 
 def _factors(hits: Column, window: int, kind: str) -> Column:
@@ -91,65 +93,78 @@ def _factors(hits: Column, window: int, kind: str) -> Column:
     return parsed(hits)
 
 
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with the row key ``_id, _copy``; the hash tells rows of equal id apart."""
+    return docs.withColumns({"_id": F.col(id_col),
+                             "_copy": F.shiftright(F.xxhash64(text_col), 8)})
+
+
 def factorize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               window: int = 13) -> DataFrame:
-    """``id, copy, factors`` of each document that repeats passages of earlier ones.
+    """``_id, _copy, copy_of, factors`` of each document that repeats earlier ones.
 
     A factor has its first word, its number of words, and the id and first word of the
-    passage it repeats.  Neighbouring factors may overlap.  ``copy`` is a hash of the
-    text that tells rows of equal id apart.
+    passage it repeats.  Neighbouring factors may overlap.  A document whose whole text
+    an earlier one has is a single factor: it has that document's id in ``copy_of`` and
+    no ``factors``.  ``_copy`` is a hash of the text.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = keyed(docs, id_col, text_col).where("id is not null and text is not null")
+    placed = keyed(docs, id_col, text_col)
+    rows = placed.where(F.col("_id").isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col("_id").alias("id"), F.col("_copy").alias("copy"), F.col(text_col).alias("text"))
+    keys = rows.select("id", "copy").distinct()
+    copies = (keys.join(keys.groupBy("copy").agg(F.min("id").alias("copy_of")), "copy")
+              .where("copy_of < id"))
+
     found = _anchor_rows(rows, window, kind)
-    several = (found.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    several = (found.groupBy("anchor").agg(F.min("copy").alias("least"), F.max("copy").alias("most"))
                .where("least < most").select("anchor"))
+    # A left join, as the planner would move an anti-join down to the many anchor rows.
     shared = (found.join(several, "anchor").groupBy("id", "copy")
-              .agg(F.collect_set("anchor").alias("shared")))
-    windows = _window_rows(rows.join(shared, ["id", "copy"]), window, kind)
-    first = (windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("ref")))
-    return (windows.join(first, "window").where("ref.id < id").groupBy("id", "copy")
-            .agg(F.collect_set(F.struct("start", F.col("ref.id").alias("ref_id"),
-                                        F.col("ref.start").alias("ref_start"))).alias("hits"))
-            .select("id", "copy", _factors(F.col("hits"), window, kind).alias("factors")))
-
-
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, copy, text`` of the documents."""
-    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("copy"),
-                       F.col(text_col).alias("text"))
+              .agg(F.collect_set("anchor").alias("_shared"))
+              .join(copies, ["id", "copy"], "left").where("copy_of is null")
+              .select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), "_shared"))
+    # All columns are passed on, so that this shuffle of the texts can serve the caller again.
+    windows = _window_rows(placed.join(shared, ["_id", "_copy"], "left"), text_col, window, kind)
+    first = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("ref"))
+    parts = (windows.join(first, "window").where("ref.id < id").groupBy("id", "copy")
+             .agg(F.collect_set(F.struct("start", F.col("ref.id").alias("ref_id"),
+                                         F.col("ref.start").alias("ref_start"))).alias("hits"))
+             .select("id", "copy", F.lit(None).cast(kind).alias("copy_of"),
+                     _factors(F.col("hits"), window, kind).alias("factors")))
+    whole = copies.select("id", "copy", "copy_of",
+                          F.lit(None).cast(FACTOR.format(kind=kind)).alias("factors"))
+    return parts.union(whole).toDF("_id", "_copy", "copy_of", "factors")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 13) -> DataFrame:
     """``docs`` without the words that stand in a passage of a smaller id.
 
-    Adds ``n_words, n_removed`` and ``factors`` (null if nothing repeats).  A text that
-    loses words keeps the rest joined by single blanks, or is empty; the others stay as
-    they are, null included.  Rows without an id are neither changed nor references;
-    rows of equal id do not count as earlier than each other.
+    Adds ``n_words, n_removed``, and ``copy_of`` and ``factors`` as of ``factorize`` (null
+    if nothing repeats).  A text that loses words keeps the rest joined by single blanks,
+    or is empty; the others stay as they are, null included.  Rows without an id are
+    neither changed nor references; rows of equal id do not count as earlier than each
+    other.
     """
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, copied: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
-        for text, factors in zip(texts, spans):
+        for text, whole, factors in zip(texts, copied, spans):
             words = split_words(text)
-            if factors is None:
-                out.append((text, len(words), 0))
-                continue
-            gone = np.zeros(len(words), dtype=bool)
-            for factor in factors:
+            gone = np.full(len(words), whole and len(words) >= window)
+            for factor in factors if factors is not None else ():
                 gone[factor["start"]:factor["start"] + factor["words"]] = True
-            kept = [words[i] for i in np.flatnonzero(~gone)]
-            out.append((" ".join(kept), len(words), int(gone.sum())))
+            if gone.any():
+                text = " ".join([words[i] for i in np.flatnonzero(~gone)])
+            out.append((text, len(words), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    found = factorize(docs, id_col, text_col, window).select(
-        F.col("id").alias("_id"), F.col("copy").alias("_copy"), "factors")
-    plain = docs.drop("factors", "n_words", "n_removed")
-    joined = plain.join(found, (plain[id_col] == F.col("_id"))
-                        & (F.hash(plain[text_col]) == F.col("_copy")), "left")
-    return (joined.withColumn("_cut", cut(F.col(text_col), F.col("factors")))
+    plain = docs.drop("copy_of", "factors", "n_words", "n_removed")
+    joined = keyed(plain, id_col, text_col).join(factorize(plain, id_col, text_col, window),
+                                                 ["_id", "_copy"], "left")
+    return (joined.withColumn("_cut", cut(F.col(text_col), F.col("copy_of").isNotNull(),
+                                          F.col("factors")))
             .withColumns({text_col: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                           "n_removed": F.col("_cut.n_removed")})
             .drop("_cut", "_id", "_copy"))

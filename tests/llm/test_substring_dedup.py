@@ -52,12 +52,18 @@ def test_equals_a_search_through_all_windows(spark):
 
 def test_factors_name_the_passage_they_repeat(spark):
     docs = sample_docs()
+    docs += [(300, docs[0][1]), (301, docs[1][1])]
     words = {key: (text or "").split() for key, text in docs}
+    copies = set()
     for row in factorize(spark.createDataFrame(docs, "doc_id long, text string")).collect():
-        for factor in row.factors:
-            own = words[row.id][factor.start:factor.start + factor.words]
-            assert len(own) >= WINDOW and factor.ref_id < row.id
+        if row.copy_of is not None:
+            assert words[row.copy_of] == words[row._id] and row.copy_of < row._id
+            copies.add(row._id)
+        for factor in row.factors or ():
+            own = words[row._id][factor.start:factor.start + factor.words]
+            assert len(own) >= WINDOW and factor.ref_id < row._id
             assert own == words[factor.ref_id][factor.ref_start:factor.ref_start + factor.words]
+    assert {300, 301} <= copies
 
 
 def test_repeated_and_missing_ids(spark):
