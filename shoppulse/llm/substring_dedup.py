@@ -8,7 +8,9 @@ duplicate is lost there.
 
 The references are indexed in two steps that keep the shuffles small.  Every window
 of words has an anchor, the word group of least hash in it, which equal windows
-share.  Only windows whose anchor occurs in several texts enter the full index.
+share; the windows around one anchor form a stretch.  Where all documents with an
+anchor agree on the whole stretch, it is known to repeat at once.  Only windows
+around the other shared anchors, at the edges of passages, are indexed one by one.
 """
 
 from __future__ import annotations
@@ -21,60 +23,79 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.text import window_hashes, word_hashes
+from shoppulse.llm.text import mix, window_hashes, word_hashes
 
 ANCHOR_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
-FACTOR = "array<struct<start:int,words:int,ref_id:{kind},ref_start:int>>"
+FACTOR = "array<struct<start:int,words:int,ref_id:{kind}>>"
 
 
-def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all word groups, and for each window the place of its anchor."""
-    groups = window_hashes(words, min(ANCHOR_WORDS, window))
-    span = window - min(ANCHOR_WORDS, window) + 1
-    if len(groups) < span:
-        return groups, np.zeros(0, dtype=np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(groups, span).argmin(axis=1)
-    return groups, least + np.arange(len(least))
+def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The windows of a text grouped by anchor, in order.
+
+    Returns the anchor hashes, the hashes of the whole stretches, the first window of
+    each stretch, the number of its windows, and the hashes of all windows.
+    """
+    size = min(ANCHOR_WORDS, window)
+    groups, windows = window_hashes(words, size), window_hashes(words, window)
+    if not len(windows):
+        return windows, windows, np.zeros(0, np.int64), np.zeros(0, np.int64), windows
+    views = np.lib.stride_tricks.sliding_window_view(groups, window - size + 1)
+    at = views.argmin(axis=1) + np.arange(len(windows))
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+    count = np.diff(np.append(first, len(at)))
+    # First and last window overlap or touch, so together they fix the whole stretch.
+    whole = mix(windows[first] + mix(windows[first + count - 1] + count.astype(np.uint64)))
+    return groups[at[first]], whole, first, count, windows
 
 
 def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                groups, at = anchors(word_hashes(text), window)
-                found.append(np.unique(groups[at]).view(np.int64))
-            sizes = list(map(len, found))
-            yield pd.DataFrame({"id": batch["id"].repeat(sizes), "copy": batch["copy"].repeat(sizes),
-                                "anchor": np.concatenate(found) if found else []})
+            found = [stretches(word_hashes(text), window)[:2] for text in batch["text"]]
+            if found:
+                yield pd.DataFrame({
+                    "id": batch["id"].repeat([len(anchor) for anchor, _ in found]),
+                    "anchor": np.concatenate([anchor for anchor, _ in found]).view(np.int64),
+                    "whole": np.concatenate([whole for _, whole in found]).view(np.int64)})
 
-    return docs.mapInPandas(run, f"id {kind}, copy long, anchor long")
+    return docs.mapInPandas(run, f"id {kind}, anchor long, whole long")
 
 
 def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> DataFrame:
-    """Every window whose anchor is among the row's ``_shared`` anchors."""
+    """Stretches that repeat with their reference, and single windows still to be looked up."""
+    def rows(key, text: str, anchors: np.ndarray, least: np.ndarray, agreed: np.ndarray):
+        anchor, _, first, count, windows = stretches(word_hashes(text), window)
+        order = np.argsort(anchors)
+        place = np.minimum(np.searchsorted(anchors[order], anchor.view(np.int64)), len(order) - 1)
+        place = order[place]
+        shared = anchors[place] == anchor.view(np.int64)
+        known = np.flatnonzero(shared & agreed[place] & (least[place] < key))
+        single = np.repeat(shared & ~agreed[place], count).nonzero()[0]
+        start = np.concatenate([first[known], single])
+        return (start, np.concatenate([count[known], np.ones(len(single), np.int64)]),
+                [*least[place[known]], *[None] * len(single)], windows[start].view(np.int64))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["_shared"].notna()]
-            hashes, places = [], []
-            for text, shared in zip(batch[text_col], batch["_shared"]):
-                words = word_hashes(text)
-                groups, at = anchors(words, window)
-                wanted = np.flatnonzero(np.isin(groups[at].view(np.int64), shared))
-                hashes.append(window_hashes(words, window)[wanted].view(np.int64))
-                places.append(wanted)
-            sizes = list(map(len, places))
-            yield pd.DataFrame({"id": batch["_id"].repeat(sizes),
-                                "copy": batch["_copy"].repeat(sizes),
-                                "window": np.concatenate(hashes) if hashes else [],
-                                "start": np.concatenate(places) if places else []})
-
-    return docs.mapInPandas(run, f"id {kind}, copy long, window long, start int")
+            batch = batch[batch["_anchors"].notna()]
+            found = [rows(*row) for row in zip(*(batch[name] for name in (
+                "_id", text_col, "_anchors", "_least", "_agreed")))]
+            if found:
+                start, count, ref, windows = zip(*found)
+                sizes = list(map(len, start))
+                yield pd.DataFrame({
+                    "id": batch["_id"].repeat(sizes), "copy": batch["_copy"].repeat(sizes),
+                    "start": np.concatenate(start), "count": np.concatenate(count),
+                    "known": pd.array(sum(ref, []), dtype="Int64" if kind == "bigint" else object),
+                    "window": np.concatenate(windows)})
+
+    return docs.mapInPandas(run, f"id {kind}, copy long, start int, count int, known {kind}, "
+                                 "window long")
 
 
 def _factors(hits: Column, window: int, kind: str) -> Column:
-    """Join neighbouring windows that continue in the same reference to factors."""
+    """Join stretches and windows that follow each other in the same reference to factors."""
     @F.pandas_udf(FACTOR.format(kind=kind))
     def parsed(rows: pd.Series) -> pd.Series:
         out = []
@@ -82,12 +103,12 @@ def _factors(hits: Column, window: int, kind: str) -> Column:
             factors: list[dict] = []
             for hit in sorted(row, key=lambda hit: hit["start"]):
                 last = factors[-1] if factors else None
-                ahead = last and hit["start"] - last["start"]
-                if (last and last["ref_id"] == hit["ref_id"] and ahead == last["words"] - window + 1
-                        and hit["ref_start"] - last["ref_start"] == ahead):
-                    last["words"] += 1
+                if (last and last["ref_id"] == hit["ref_id"]
+                        and hit["start"] == last["start"] + last["words"] - window + 1):
+                    last["words"] += hit["count"]
                 else:
-                    factors.append({**hit, "words": window})
+                    factors.append({"start": hit["start"], "words": hit["count"] + window - 1,
+                                    "ref_id": hit["ref_id"]})
             out.append(factors)
         return pd.Series(out, dtype=object)
     return parsed(hits)
@@ -101,58 +122,52 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def factorize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               window: int = 13) -> DataFrame:
-    """``_id, _copy, copy_of, factors`` of each document that repeats earlier ones.
+    """``_id, _copy, factors`` of each document that repeats passages of earlier ones.
 
-    A factor has its first word, its number of words, and the id and first word of the
-    passage it repeats.  Neighbouring factors may overlap.  A document whose whole text
-    an earlier one has is a single factor: it has that document's id in ``copy_of`` and
-    no ``factors``.  ``_copy`` is a hash of the text.
+    A factor has its first word, its number of words, and the least id of a document that
+    holds its windows.  Neighbouring factors may overlap.  ``_copy`` is a hash of the text.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     placed = keyed(docs, id_col, text_col)
-    rows = placed.where(F.col("_id").isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col("_id").alias("id"), F.col("_copy").alias("copy"), F.col(text_col).alias("text"))
-    keys = rows.select("id", "copy").distinct()
-    copies = (keys.join(keys.groupBy("copy").agg(F.min("id").alias("copy_of")), "copy")
-              .where("copy_of < id"))
-
-    found = _anchor_rows(rows, window, kind)
-    several = (found.groupBy("anchor").agg(F.min("copy").alias("least"), F.max("copy").alias("most"))
-               .where("least < most").select("anchor"))
-    # A left join, as the planner would move an anti-join down to the many anchor rows.
-    shared = (found.join(several, "anchor").groupBy("id", "copy")
-              .agg(F.collect_set("anchor").alias("_shared"))
-              .join(copies, ["id", "copy"], "left").where("copy_of is null")
-              .select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), "_shared"))
+    rows = placed.where(F.col("_id").isNotNull() & F.col(text_col).isNotNull())
+    found = _anchor_rows(rows.select(F.col("_id").alias("id"), F.col(text_col).alias("text")),
+                         window, kind)
+    several = (found.groupBy("anchor")
+               .agg(F.min("id").alias("least"), F.max("id").alias("most"),
+                    F.min("whole").alias("low"), F.max("whole").alias("high"))
+               .where("least < most").select("anchor", "least", F.expr("low = high").alias("agreed")))
+    shared = (found.select("id", "anchor").join(several, "anchor")
+              .groupBy(F.col("id").alias("_id"))
+              .agg(F.collect_list(F.struct("anchor", "least", "agreed")).alias("s"))
+              .join(rows.select("_id", "_copy").distinct(), "_id")
+              .select("_id", "_copy", F.col("s.anchor").alias("_anchors"),
+                      F.col("s.least").alias("_least"), F.col("s.agreed").alias("_agreed")))
     # All columns are passed on, so that this shuffle of the texts can serve the caller again.
     windows = _window_rows(placed.join(shared, ["_id", "_copy"], "left"), text_col, window, kind)
-    first = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("ref"))
-    parts = (windows.join(first, "window").where("ref.id < id").groupBy("id", "copy")
-             .agg(F.collect_set(F.struct("start", F.col("ref.id").alias("ref_id"),
-                                         F.col("ref.start").alias("ref_start"))).alias("hits"))
-             .select("id", "copy", F.lit(None).cast(kind).alias("copy_of"),
-                     _factors(F.col("hits"), window, kind).alias("factors")))
-    whole = copies.select("id", "copy", "copy_of",
-                          F.lit(None).cast(FACTOR.format(kind=kind)).alias("factors"))
-    return parts.union(whole).toDF("_id", "_copy", "copy_of", "factors")
+    first = windows.where("known is null").groupBy("window").agg(F.min("id").alias("first"))
+    ref = F.least("known", "first")
+    return (windows.join(first, "window", "left").where(ref < F.col("id"))
+            .groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+            .agg(F.collect_set(F.struct("start", "count", ref.alias("ref_id"))).alias("hits"))
+            .select("_id", "_copy", _factors(F.col("hits"), window, kind).alias("factors")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 13) -> DataFrame:
     """``docs`` without the words that stand in a passage of a smaller id.
 
-    Adds ``n_words, n_removed``, and ``copy_of`` and ``factors`` as of ``factorize`` (null
-    if nothing repeats).  A text that loses words keeps the rest joined by single blanks,
+    Adds ``n_words, n_removed`` and the ``factors`` of ``factorize`` (null if nothing repeats).
+     A text that loses words keeps the rest joined by single blanks,
     or is empty; the others stay as they are, null included.  Rows without an id are
     neither changed nor references; rows of equal id do not count as earlier than each
     other.
     """
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, copied: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
-        for text, whole, factors in zip(texts, copied, spans):
+        for text, factors in zip(texts, spans):
             words = split_words(text)
-            gone = np.full(len(words), whole and len(words) >= window)
+            gone = np.zeros(len(words), dtype=bool)
             for factor in factors if factors is not None else ():
                 gone[factor["start"]:factor["start"] + factor["words"]] = True
             if gone.any():
@@ -160,11 +175,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append((text, len(words), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    plain = docs.drop("copy_of", "factors", "n_words", "n_removed")
+    plain = docs.drop("factors", "n_words", "n_removed")
     joined = keyed(plain, id_col, text_col).join(factorize(plain, id_col, text_col, window),
                                                  ["_id", "_copy"], "left")
-    return (joined.withColumn("_cut", cut(F.col(text_col), F.col("copy_of").isNotNull(),
-                                          F.col("factors")))
+    return (joined.withColumn("_cut", cut(F.col(text_col), F.col("factors")))
             .withColumns({text_col: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                           "n_removed": F.col("_cut.n_removed")})
             .drop("_cut", "_id", "_copy"))
