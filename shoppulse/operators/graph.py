@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """
     shared_dir(links.sparkSession)
     links = _links(first, second, links.where(F.col(first).isNotNull()
-                                              & F.col(second).isNotNull())).checkpoint()
+                                              & F.col(second).isNotNull()))
     state = None
     while True:
         ends = links.select(F.explode(F.array(
@@ -48,12 +48,14 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         least = (ends.groupBy("node").agg(F.min("other").alias("least"))
                  .withColumn("least", F.least("node", "least")))
         large = _links("other", "least", ends.join(least, "node").where("other > node"))
-        large = large.checkpoint()
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         links = _links("node", "least", large.join(least, "high").select(
             F.explode(F.array("high", "low")).alias("node"), "least")).checkpoint()
-        found = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if found == state:
+        found = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")),
+                          F.count_distinct("high")).first()
+        # Links are stars once every node has one; such links no longer change.
+        if found == state or found[0] == found[2] and links.join(
+                links.select(F.col("high").alias("low")), "low", "left_semi").isEmpty():
             break
         state = found
     return links.select(F.explode(F.array(
