@@ -29,6 +29,7 @@ from shoppulse.session import shared_dir
 PLACES = 128
 TREES = 10
 SMALL_NODE = 32
+STEPS = 4  # times that a large node branches before its descendants are counted again
 #: Most of 128 one-bit sketch places that may differ: 16 are expected at a similarity of
 #: 0.75, with a standard deviation of 3.7.
 SKETCH_DISTANCE = 34
@@ -83,14 +84,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInPandas(run, f"a {kind}, b {kind}"))
 
 
-def _children(cells: DataFrame) -> DataFrame:
-    """Send ``cell, node, tokens`` on to one or two child cells."""
+def _children(cells: DataFrame, steps: int) -> DataFrame:
+    """Send ``cell, node, tokens`` ``steps`` times on to one or two child cells."""
     def child(salt: int):
         place = F.pmod(F.xxhash64("cell", F.lit(salt)), F.lit(PLACES)).cast("int")
         return F.xxhash64("cell", place, F.col("tokens")[place])
 
     second = F.when(F.pmod(F.xxhash64("cell", F.lit(0)), F.lit(3)) == 0, child(2))
-    return cells.select(F.explode(F.array_compact(F.array(child(1), second))).alias("cell"), "node")
+    for _ in range(steps):
+        cells = cells.select(F.explode(F.array_compact(F.array(child(1), second))).alias("cell"),
+                             "node", "tokens")
+    return cells.select("cell", "node")
 
 
 def _census(cells: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -129,15 +133,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = sets.select("node", "size", "bits1", "bits2")
 
     roots = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"))
-    live = _census(_children(roots.withColumn("cell", F.xxhash64("tree"))), sketches).checkpoint()
+    live = _census(_children(roots.withColumn("cell", F.xxhash64("tree")), 1), sketches).checkpoint()
     to_hub = "n.node != n.hub.node and " + _ALIKE.format("n", "n.hub", percent)
     pairs = live.alias("n").where(to_hub).select(F.col("hub.node").alias("a"),
                                                  F.col("node").alias("b"))
     links = None
     while True:
-        confirmed = _confirm(pairs.distinct().checkpoint(), texts, words, percent).checkpoint()
+        confirmed = _confirm(pairs.distinct(), texts, words, percent).checkpoint()
         links = confirmed if links is None else links.union(confirmed)
-        joined = connected_components(links, "a", "b").checkpoint()
+        joined = connected_components(links, "a", "b")
         labelled = (live.join(joined, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")))
         mixed = (labelled.groupBy("cell").agg(F.min("component").alias("low"),
@@ -154,7 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        + _ALIKE.format("x", "y", percent))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
         large = open_cells.where(F.col("members") > SMALL_NODE).select("cell", "node")
-        live = _census(_children(large.join(sets.select("node", "tokens"), "node")),
+        live = _census(_children(large.join(sets.select("node", "tokens"), "node"), STEPS),
                        sketches).checkpoint()
         pairs = rest.union(live.alias("n").where(to_hub).select("hub.node", "n.node"))
 
