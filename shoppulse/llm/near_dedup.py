@@ -4,13 +4,13 @@ Each document is a set of word shingles with a signature of minwise tokens.  Tre
 branch the documents: every node picks one or two signature places at random (4/3 on
 average, the inverse of the similarity sought) and sends each document to the children
 named by its tokens there.  Similar documents share tokens and so tend to stay together.
-Nodes of few documents are compared exhaustively, larger ones branch again.  Several
-independent trees bring the chance to miss a similar pair under one in ten thousand.
+Nodes of few documents are compared exhaustively, larger ones branch again before.
+Several independent trees bring the chance to miss a similar pair under one in a thousand.
 
-In every node all documents are first compared with the least one.  Nodes whose
-documents already belong together are done, so large groups of near copies cost one
-comparison for each document instead of one for each pair.  Each link is confirmed on
-the full shingle sets.
+In every node all documents are first compared with single ones of them.  Documents that
+then belong together are not compared with each other, so a large group of near copies
+costs a few comparisons for each document instead of one for each pair.  Each link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from shoppulse.session import shared_dir
 PLACES = 128
 TREES = 10
 SMALL_NODE = 32
-STEPS = 4  # times that a large node branches before its descendants are counted again
+STEPS = 4  # times that a large node branches; what stays together then is much alike
+TURNS = 4  # documents of such a node that all others are compared with before the rest
 #: Most of 128 one-bit sketch places that may differ: 16 are expected at a similarity of
 #: 0.75, with a standard deviation of 3.7.
-SKETCH_DISTANCE = 34
+SKETCH_DISTANCE = 30
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, PLACES, dtype=np.uint32)
@@ -97,18 +98,39 @@ def _children(cells: DataFrame, steps: int) -> DataFrame:
     return cells.select("cell", "node")
 
 
-def _census(cells: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The members of cells with several documents, with size and least document."""
-    full = cells.distinct().join(sketches, "node")
-    sizes = (full.groupBy("cell").agg(F.count(F.lit(1)).alias("members"),
-                                      F.min(F.struct("node", "size", "bits1", "bits2")).alias("hub"))
-             .where("members > 1"))
-    return full.join(sizes, "cell")
+def _like(first: str, second: str, percent: int) -> str:
+    """The condition that sketches and set sizes allow two documents to be linked."""
+    return (f"bit_count({first}.bits1 ^ {second}.bits1) + bit_count({first}.bits2 ^ {second}.bits2)"
+            f" <= {SKETCH_DISTANCE} and 100 * least({first}.size, {second}.size)"
+            f" >= {percent} * greatest({first}.size, {second}.size)")
 
 
-_ALIKE = (f"bit_count({{0}}.bits1 ^ {{1}}.bits1) + bit_count({{0}}.bits2 ^ {{1}}.bits2) "
-          f"<= {SKETCH_DISTANCE} and 100 * least({{0}}.size, {{1}}.size) "
-          ">= {2} * greatest({0}.size, {1}.size)")
+def _hub_pairs(cells: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pair every document of a cell with one of them, another one for each ``turn``."""
+    order = F.xxhash64("node", F.lit(turn))
+    hubs = cells.groupBy("cell").agg(
+        F.min(F.struct(order.alias("order"), "node", "size", "bits1", "bits2")).alias("hub"))
+    return (cells.alias("x").join(hubs, "cell")
+            .where("x.node != hub.node and " + _like("x", "hub", percent))
+            .select(F.least("x.node", "hub.node").alias("a"),
+                    F.greatest("x.node", "hub.node").alias("b")))
+
+
+def _all_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a cell that may be linked and do not belong together yet."""
+    return (cells.alias("x").join(cells.alias("y"), "cell")
+            .where("x.node < y.node and x.component != y.component and " + _like("x", "y", percent))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
+def _still_open(cells: DataFrame, joined: DataFrame) -> DataFrame:
+    """The cells whose documents do not all belong together, with ``component, members``."""
+    cells = (cells.drop("component", "members").join(joined, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    mixed = (cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count(F.lit(1)).alias("members"))
+             .where("low != high").select("cell", "members"))
+    return cells.join(mixed, "cell")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,34 +155,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = sets.select("node", "size", "bits1", "bits2")
 
     roots = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"))
-    live = _census(_children(roots.withColumn("cell", F.xxhash64("tree")), 1), sketches).checkpoint()
-    to_hub = "n.node != n.hub.node and " + _ALIKE.format("n", "n.hub", percent)
-    pairs = live.alias("n").where(to_hub).select(F.col("hub.node").alias("a"),
-                                                 F.col("node").alias("b"))
+    cells = _children(roots.withColumn("cell", F.xxhash64("tree")), 1).distinct()
+    shared = cells.groupBy("cell").count().where("count > 1").select("cell")
+    cells = cells.join(shared, "cell").join(sketches, "node").checkpoint()
     links = None
-    while True:
+
+    def link(pairs: DataFrame) -> DataFrame:
+        """Confirm pairs, and give ``node, component`` over all links so far."""
+        nonlocal links
         confirmed = _confirm(pairs.distinct(), texts, words, percent).checkpoint()
         links = confirmed if links is None else links.union(confirmed)
-        joined = connected_components(links, "a", "b")
-        labelled = (live.join(joined, "node", "left")
-                    .withColumn("component", F.coalesce("component", "node")))
-        mixed = (labelled.groupBy("cell").agg(F.min("component").alias("low"),
-                                              F.max("component").alias("high"))
-                 .where("low != high").select("cell"))
-        # A cell of two is done: its only pair has been compared.
-        open_cells = labelled.where("members > 2").join(mixed, "cell", "left_semi").checkpoint()
-        if open_cells.isEmpty():
-            break
-        small = open_cells.where(F.col("members") <= SMALL_NODE).select(
-            "cell", "node", "component", "size", "bits1", "bits2")
-        rest = (small.alias("x").join(small.alias("y"), "cell")
-                .where("x.node < y.node and x.component != y.component and "
-                       + _ALIKE.format("x", "y", percent))
-                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        large = open_cells.where(F.col("members") > SMALL_NODE).select("cell", "node")
-        live = _census(_children(large.join(sets.select("node", "tokens"), "node"), STEPS),
-                       sketches).checkpoint()
-        pairs = rest.union(live.alias("n").where(to_hub).select("hub.node", "n.node"))
+        return connected_components(links, "a", "b")
+
+    joined = link(_hub_pairs(cells, 0, percent))
+    # A cell of two is done: its only pair has been compared.
+    cells = _still_open(cells, joined).where("members > 2").checkpoint()
+    small = cells.where(F.col("members") <= SMALL_NODE)
+    large = cells.where(F.col("members") > SMALL_NODE).select("cell", "node")
+    dense = (_children(large.join(sets.select("node", "tokens"), "node"), STEPS).distinct()
+             .join(sketches, "node").checkpoint())
+    joined = link(_all_pairs(small, percent).union(_hub_pairs(dense, 0, percent)))
+    for turn in range(1, TURNS):
+        dense = _still_open(dense, joined).checkpoint()
+        joined = link(_hub_pairs(dense, turn, percent))
+    joined = link(_all_pairs(_still_open(dense, joined), percent))
 
     members = described.join(classes, same, "left").join(joined, "node", "left")
     component = F.coalesce("component", "node", "id")
