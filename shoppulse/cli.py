@@ -115,19 +115,19 @@ def start_stream(spark, args):
         return jobs.start(_source(spark, args, "events"), writer, checkpoint, trigger=trigger)
     if args.job == "orders":
         writer = jobs.orders_writer(orders.order_table(spark, f"{work}/table"), f"{work}/rejects")
-        return jobs.start(jobs.dedup_entries(_source(spark, args, "changes")), writer, checkpoint,
+        return jobs.start(_source(spark, args, "changes"), writer, checkpoint,
                           trigger=trigger)
     if args.job == "order_totals":
         writer = jobs.order_totals_writer(orders.order_table(spark, f"{work}/orders"),
                                           jobs.order_totals_table(spark, f"{work}/totals"))
-        return jobs.start(jobs.dedup_entries(_source(spark, args, "changes")), writer, checkpoint,
+        return jobs.start(_source(spark, args, "changes"), writer, checkpoint,
                           trigger=trigger)
     if args.job == "logs":
         writer = jobs.logs_writer(f"{work}/archive", f"{work}/topics", f"{work}/rejects",
                                   f"{work}/routed")
         return jobs.start(_source(spark, args, "lines"), writer, checkpoint, trigger=trigger)
     writer = jobs.cdc_writer(f"{work}/topic=new_order")
-    return jobs.start(jobs.dedup_entries(_source(spark, args, "changes")), writer, checkpoint,
+    return jobs.start(_source(spark, args, "changes"), writer, checkpoint,
                       trigger=trigger)
 
 

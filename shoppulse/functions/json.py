@@ -21,8 +21,13 @@ def parse_body(body: Column) -> Column:
     give null.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    # A bracket in the body could close the added one early; it cannot close a brace as well.
+    as_field = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    whole = ~F.contains(body, F.lit("]")) | (
+        F.map_keys(F.try_variant_get(as_field, "$", "map<string,variant>")) == F.array(F.lit("b")))
     is_one_object = (
-        F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
+        F.coalesce(whole, F.lit(False))
+        & F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
                    F.lit(False))
         & F.coalesce(F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull(),
                      F.lit(False)))
@@ -40,7 +45,8 @@ def reject_reason(body: Column) -> Column:
             .when(wrapped.isNull() & first.isNotNull(), F.lit("trailing text after JSON"))
             .when(wrapped.isNull(), F.lit("not valid JSON"))
             .when(size != 1, F.lit("more than one JSON value"))
-            .when(obj.isNull(), F.lit("not a JSON object")))
+            .when(obj.isNull(), F.lit("not a JSON object"))
+            .otherwise(F.lit("trailing text after JSON")))
 
 
 def field_text(v: Column, name: str) -> Column:
@@ -60,18 +66,61 @@ def set_field(v: Column, name: str, value: Column) -> Column:
 
 
 # A JSON scalar as written: number, string, null or boolean.
-_SCALAR = r'(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|"(?:[^"\\]|\\.)*"|null|true|false)'
+_SCALAR = r'(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|"[^"\\]*+"|null|true|false)'
+
+# Strings, single structural signs, and what stands between them.
+_TOKEN = r'"[^"]*+"|[{}\[\],:]|[^"{}\[\],:]++'
+
+
+def _member_span(body: Column, name: str) -> Column:
+    """Where the top-level member ``name`` starts and ends in an object's raw text.
+
+    Gives ``start, end`` counted from 0, or -1 where the member is missing.  The text is
+    read sign by sign with the nesting depth, so nested members of that name and strings
+    of any length are passed over.
+    """
+    masked = F.regexp_replace(body, F.lit(r"\\."), F.lit("__"))  # escapes, length kept
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(
+            token.isin("}", "]"), -1).otherwise(0)
+        is_key = ((state["depth"] == 1) & state["before"].isin("{", ",")
+                  & (token == F.lit(f'"{name}"')))
+        ends = ((state["start"] >= 0) & (state["end"] < 0) & (state["depth"] == 1)
+                & token.isin(",", "}"))
+        return F.struct(
+            (state["at"] + F.length(token)).alias("at"), depth.alias("depth"),
+            F.when(F.trim(token) == "", state["before"]).otherwise(F.left(token, F.lit(1)))
+            .alias("before"),
+            F.when(is_key, state["at"]).otherwise(state["start"]).alias("start"),
+            F.when(ends, state["at"]).otherwise(state["end"]).alias("end"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit("").alias("before"),
+                     F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    tokens = F.regexp_extract_all(masked, F.lit(_TOKEN), F.lit(0))
+    return F.aggregate(tokens, begin, step, lambda state: F.struct(state["start"], state["end"]))
+
+
+def exact_text(body: Column, name: str, parsed: Column) -> Column:
+    """``parsed``, or the digits as written where the member is a fraction or a power."""
+    span = _member_span(body, name)
+    member = F.substring(body, span["start"] + 1, span["end"] - span["start"])
+    digits = F.regexp_extract(member, r":\s*(-?[0-9][0-9.eE+-]*)\s*$", 1)
+    return F.when(parsed.rlike(r"^-?[0-9]+([.eE][0-9.eE+-]*)$") & (digits != ""),
+                  digits).otherwise(parsed)
 
 
 def stamp_text(body: Column, v: Column, name: str, value: Column) -> Column:
     """``body`` with its top-level ``name`` set to the number ``value``, as text.
 
-    The raw text is edited, so every other field keeps its exact digits,
-    spacing and order: a present scalar member is rewritten in place and a
-    missing one is appended before the closing brace.  Only when the raw text
-    is ambiguous (the key appears more than once, or its value is nested) is
-    the object rebuilt from the parsed VARIANT instead.
+    The raw text is edited, so every other field keeps its exact digits and
+    order: a present member is rewritten in place and a missing one is appended
+    before the closing brace.  Line breaks become blanks, so the result is one
+    line.  Where the name occurs more than once or its value is not a plain
+    scalar, the top-level member is located first.  Only a name written with
+    escapes makes the object be rebuilt from the parsed VARIANT.
     """
+    body = F.translate(body, "\r\n", "  ")
     keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
     has_key = F.array_contains(keys, F.lit(name))
     key_pattern = f'"{name}"\\s*:'
@@ -83,6 +132,10 @@ def stamp_text(body: Column, v: Column, name: str, value: Column) -> Column:
     opened = F.regexp_replace(body, F.lit("\\}\\s*$"), F.lit(""))
     appended = F.concat(opened, F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit("")),
                         new_member, F.lit("}"))
+    span = _member_span(body, name)
     return (F.when(~has_key & F.rlike(body, F.lit("\\}\\s*$")), appended)
             .when(has_key & one_key & one_member, replaced)
+            .when(span["start"] >= 0, F.concat(
+                F.left(body, span["start"]), new_member,
+                F.substring(body, span["end"] + 1, F.length(body))))
             .otherwise(set_field(v, name, value)))

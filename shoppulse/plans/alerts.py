@@ -65,12 +65,12 @@ def hot_device_report(spark: SparkSession, base_dir: str, min_share: float = 0.0
     """Devices whose share of a day's events is at least ``min_share``.
 
     One row per (event_date, mid) over the bound: events, accounts (distinct
-    non-null uid), coupons, and share of the day's events.  Counts per device
+    non-null uid), coupons, and share of the day's events.  A replayed record counts once.  Counts per device
     are partial aggregates, so the hot device itself is folded map-side; the
     day totals are a second small aggregate joined on the day.
     """
-    rows = (read_table(spark, base_dir, "event_logs", ["mid", "uid", "evid", "ts"])
-            .where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    rows = (read_table(spark, base_dir, "event_logs", ["topic_offset", "mid", "uid", "evid", "ts"])
+            .dropDuplicates(["topic_offset"]).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
             .withColumn("event_date", utc_date("ts")))
     per_device = rows.groupBy("event_date", "mid").agg(
         F.count(F.lit(1)).alias("events"),
@@ -143,7 +143,8 @@ SELECT alert_id, alert_date, mid, uids, ts FROM ({ALERTS_PER_MINUTE_SQL})
 
 HOT_DEVICES_SQL = """
 WITH e AS (SELECT *, DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS event_date
-           FROM event_logs WHERE mid IS NOT NULL AND ts IS NOT NULL),
+           FROM (SELECT DISTINCT topic_offset, mid, uid, evid, ts FROM event_logs)
+           WHERE mid IS NOT NULL AND ts IS NOT NULL),
 d AS (SELECT event_date, mid, count(*) AS events, count(DISTINCT uid) AS accounts,
              count(*) FILTER (WHERE evid = 'coupon') AS coupons
       FROM e GROUP BY event_date, mid),

@@ -46,14 +46,15 @@ def route_topic(routes: dict[tuple[str, str], str] | None = None) -> Column:
     return expr
 
 
-def fan_out(entries: DataFrame) -> DataFrame:
+def fan_out(entries: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per changed row: ``entry_id, row_index, table_name, op, image``.
 
     ``image`` is the row's map of column to text; ``posexplode`` keeps the
-    0-based position so later steps can order changes inside an entry.
+    0-based position so later steps can order changes inside an entry.  Entry
+    columns named in ``also`` are kept.
     """
     return entries.select(
-        "entry_id", "table_name", "op",
+        "entry_id", "table_name", "op", *also,
         F.posexplode("rows").alias("row_index", "image"),
     ).withColumn("row_index", F.col("row_index").cast("int"))
 
@@ -69,13 +70,13 @@ def image_field(name: str, image: str = "image") -> Column:
     return F.try_element_at(F.col(image), F.lit(name))
 
 
-def order_inserts(changes: DataFrame) -> DataFrame:
+def order_inserts(changes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Rows inserted into ``shop.order_info``, one per (entry_id, row_index).
 
     Copies of a re-fetched entry are identical rows; they are removed by the
     keyed steps that follow, not by a separate shuffle here.
     """
-    return fan_out(changes.where(is_order_insert()))
+    return fan_out(changes.where(is_order_insert()), also)
 
 
 def latest_per_order(rows: DataFrame) -> DataFrame:

@@ -72,9 +72,10 @@ def route(judged: DataFrame) -> DataFrame:
 def _decode(judged: DataFrame, fields: list[str], startup: bool) -> DataFrame:
     is_startup = topic() == F.lit(config.STARTUP_TOPIC)
     rows = valid(judged).where(is_startup if startup else ~is_startup)
-    cols = [J.field_text(F.col("v"), f).alias(f) for f in fields]
-    return rows.select("line_id", *cols, F.col("received_ms").alias("ts"),
-                       F.col("body"))
+    # Read as text from the raw body, so numbers keep all their digits.
+    read = F.from_json("body", ", ".join(f"`{f}` string" for f in fields))
+    return rows.withColumn("read", read).select(
+        "line_id", *[J.exact_text(F.col("body"), f, F.col(f"read.{f}")).alias(f) for f in fields], F.col("received_ms").alias("ts"), "body")
 
 
 def _split_on_mid(decoded: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:

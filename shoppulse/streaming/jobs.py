@@ -92,24 +92,40 @@ def logs_writer(archive_dir: str, topics_dir: str, rejects_dir: str, routed_dir:
 
 # -- change feed -------------------------------------------------------------
 
+def _append_new(rows: DataFrame, folder: str, batch_id: int, day: str, keys: list[str]) -> None:
+    """Append the rows whose keys no other batch has stored for the same day.
+
+    Equal keys always share their day, so only the days of the batch are read, however
+    late its rows are.  A replayed batch does not count its own earlier attempt.
+    """
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(keys).persist()
+    try:
+        days = [row[day] for row in rows.select(day).distinct().collect()]
+        if days and fs.exists(spark, folder) and fs.glob(spark, f"{folder}/{day}=*/batch=*/*.parquet"):
+            stored = (spark.read.schema(rows.schema.add("batch", "string")).parquet(folder)
+                      .where(F.col(day).isin(days) & (F.col("batch") != batch_name(batch_id))))
+            new = rows.join(stored.select(keys), keys, "left_anti")
+        else:
+            new = rows
+        _write_batch_folder(new, folder, batch_id, partition_cols=(day,))
+    finally:
+        rows.unpersist()
+
+
 def cdc_writer(topic_dir: str) -> BatchFn:
-    """One JSON record per inserted order row, to the new-order topic folder."""
+    """One JSON record per inserted order row, to the new-order topic folder.
+
+    Entries fetched again are recognized by their id among those executed on the same day.
+    """
     def on_batch(entries: DataFrame, batch_id: int) -> None:
-        rows = C.order_inserts(entries).dropDuplicates(["entry_id", "row_index"])
-        out = rows.select("entry_id", "row_index", C.image_field("id").alias("id"),
-                          C.image_json().alias("value"))
-        _write_batch_folder(out, topic_dir, batch_id)
+        out = C.order_inserts(entries, ("executed_ms",)).select(
+            "entry_id", "row_index", C.image_field("id").alias("id"),
+            C.image_json().alias("value"), utc_date("executed_ms").alias("executed_date"))
+        _append_new(out, topic_dir, batch_id, "executed_date", ["entry_id", "row_index"])
     return on_batch
 
 
-def dedup_entries(entries: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Drop re-fetched change entries on a stream, keeping state for ``delay``."""
-    return (entries.withColumn("executed_ts", F.timestamp_millis("executed_ms"))
-            .withWatermark("executed_ts", delay)
-            .dropDuplicatesWithinWatermark(["entry_id"])
-            .drop("executed_ts"))
-
-
 # -- daily active devices ----------------------------------------------------
 
 def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
@@ -149,18 +165,13 @@ def dau_writer(table: KeyedTable, skip_seen: bool = False) -> BatchFn:
     return on_batch
 
 
-def dau_dedup_stream(startups: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Each (log_date, mid) once, as soon as it is first seen (append-only).
-
-    The watermark is on the start of the row's day, so state for a day is
-    dropped ``delay`` after the newest day seen; rows up to two days late still
-    count and no pair is emitted twice.
-    """
-    rows = A.with_day_hour(A.valid_startups(startups))
-    return (rows.withColumn("day_start", F.to_timestamp(F.col("log_date")))
-            .withWatermark("day_start", delay)
-            .dropDuplicatesWithinWatermark(["log_date", "mid"])
-            .select("log_date", "mid", "uid", "ts", "log_hour"))
+def dau_dedup_writer(folder: str) -> BatchFn:
+    """Append each ``(log_date, mid)`` once, as soon as it is first seen, however late."""
+    def on_batch(startups: DataFrame, batch_id: int) -> None:
+        rows = A.with_day_hour(A.valid_startups(startups)).select(
+            "log_date", "mid", "uid", "ts", "log_hour")
+        _append_new(rows, folder, batch_id, "log_date", ["log_date", "mid"])
+    return on_batch
 
 
 def new_devices_writer(table: KeyedTable) -> BatchFn:

@@ -121,3 +121,32 @@ def test_change_routing_follows_the_mapping(spark):
     got = {r.entry_id: r.topic for r in rows.where(C.in_scope())
            .select("entry_id", C.route_topic(routes).alias("topic")).collect()}
     assert got == {1: "new_order", 2: "user_change", 3: None}
+
+
+# Bodies that are hard to check or to stamp, made up for the test.
+LONG = "x" * 100_000 + '\\"' * 3_000
+HARD = {
+    '{"a":1}]': None, '{"a":1}] junk': None, '{"a":1}} junk': None, '{"a":[1]} [{"b":2}': None,
+    '{"ts":1,"o":{"ts":5.50,"n":' + "7" * 45 + '},"d":55.0,"e":2.50}':
+        '{"ts":9,"o":{"ts":5.50,"n":' + "7" * 45 + '},"d":55.0,"e":2.50}',
+    '{"o":[{"ts":"}"}], "ts" : {"a":[1,2]} ,"d":55.0}': '{"o":[{"ts":"}"}], "ts":9,"d":55.0}',
+    '{\n "a": [1],\r\n "o": {"ts": 3}\n}': '{ "a": [1],   "o": {"ts": 3} ,"ts":9}',
+    '{"ts":"' + LONG + '","d":1.0}': '{"ts":9,"d":1.0}',
+}
+
+
+def test_hard_bodies_are_judged_and_stamped_exactly(spark):
+    rows = [(i, 9, body) for i, body in enumerate(HARD)]
+    judged = L.intake(spark.createDataFrame(rows, "line_id long, received_ms long, body string"))
+    got = {r["line_id"]: r["value"] for r in L.stamp(judged).collect()}
+    for i, (body, wanted) in enumerate(HARD.items()):
+        assert (got.get(i) or "").replace(" ", "") == (wanted or "").replace(" ", ""), body[:60]
+        assert "\n" not in (got.get(i) or "")
+    assert all(r["reason"] for r in L.rejects(judged).collect())
+
+
+def test_numbers_become_their_own_digits(spark):
+    body = '{"type":"event","mid":"m","itemid":10.50,"pgid":' + "3" * 45 + "}"
+    rows = spark.createDataFrame([(1, 9, body)], "line_id long, received_ms long, body string")
+    (row,) = L.decode_events(L.intake(rows))[0].collect()
+    assert (row.itemid, row.pgid) == ("10.50", "3" * 45)

@@ -54,3 +54,36 @@ def test_dau_stream_equals_batch_and_replay_changes_nothing(spark, tmp_path):
     writer = jobs.dau_writer(table)
     writer(spark.createDataFrame(FILES[1], SCHEMA), 1)
     assert _key(table.read().collect()) == want
+
+
+def test_late_and_future_rows_count_once(spark, tmp_path):
+    """Rows ten days late and one dated in the future, and a batch that is run twice."""
+    from shoppulse.streaming import jobs
+    day = 86_400_000
+    kind = "topic_offset long, type string, mid string, uid string, appid string, area string, " \
+           "os string, ch string, vs string, ts long"
+
+    def startups(*rows):
+        return spark.createDataFrame([(i, "startup", mid, "1", *["x"] * 5, at * day + 5)
+                                      for i, (mid, at) in enumerate(rows)], kind)
+
+    write = jobs.dau_dedup_writer(f"{tmp_path}/seen")
+    write(startups(("a", 20000), ("a", 20000), ("b", 29000)), 0)
+    for _ in range(2):
+        write(startups(("a", 19990), ("a", 20000), ("c", 20000)), 1)
+    write(startups(("a", 19990), ("b", 29000)), 2)
+    found = spark.read.parquet(f"{tmp_path}/seen").selectExpr("mid", "int(ts div 86400000)").collect()
+    assert sorted(map(tuple, found)) == [("a", 19990), ("a", 20000), ("b", 29000), ("c", 20000)]
+
+    entry = "entry_id long, log_file string, database string, table_name string, " \
+            "entry_type string, op string, executed_ms long, rows array<map<string,string>>"
+
+    def entries(*rows):
+        return spark.createDataFrame([(key, "f", "shop", "order_info", "ROWDATA", "INSERT",
+                                       at * day, [{"id": str(key)}]) for key, at in rows], entry)
+
+    write = jobs.cdc_writer(f"{tmp_path}/orders")
+    write(entries((1, 20000), (2, 29000)), 0)
+    write(entries((3, 19990), (1, 20000)), 1)
+    found = spark.read.parquet(f"{tmp_path}/orders").collect()
+    assert sorted(row.entry_id for row in found) == [1, 2, 3]
