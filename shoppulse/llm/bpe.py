@@ -170,7 +170,8 @@ def token_ids(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Co
     def encoded(texts: pd.Series) -> pd.Series:
         vocabulary, split = load_vocabulary(ranks_path), regex.compile(pattern)
         return pd.Series([vocabulary.encode(text or "", split) for text in texts], dtype=object)
-    return encoded(text)
+    # Marked so that the planner computes the ids once, however often they are used.
+    return encoded.asNondeterministic()(text)
 
 
 def token_bytes(ids: Column, ranks_path: str) -> Column:
