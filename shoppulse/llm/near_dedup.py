@@ -7,10 +7,12 @@ named by its tokens there.  Similar documents share tokens and so tend to stay t
 Nodes of few documents are compared exhaustively, larger ones branch again before.
 Several independent trees bring the chance to miss a similar pair under one in a thousand.
 
-In every node all documents are first compared with single ones of them.  Documents that
-then belong together are not compared with each other, so a large group of near copies
-costs a few comparisons for each document instead of one for each pair.  Each link is
-confirmed on the full shingle sets.
+In every node all documents are first compared with its most central one, which links
+most of a group of near copies at the cost of one comparison for each.  Nodes whose
+documents then belong together are done.  Small nodes compare the pairs that sketches
+allow; larger ones are dealt out in pairs of blocks, each compared with one matrix
+product that returns a single link for each document.  So no step makes a row for every
+pair of a large group.  Each link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.text import mix, shingle_set
@@ -27,10 +29,12 @@ from shoppulse.operators.graph import connected_components
 from shoppulse.session import shared_dir
 
 PLACES = 128
-TREES = 10
+TREES = 7
 SMALL_NODE = 32
-STEPS = 4  # times that a large node branches; what stays together then is much alike
-TURNS = 4  # documents of such a node that all others are compared with before the rest
+LARGE_NODE = 4096  # nodes of more documents branch again
+DEPTH = 8  # levels after which nodes of any size are compared exhaustively
+BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 1 << 18
 #: Most of 128 one-bit sketch places that may differ: 16 are expected at a similarity of
 #: 0.75, with a standard deviation of 3.7.
 SKETCH_DISTANCE = 30
@@ -85,17 +89,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInPandas(run, f"a {kind}, b {kind}"))
 
 
-def _children(cells: DataFrame, steps: int) -> DataFrame:
-    """Send ``cell, node, tokens`` ``steps`` times on to one or two child cells."""
+def _children(cells: DataFrame) -> DataFrame:
+    """Send ``cell, node, tokens`` on to one or two child cells."""
     def child(salt: int):
         place = F.pmod(F.xxhash64("cell", F.lit(salt)), F.lit(PLACES)).cast("int")
         return F.xxhash64("cell", place, F.col("tokens")[place])
 
     second = F.when(F.pmod(F.xxhash64("cell", F.lit(0)), F.lit(3)) == 0, child(2))
-    for _ in range(steps):
-        cells = cells.select(F.explode(F.array_compact(F.array(child(1), second))).alias("cell"),
-                             "node", "tokens")
-    return cells.select("cell", "node")
+    return cells.select(F.explode(F.array_compact(F.array(child(1), second))).alias("cell"),
+                        "node").distinct()
+
+
+def _with_sketches(cells: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Cells of several documents, with sketches and a ``weight`` that central ones have most of.
+
+    A document close to many others shares its cells with many.
+    """
+    several = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
+    return (cells.join(several, "cell")
+            .withColumn("weight", F.sum("company").over(Window.partitionBy("node")))
+            .drop("company").join(sketches, "node"))
 
 
 def _like(first: str, second: str, percent: int) -> str:
@@ -105,11 +118,11 @@ def _like(first: str, second: str, percent: int) -> str:
             f" >= {percent} * greatest({first}.size, {second}.size)")
 
 
-def _hub_pairs(cells: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pair every document of a cell with one of them, another one for each ``turn``."""
-    order = F.xxhash64("node", F.lit(turn))
+def _hub_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """Pair every document of a cell with its most central one."""
     hubs = cells.groupBy("cell").agg(
-        F.min(F.struct(order.alias("order"), "node", "size", "bits1", "bits2")).alias("hub"))
+        F.max(F.struct("weight", F.xxhash64("node").alias("order"), "node", "size", "bits1",
+                       "bits2")).alias("hub"))
     return (cells.alias("x").join(hubs, "cell")
             .where("x.node != hub.node and " + _like("x", "hub", percent))
             .select(F.least("x.node", "hub.node").alias("a"),
@@ -123,13 +136,70 @@ def _all_pairs(cells: DataFrame, percent: int) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that links of similar sets lead to."""
+    sizes = np.array([len(one) for one in sets], dtype=np.float64)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((len(sets), 4096), dtype=np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    group = np.arange(len(sets))
+    while True:
+        least = np.where(linked, group, len(sets)).min(axis=1)
+        if (least == group).all():
+            return group
+        group = least
+
+
+def _block_links(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the documents of each cell in pairs of blocks; links ``a, b`` join its groups."""
+    kind = cells.schema["node"].dataType.simpleString()
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["id"], "shingles": [
+                shingle_set(text, words).view(np.int64) for text in batch["text"]]})
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        first = linked_groups(list(block["shingles"]), percent)
+        pairs = pd.DataFrame({"a": block["node"], "b": block["node"].to_numpy()[first]})
+        return pairs[pairs["a"] != pairs["b"]]
+
+    found = (texts.join(cells.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+             .mapInPandas(sets, f"node {kind}, shingles array<long>"))
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_DOCUMENTS),
+                        F.ceil(F.col("shingles") / BLOCK_SHINGLES))
+    own = F.pmod(F.xxhash64("node", "cell"), "blocks")
+    return (cells.withColumn("blocks", blocks)
+            .select("cell", "node", own.alias("own"),
+                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("cell", "node", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"))
+            .join(found, "node").groupBy("cell", "low", "high")
+            .applyInPandas(compare, f"a {kind}, b {kind}"))
+
+
 def _still_open(cells: DataFrame, joined: DataFrame) -> DataFrame:
-    """The cells whose documents do not all belong together, with ``component, members``."""
-    cells = (cells.drop("component", "members").join(joined, "node", "left")
+    """The cells whose documents do not all belong together, with ``component`` and sizes.
+
+    Cells of two are left out: their only pair has been compared.
+    """
+    cells = (cells.join(joined, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     mixed = (cells.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.count(F.lit(1)).alias("members"))
-             .where("low != high").select("cell", "members"))
+                                       F.count(F.lit(1)).alias("members"),
+                                       F.sum("size").alias("shingles"))
+             .where("low != high and members > 2").select("cell", "members", "shingles"))
     return cells.join(mixed, "cell")
 
 
@@ -154,31 +224,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumnRenamed("id", "node").dropDuplicates(["node"]).checkpoint())
     sketches = sets.select("node", "size", "bits1", "bits2")
 
-    roots = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"))
-    cells = _children(roots.withColumn("cell", F.xxhash64("tree")), 1).distinct()
-    shared = cells.groupBy("cell").count().where("count > 1").select("cell")
-    cells = cells.join(shared, "cell").join(sketches, "node").checkpoint()
+    tokens = sets.select("node", "tokens")
+    cells = _children(tokens.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(TREES)))))
     links = None
-
-    def link(pairs: DataFrame) -> DataFrame:
-        """Confirm pairs, and give ``node, component`` over all links so far."""
-        nonlocal links
-        confirmed = _confirm(pairs.distinct(), texts, words, percent).checkpoint()
-        links = confirmed if links is None else links.union(confirmed)
-        return connected_components(links, "a", "b")
-
-    joined = link(_hub_pairs(cells, 0, percent))
-    # A cell of two is done: its only pair has been compared.
-    cells = _still_open(cells, joined).where("members > 2").checkpoint()
-    small = cells.where(F.col("members") <= SMALL_NODE)
-    large = cells.where(F.col("members") > SMALL_NODE).select("cell", "node")
-    dense = (_children(large.join(sets.select("node", "tokens"), "node"), STEPS).distinct()
-             .join(sketches, "node").checkpoint())
-    joined = link(_all_pairs(small, percent).union(_hub_pairs(dense, 0, percent)))
-    for turn in range(1, TURNS):
-        dense = _still_open(dense, joined).checkpoint()
-        joined = link(_hub_pairs(dense, turn, percent))
-    joined = link(_all_pairs(_still_open(dense, joined), percent))
+    for level in range(1, DEPTH + 1):
+        cells = _with_sketches(cells, sketches).checkpoint()
+        near = _confirm(_hub_pairs(cells, percent).distinct(), texts, words, percent).checkpoint()
+        links = near if links is None else links.union(near)
+        cells = _still_open(cells, connected_components(links, "a", "b")).checkpoint()
+        small = F.col("members") <= SMALL_NODE
+        large = (F.col("members") > LARGE_NODE) & F.lit(level < DEPTH)
+        pairs = _all_pairs(cells.where(small), percent).distinct()
+        links = links.union(_confirm(pairs, texts, words, percent).union(
+            _block_links(cells.where(~small & ~large), texts, words, percent)).checkpoint())
+        cells = cells.where(large).select("cell", "node")
+        if cells.isEmpty():
+            break
+        cells = _children(cells.join(tokens, "node"))
+    joined = connected_components(links, "a", "b")
 
     members = described.join(classes, same, "left").join(joined, "node", "left")
     component = F.coalesce("component", "node", "id")

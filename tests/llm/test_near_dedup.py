@@ -1,9 +1,11 @@
 """Near duplicates against a comparison of all pairs."""
 
+import random
 import re
 
 import pytest
 
+from shoppulse.llm import near_dedup
 from shoppulse.llm.near_dedup import near_duplicates
 
 
@@ -58,6 +60,25 @@ def test_groups_equal_those_of_all_pairs(spark, docs):
     assert found == expected(docs)
 
 
+@pytest.mark.parametrize("large", [4096, 60])
+def test_a_large_family_with_near_and_far_copies(spark, monkeypatch, large):
+    """Far copies share nodes with the group but are linked with none or few of it."""
+    monkeypatch.setattr(near_dedup, "LARGE_NODE", large)
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 40)
+    chance, base = random.Random(3), words(0, 120).split()
+    docs = []
+    for i in range(160):
+        copy = list(base)
+        for at in chance.sample(range(120), chance.randint(1, 9)):
+            copy[at] = f"z{i}x{at}"
+        docs.append((i, " ".join(copy)))
+    docs += [(200 + i, docs[3][1] + f" more{i}" * 12 + " end" * i) for i in range(3)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in
+             near_duplicates(table).collect()}
+    assert found == expected(docs)
+
+
 def test_one_of_each_group_is_kept_and_odd_rows_stay(spark):
     rows = [(3, "a b c", 1), (2, "A B C", 2), (None, "a b c", 3), (None, None, 4)]
     table = spark.createDataFrame(rows, "doc_id long, text string, size int")
