@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 # The published split pattern of the byte-level vocabularies; pieces are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-CACHED_PIECES = 1 << 17
+CACHED_PIECES = 1 << 19
 CACHED_PREFIXES = 1 << 18
 CACHED_PAIRS = 1 << 19
 LONGEST_CACHED_PIECE = 64
@@ -38,34 +39,70 @@ class Vocabulary:
         self.longest = max(map(len, ranks), default=1)
         self._last: dict[bytes, int] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._short = lru_cache(CACHED_PIECES)(self._encode)
+        self._edges: dict[tuple[int, int], list] = {}
+        self._pieces = PieceCache(self)
 
-    def merged(self, data: bytes) -> list[int]:
-        """Plain BPE: join the neighbouring parts of least joint rank until none is left."""
+    def merged(self, data: bytes, below: int | None = None) -> list[int]:
+        """Plain BPE: join the neighbouring parts of least joint rank until none is left.
+
+        With ``below``, only merges of smaller rank take place.
+        """
+        below = len(self.ranks) if below is None else below
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
-            if best == len(self.ranks):
+            if best >= below:
                 break
             i = ranked.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[part] for part in parts]
 
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int, float]]:
+        """The parts that stand at one end of a token while it is merged from bytes.
+
+        ``side`` is 0 for its start and -1 for its end.  Each part comes with its rank and
+        the rank of the merge that ends it; single bytes are there from the beginning.
+        """
+        key = token, side
+        found = self._edges.get(key)
+        if found is None:
+            found, until = [], float("inf")
+            while True:
+                data = self.tokens[token]
+                found.append((data, token if len(data) > 1 else -1, until))
+                if len(data) == 1:
+                    break
+                until, token = token, self.merged(data, token)[side]
+            self._edges[key] = found
+        return found
+
     def may_follow(self, first: int, second: int) -> bool:
-        """Whether ``second`` can stand right after ``first`` (or ``START``) in an encoding."""
+        """Whether ``second`` can stand right after ``first`` (or ``START``) in an encoding.
+
+        It cannot if parts on both sides of their border merge before either is merged
+        into its own token.  Merges happen in the order of ranks, from left to right.
+        """
+        if first == START:
+            return True
         known = self._pairs.get((first, second))
         if known is None:
             if len(self._pairs) >= CACHED_PAIRS:
                 self._pairs.clear()
-            known = (self.merged(self.tokens.get(first, b"") + self.tokens[second])
-                     == ([first, second] if first != START else [second]))
+            known = True
+            for left, left_rank, left_until in self._edge(first, -1):
+                for right, right_rank, right_until in self._edge(second, 0):
+                    rank = self.ranks.get(left + right)
+                    if rank is not None:
+                        merge = max(rank, left_rank, right_rank)
+                        if merge < left_until and merge <= right_until:
+                            known = False
             self._pairs[first, second] = known
         return known
 
     def piece(self, data: bytes) -> tuple[int, ...]:
         """The tokens of one piece."""
-        return (self._short(data) if len(data) <= LONGEST_CACHED_PIECE
+        return (self._encode(data) if len(data) <= LONGEST_CACHED_PIECE
                 else tuple(PrefixTable(self, data).encoding()))
 
     def last_token(self, prefix: bytes) -> int:
@@ -91,16 +128,30 @@ class Vocabulary:
 
     def encode(self, text: str, pattern: regex.Pattern) -> np.ndarray:
         """The tokens of a text, each match of ``pattern`` encoded separately."""
-        out: list[int] = []
-        for piece in pattern.findall(text):
-            out += self.piece(piece.encode("utf-8", "surrogatepass"))
-        return np.array(out, dtype=np.int32)
+        found = map(self._pieces.__getitem__, pattern.findall(text))
+        return np.fromiter(chain.from_iterable(found), dtype=np.int32)
 
     def decode(self, ids) -> bytes:
         """The bytes of a token sequence."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+class PieceCache(dict):
+    """The tokens of short pieces of text, encoded when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        found = self.vocabulary.piece(piece.encode("utf-8", "surrogatepass"))
+        if len(piece) <= LONGEST_CACHED_PIECE:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class PrefixTable:
     """The last token of every prefix of a growing, editable piece of bytes.
 

@@ -15,7 +15,6 @@ around the other shared anchors, at the edges of passages, are indexed one by on
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from shoppulse.llm.text import mix, window_hashes, word_hashes
 
 ANCHOR_WORDS = 5
-WORD = r"[^\x20\x09-\x0D]+"
 FACTOR = "array<struct<start:int,words:int,ref_id:{kind}>>"
 
 
@@ -40,13 +38,17 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     groups, windows = window_hashes(words, size), window_hashes(words, window)
     if not len(windows):
         return windows, windows, np.zeros(0, np.int64), np.zeros(0, np.int64), windows
-    views = np.lib.stride_tricks.sliding_window_view(groups, window - size + 1)
-    at = views.argmin(axis=1) + np.arange(len(windows))
-    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-    count = np.diff(np.append(first, len(at)))
+    least, width, span = groups, 1, window - size + 1
+    while width < span:
+        step = min(width, span - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    runs = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    place = np.arange(len(least)) - np.repeat(runs, np.diff(np.append(runs, len(least))))
+    first = np.flatnonzero(place % span == 0)  # cuts runs of an anchor that repeats
+    count = np.diff(np.append(first, len(least)))
     # First and last window overlap or touch, so together they fix the whole stretch.
     whole = mix(windows[first] + mix(windows[first + count - 1] + count.astype(np.uint64)))
-    return groups[at[first]], whole, first, count, windows
+    return least[first], whole, first, count, windows
 
 
 def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
@@ -156,8 +158,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    window: int = 13) -> DataFrame:
     """``docs`` without the words that stand in a passage of a smaller id.
 
-    Adds ``n_words, n_removed`` and the ``factors`` of ``factorize`` (null if nothing repeats).
-     A text that loses words keeps the rest joined by single blanks,
+    Adds ``n_words, n_removed`` and the ``factors`` of ``factorize`` (null if nothing
+    repeats).  A text that loses words keeps the rest joined by single blanks,
     or is empty; the others stay as they are, null included.  Rows without an id are
     neither changed nor references; rows of equal id do not count as earlier than each
     other.
@@ -171,7 +173,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for factor in factors if factors is not None else ():
                 gone[factor["start"]:factor["start"] + factor["words"]] = True
             if gone.any():
-                text = " ".join([words[i] for i in np.flatnonzero(~gone)])
+                text = b" ".join([words[i] for i in np.flatnonzero(~gone)]).decode()
             out.append((text, len(words), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
@@ -184,14 +186,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .drop("_cut", "_id", "_copy"))
 
 
-def split_words(text: str | None) -> list[str]:
-    """The words of a text; none if it is null."""
-    return re.findall(WORD, text or "")
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8; none if it is null.
+
+    ``bytes.split`` separates at exactly the six characters that end a word here.
+    """
+    return (text or "").encode().split()
 
 
 def joined_words(text: Column) -> Column:
     """The words of each text joined by single blanks."""
     @F.pandas_udf("string")
     def joined(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: " ".join(split_words(text)))
+        return texts.map(lambda text: b" ".join(split_words(text)).decode())
     return joined(text)

@@ -37,6 +37,8 @@ def powers(count: int, step: np.uint64 = _STEP) -> np.ndarray:
 
 
 _POWERS = powers(4096)
+_WORD_STEP_INVERSE = np.uint64(pow(int(_WORD_STEP), -1, 2**64))
+_WORD_POWERS = powers(4096, _WORD_STEP), powers(4096, _WORD_STEP_INVERSE)
 
 
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
@@ -61,10 +63,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
-    total = np.zeros(count, dtype=np.uint64)
-    for i in range(size):
-        total = total * _WORD_STEP + words[i:i + count]
-    return mix(total)
+    up, down = _WORD_POWERS
+    if len(words) > len(up):
+        up, down = powers(len(words), _WORD_STEP), powers(len(words), _WORD_STEP_INVERSE)
+    # Differences of running sums give the polynomial of every window in a few passes.
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * down[:len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:count]) * up[size - 1:len(words)])
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:

@@ -49,3 +49,12 @@ def test_pieces_with_and_without_shared_prefixes_agree(path):
     for piece in regex.findall(bpe.SPLIT_PATTERN, " ".join(TEXTS[2:4] + TEXTS[8:9])):
         data = piece.encode()
         assert list(vocabulary.piece(data)) == bpe.PrefixTable(vocabulary, data).encoding()
+
+
+def test_pairs_that_may_follow_each_other_are_those_that_merging_gives_back(path):
+    vocabulary, chance = bpe.load_vocabulary(path), random.Random(1)
+    for limit in (300, 2000, len(vocabulary.ranks)):
+        for _ in range(5000):
+            first, second = chance.randrange(limit), chance.randrange(limit)
+            merged = vocabulary.merged(vocabulary.tokens[first] + vocabulary.tokens[second])
+            assert vocabulary.may_follow(first, second) == (merged == [first, second])

@@ -35,6 +35,9 @@ def sample_docs():
         parts = [part for _ in range(pick.randint(1, 5))
                  for part in (pick.choices(vocabulary, k=pick.randint(0, 30)), pick.choice(passages))]
         docs.append((key, pick.choice([" ", "\n", "  "]).join(sum(parts, []))))
+    # Periodic texts, in which one word group recurs in most windows.
+    docs += [(200 + i, " ".join((["x"] * (i % 4) + list("abc"[:i % 3 + 1]) * 25)[i % 5:] + ["y"] * (i % 2)))
+             for i in range(24)]
     pick.shuffle(docs)
     return docs
 
