@@ -10,6 +10,8 @@ follow another exactly if merging the bytes of the two yields these two tokens.
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -22,8 +24,12 @@ from pyspark.sql import functions as F
 # The published split pattern of the byte-level vocabularies; pieces are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# White space with the text behind it.  No piece runs from text into white space, so these
+# stretches can be split into pieces one by one; most of them occur again and again.
+STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+CACHED_STRETCHES = 1 << 19
 CACHED_PIECES = 1 << 19
-CACHED_PREFIXES = 1 << 18
+CACHED_PREFIXES = 1 << 20
 CACHED_PAIRS = 1 << 19
 LONGEST_CACHED_PIECE = 64
 START = -1  # stands before the first token
@@ -40,7 +46,9 @@ class Vocabulary:
         self._last: dict[bytes, int] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[int, int], list] = {}
-        self._pieces = PieceCache(self)
+        self._pieces = TokenCache(CACHED_PIECES, lambda piece: self.piece(
+            piece.encode("utf-8", "surrogatepass")))
+        self._stretches: dict[regex.Pattern, TokenCache] = {}
 
     def merged(self, data: bytes, below: int | None = None) -> list[int]:
         """Plain BPE: join the neighbouring parts of least joint rank until none is left.
@@ -127,8 +135,15 @@ class Vocabulary:
         return tuple(out[::-1])
 
     def encode(self, text: str, pattern: regex.Pattern) -> np.ndarray:
-        """The tokens of a text, each match of ``pattern`` encoded separately."""
-        found = map(self._pieces.__getitem__, pattern.findall(text))
+        """The tokens of a text, each match of ``pattern`` encoded separately.
+
+        No match may run from text into the white space behind it.
+        """
+        stretches = self._stretches.get(pattern)
+        if stretches is None:
+            stretches = self._stretches[pattern] = TokenCache(CACHED_STRETCHES, lambda part: tuple(
+                chain.from_iterable(map(self._pieces.__getitem__, pattern.findall(part)))))
+        found = map(stretches.__getitem__, STRETCH.findall(text))
         return np.fromiter(chain.from_iterable(found), dtype=np.int32)
 
     def decode(self, ids) -> bytes:
@@ -136,19 +151,19 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class PieceCache(dict):
-    """The tokens of short pieces of text, encoded when first asked for."""
+class TokenCache(dict):
+    """The tokens of up to ``most`` short texts, encoded when first asked for."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, most: int, encoded: Callable[[str], tuple[int, ...]]):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.most, self.encoded = most, encoded
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = self.vocabulary.piece(piece.encode("utf-8", "surrogatepass"))
-        if len(piece) <= LONGEST_CACHED_PIECE:
-            if len(self) >= CACHED_PIECES:
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        found = self.encoded(text)
+        if len(text) <= LONGEST_CACHED_PIECE:
+            if len(self) >= self.most:
                 self.clear()
-            self[piece] = found
+            self[text] = found
         return found
 
 

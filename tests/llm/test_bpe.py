@@ -31,6 +31,16 @@ def test_equals_the_installed_encoder(spark, path):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_any_mix_of_white_space_and_marks_is_split_alike(path):
+    vocabulary, pick = bpe.load_vocabulary(path), random.Random(3)
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                            mergeable_ranks=vocabulary.ranks)
+    pattern = regex.compile(bpe.SPLIT_PATTERN)
+    for _ in range(5000):
+        text = "".join(pick.choices("ab1!'s \n\t\x1c\x1f\x85\u3000é中\r", k=pick.randint(0, 14)))
+        assert vocabulary.encode(text, pattern).tolist() == own.encode_ordinary(text)
+
+
 def test_appends_and_edits_equal_a_new_encoding(path):
     vocabulary, pick = bpe.load_vocabulary(path), random.Random(3)
     table = bpe.PrefixTable(vocabulary, b"the")
