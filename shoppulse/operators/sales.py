@@ -51,12 +51,12 @@ def order_heads(changes: DataFrame) -> DataFrame:
 
 
 def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
-                skus: DataFrame) -> DataFrame:
+                skus: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One sale-detail row per order line whose order exists.
 
     ``orders`` is ``order_heads``; lines match on the order id's decimal text.
     Buyer fields are null when the buyer is unknown; the brand is null for an
-    unknown product.
+    unknown product.  ``also`` names further columns of ``orders`` to keep.
     """
     line_cols = lines.select(
         F.col("detail_id").alias("order_detail_id"), "order_id",
@@ -71,7 +71,8 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
         whole_years(F.col("birthday"), F.col("dt")).alias("user_age"),
-        "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt")
+        "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt",
+        *also)
 
 
 def matches(detail: DataFrame, day: str, keyword: str | None) -> DataFrame:

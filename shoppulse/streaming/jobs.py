@@ -322,9 +322,15 @@ def read_alerts(alerts_table: KeyedTable) -> DataFrame:
 
 # -- sale detail -----------------------------------------------------------------
 
+ORDER_VERSION = ("entry_id", "row_index")  # of two inserts of an order, the greater is later
+LINE_TYPES = {"detail_id": "long", "order_id": "long", "sku_id": "long", "sku_name": "string",
+              "order_price": "decimal(10,2)", "sku_num": "long"}
+
+
 def sale_detail_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, keys=["order_detail_id"], order_cols=[], keep="first",
-                      partition_col="dt")
+    """Sale detail keyed by order line; the latest insert of its order wins, on any day."""
+    return KeyedTable(spark, root, keys=["order_detail_id"], order_cols=list(ORDER_VERSION),
+                      keep="last", partition_col="dt")
 
 
 def _key_range(df: DataFrame, column: str) -> tuple[int, int] | None:
@@ -342,12 +348,13 @@ def lines_writer(lines_store: str, heads_store: KeyedTable, detail: KeyedTable,
     id range of the batch, so Parquet statistics skip the rest.
     """
     def on_batch(lines: DataFrame, batch_id: int) -> None:
+        lines = lines.select(*[F.col(name).cast(kind) for name, kind in LINE_TYPES.items()])
         _write_batch_folder(lines.sortWithinPartitions("order_id"), lines_store, batch_id)
         span = _key_range(lines, "order_id")
         if heads_store.exists() and span:
             in_range = F.col("order_key").between(span[0], span[1])
-            heads = heads_store.read(where=in_range).drop("entry_id", "row_index", "order_key")
-            rows = S.sale_detail(lines, heads, users, skus)
+            heads = heads_store.read(where=in_range).drop("order_key")
+            rows = S.sale_detail(lines, heads, users, skus, ORDER_VERSION)
             detail.write_batch(rows, f"l{batch_id:012d}")
     return on_batch
 
@@ -367,12 +374,13 @@ def heads_writer(lines_store: str, heads_store: KeyedTable, detail: KeyedTable,
             heads_store.write_batch(heads, batch_id)
             span = _key_range(heads, "order_key")
             if fs.exists(spark, lines_store) and span:
-                lines = (spark.read.parquet(lines_store).drop("batch")
+                lines = (spark.read.schema(", ".join(map(" ".join, LINE_TYPES.items())))
+                         .parquet(lines_store)
                          .where(F.col("order_id").between(span[0], span[1])))
                 current = (heads_store.read(where=F.col("order_key").between(span[0], span[1]))
                            .join(heads.select("id"), "id", "left_semi"))
-                rows = S.sale_detail(lines, current.drop("entry_id", "row_index", "order_key"),
-                                     users, skus)
+                rows = S.sale_detail(lines, current.drop("order_key"), users, skus,
+                                     ORDER_VERSION)
                 detail.write_batch(rows, f"o{batch_id:012d}")
         finally:
             heads.unpersist()

@@ -87,3 +87,32 @@ def test_late_and_future_rows_count_once(spark, tmp_path):
     write(entries((3, 19990), (1, 20000)), 1)
     found = spark.read.parquet(f"{tmp_path}/orders").collect()
     assert sorted(row.entry_id for row in found) == [1, 2, 3]
+
+
+def test_sale_detail_follows_the_latest_insert_of_an_order(spark):
+    """An order inserted again with another buyer and day, before and after its lines arrive."""
+    work = run_dir(spark, "sale-detail-test")
+    users = spark.createDataFrame([(1, "F", None, "1"), (2, "M", None, "2")],
+                                  "user_id long, gender string, birthday date, user_level string")
+    skus = spark.createDataFrame([(7, 70)], "sku_id long, tm_id long")
+    lines = spark.createDataFrame([(11, 5, 7, "red cup", 2), (12, 6, 7, "red cup", 1)],
+                                  "detail_id long, order_id long, sku_id long, sku_name string, "
+                                  "sku_num long").selectExpr("*", "cast(3 as decimal(16,2)) order_price")
+
+    def inserts(*rows):
+        return spark.createDataFrame(
+            [(key, "f", "shop", "order_info", "ROWDATA", "INSERT", 0,
+              [{"id": order, "user_id": user, "province_id": "1", "create_time": f"{day} 10:00:00"}])
+             for key, order, user, day in rows],
+            "entry_id long, log_file string, database string, table_name string, entry_type string, "
+            "op string, executed_ms long, rows array<map<string,string>>")
+
+    heads = jobs.order_heads_table(spark, f"{work}/heads")
+    detail = jobs.sale_detail_table(spark, f"{work}/detail")
+    orders = jobs.heads_writer(f"{work}/lines", heads, detail, users, skus, spark)
+    orders(inserts((1, "5", "2", "2025-03-04"), (2, "6", "1", "2025-03-04")), 0)
+    jobs.lines_writer(f"{work}/lines", heads, detail, users, skus)(lines, 0)
+    orders(inserts((3, "5", "1", "2025-03-05")), 1)
+    orders(inserts((4, "6", "2", "unreadable")), 2)
+    found = detail.read().selectExpr("order_detail_id", "user_id", "string(dt)").collect()
+    assert sorted(map(tuple, found)) == [(11, "1", "2025-03-05"), (12, "2", None)]
