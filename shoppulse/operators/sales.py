@@ -2,9 +2,8 @@
 
 Lines join orders on the order id (both large, shuffled on the key) and
 buyers on the user id (adaptive execution splits a hot buyer's partition).
-Products are a fixed catalogue and provinces a fixed list: they are broadcast
-only after their row count is checked against a bound, and joined by shuffle
-otherwise.
+Products and provinces are joined without a hint: adaptive execution broadcasts
+them where their measured size allows it, and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -21,18 +20,6 @@ from shoppulse.sources import changes as C
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                 "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt"]
 
-# Largest dimension table, in rows, that is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is taken first, so the hint is only given for a side whose
-    size is known; a larger table is joined by shuffle instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def whole_years(birthday: Column, on: Column) -> Column:
     """Completed years from ``birthday`` to ``on`` (null when either is null)."""
@@ -66,7 +53,7 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
     buyers = users.select(F.col("user_id").cast("string").alias("user_id"),
                           F.col("gender").alias("user_gender"), "birthday", "user_level")
     joined = joined.join(buyers, "user_id", "left")
-    brands = bounded_broadcast(skus.select("sku_id", F.col("tm_id").alias("sku_tm_id")))
+    brands = skus.select("sku_id", F.col("tm_id").alias("sku_tm_id"))
     joined = joined.join(brands, "sku_id", "left")
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "user_gender",
@@ -111,8 +98,8 @@ def units_by_province(detail: DataFrame, provinces: DataFrame) -> DataFrame:
     """Units sold per province, every province listed (0 when none sold)."""
     units = (detail.groupBy("province_id").agg(F.sum("sku_num").alias("units"))
              .withColumnRenamed("province_id", "province_key"))
-    listed = bounded_broadcast(provinces.select(
-        "province_id", "name", F.col("province_id").cast("string").alias("province_key")))
+    listed = provinces.select(
+        "province_id", "name", F.col("province_id").cast("string").alias("province_key"))
     return (listed.join(units, "province_key", "left")
             .select("province_id", "name", F.coalesce("units", F.lit(0)).cast("long")
                     .alias("units")))
