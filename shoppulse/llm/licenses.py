@@ -8,7 +8,8 @@ extent the one of the first rule stays.  All work is done by SQL functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,45 +44,77 @@ def phrase_rule(label: str, phrase: str) -> Rule:
 NAMES = (
     ("mit", "mit", "mit"),
     ("mit-0", "attribution", "mit no attribution"),
-    ("apache-1.1", "apache", "apache software? licen[sc]e version? 1 1"),
-    ("apache-2", "apache", "apache software? licen[sc]e version? v?2 0?"),
+    ("mit-0", "mit", "mit 0"),
+    ("apache-1.1", "apache", "apache software? licen[sc]e (?:version|v)? 1 1"),
+    ("apache-2", "apache", "apache software? licen[sc]e (?:version|v)? v?2 0?"),
+    ("apache-1.1", "apache", "apache (?:version|v)? 1 1"),
+    ("apache-2", "apache", "apache (?:version|v)? v?2 0?"),
     ("apache", "apache", "apache"),
-    ("gpl-1", "gnu", "gnu general public licen[sc]e version? v?1"),
-    ("gpl-2", "gnu", "gnu general public licen[sc]e version? v?2 0?"),
-    ("gpl-3", "gnu", "gnu general public licen[sc]e version? v?3 0?"),
+    ("gpl-1", "gnu", "gnu general public licen[sc]e (?:version|v)? v?1"),
+    ("gpl-2", "gnu", "gnu general public licen[sc]e (?:version|v)? v?2 0?"),
+    ("gpl-3", "gnu", "gnu general public licen[sc]e (?:version|v)? v?3 0?"),
     ("gpl", "gnu", "gnu general public"),
-    ("gpl-2", "gpl", "gpl version? v?2 0?"),
-    ("gpl-3", "gpl", "gpl version? v?3 0?"),
-    ("lgpl-2.1", "gnu", "gnu lesser general public licen[sc]e version? v?2 1"),
-    ("lgpl-3", "gnu", "gnu lesser general public licen[sc]e version? v?3 0?"),
+    ("gpl-2", "gpl", "gpl (?:version|v)? v?2 0?"),
+    ("gpl-3", "gpl", "gpl (?:version|v)? v?3 0?"),
+    ("gpl-1", "gpl", "gpl (?:version|v)? v?1 0?"),
+    ("gpl-2", "gplv2", "gplv2 0?"),
+    ("gpl-3", "gplv3", "gplv3 0?"),
+    ("gpl", "gpl", "gpl"),
+    ("lgpl-2.1", "gnu", "gnu lesser general public licen[sc]e (?:version|v)? v?2 1"),
+    ("lgpl-3", "gnu", "gnu lesser general public licen[sc]e (?:version|v)? v?3 0?"),
     ("lgpl", "gnu", "gnu (?:lesser|library) general public"),
-    ("agpl-3", "affero", "gnu affero general public licen[sc]e version? v?3 0?"),
+    ("lgpl-2.1", "lgpl", "lgpl (?:version|v)? v?2 1"),
+    ("lgpl-2.1", "lgplv2", "lgplv2 1"),
+    ("lgpl-3", "lgpl", "lgpl (?:version|v)? v?3 0?"),
+    ("lgpl-3", "lgplv3", "lgplv3 0?"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("agpl-3", "affero", "gnu affero general public licen[sc]e (?:version|v)? v?3 0?"),
     ("agpl", "affero", "gnu? affero general public"),
+    ("agpl-3", "agpl", "agpl (?:version|v)? v?3 0?"),
+    ("agpl-3", "agplv3", "agplv3 0?"),
+    ("agpl", "agpl", "agpl"),
     ("gfdl", "documentation", "gnu free documentation"),
+    ("gfdl", "gfdl", "gfdl"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "bsd", "(?:0|zero) clause bsd"),
     ("bsd-2-clause", "bsd", "(?:2|two|simplified) clause? bsd"),
     ("bsd-2-clause", "bsd", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:3|three|new|revised|modified) clause? bsd"),
     ("bsd-3-clause", "bsd", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:4|four|original) clause? bsd"),
     ("bsd", "bsd", "bsd"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e version? 1 1"),
-    ("mpl-2", "mozilla", "mozilla public licen[sc]e version? v?2 0?"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e (?:version|v)? 1 1"),
+    ("mpl-2", "mozilla", "mozilla public licen[sc]e (?:version|v)? v?2 0?"),
     ("mpl", "mozilla", "mozilla public"),
-    ("epl-1", "eclipse", "eclipse public licen[sc]e version? v?1 0?"),
-    ("epl-2", "eclipse", "eclipse public licen[sc]e version? v?2 0?"),
+    ("mpl-1.1", "mpl", "mpl (?:version|v)? 1 1"),
+    ("mpl-2", "mpl", "mpl (?:version|v)? v?2 0?"),
+    ("mpl", "mpl", "mpl"),
+    ("epl-1", "eclipse", "eclipse public licen[sc]e (?:version|v)? v?1 0?"),
+    ("epl-2", "eclipse", "eclipse public licen[sc]e (?:version|v)? v?2 0?"),
+    ("epl-1", "epl", "epl (?:version|v)? v?1 0?"),
+    ("epl-2", "epl", "epl (?:version|v)? v?2 0?"),
     ("cddl", "distribution", "common development and distribution"),
+    ("cddl", "cddl", "cddl"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib libpng?"),
-    ("bsl-1", "boost", "boost software licen[sc]e version? 1? 0?"),
-    ("artistic-2", "artistic", "artistic licen[sc]e version? 2 0?"),
+    ("bsl-1", "boost", "boost software licen[sc]e (?:version|v)? 1? 0?"),
+    ("bsl-1", "bsl", "bsl 1 0"),
+    ("artistic-2", "artistic", "artistic 2 0?"),
+    ("artistic-2", "artistic", "artistic licen[sc]e (?:version|v)? 2 0?"),
     ("artistic", "artistic", "artistic"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
+    ("wtfpl", "fuck", "do what the fuck you want to public"),
     ("eupl", "union", "european union public"),
-    ("ofl-1.1", "font", "(?:sil)? open font"),
+    ("eupl", "eupl", "eupl"),
+    ("ofl-1.1", "font", "sil? open font"),
+    ("ofl-1.1", "ofl", "ofl 1? 1?"),
     ("python-2", "python", "python software foundation"),
+    ("python-2", "psf", "psf 2? 0?"),
+    ("python-2", "python", "python 2 0"),
     ("postgresql", "postgresql", "postgresql"),
     ("odbl", "database", "open data? database"),
+    ("odbl", "odbl", "odbl"),
     ("cc0", "cc0", "cc0 1? 0?"),
     ("cc0", "zero", "creative commons zero"),
     ("cc-by", "cc", "cc by [1-4]? [05]?"),
@@ -93,31 +126,105 @@ NAMES = (
     ("cc-by", "commons", "creative commons attribution"),
     ("cc-by-sa", "commons", "creative commons attribution (?:sharealike|share) alike?"),
     ("cc-by-nc", "commons", "creative commons attribution (?:noncommercial|non) commercial?"),
-    ("cc-by-nd", "commons", "creative commons attribution (?:noderivatives|no) derivatives?"),
+    ("cc-by-nd", "commons", "creative commons attribution (?:noderivatives|noderivs|no) "
+     "(?:derivatives|derivs)?"),
+    ("cc-by-nc-sa", "commons", "creative commons attribution (?:noncommercial|non) commercial? "
+     "(?:sharealike|share) alike?"),
+    ("cc-by-nc-nd", "commons", "creative commons attribution (?:noncommercial|non) commercial? "
+     "(?:noderivatives|noderivs|no) (?:derivatives|derivs)?"),
     ("public-domain", "domain", "public domain"),
-    ("proprietary", "reserved", "all rights reserved"),
+    ("proprietary", "proprietary", "proprietary"),
 )
 
+#: One to five words; look-behind takes no repeated groups.
+_ONE_TO_FIVE = "|".join(r"[^\x20]{1,20}\x20\x20" * count for count in range(1, 6))
+
 #: Ways to state a license, most explicit first, and whether the license is certain.
 STATEMENTS = (
     ("spdx license identifier {}", True),
+    # A further license of the same expression, as in "MIT OR Apache-2.0".
+    (r"(?:or|and)(?<=\x20spdx\x20\x20license\x20\x20identifier\x20\x20"
+     rf"(?:{_ONE_TO_FIVE})(?:or|and)) {{}}", True),
     ("(?:licensed|released|distributed|available|published|provided) under (?:the|a|an)? "
      "terms? of? (?:the|a|an)? {} licen[sc]e?", True),
     ("subject to the terms of the {} licen[sc]e?", True),
+    ("under the terms of the {} licen[sc]e?", True),
     ("under the {} licen[sc]e", True),
     ("{} licen[sc]e", False),
 )
 
+_BSD = "redistribution and use in source and binary forms"
+_LATER = r"(?:[^\x20]++\x20\x20){0,300}?"  # what stands between two passages of one text
+_ENDORSE = "endorse or promote products derived from this software"
+_GNU = ("under the terms of the gnu {} public licen[sc]e as published by the free software "
+        "foundation either? version {}")
+
+#: Notices and passages of license texts that name no license in one of the ways above:
+#: label, keyword, words, and whether the license is certain.  Copyright lines of open
+#: licenses reserve all rights too, and prose speaks of things in the public domain.
+NOTICES = (
+    ("proprietary", "reserved", "all rights reserved", False),
+    ("proprietary", "proprietary", "proprietary and confidential", True),
+    ("proprietary", "proprietary", "confidential and proprietary", True),
+    ("unlicense", "unencumbered",
+     "free and unencumbered software released into the public domain", True),
+    ("public-domain", "domain",
+     "(?:released|placed|dedicated|donated) (?:in|into|to) the public domain", True),
+    ("public-domain", "domain", "(?:in|into|to) the public domain", False),
+    ("public-domain", "domain", "public domain (?:mark|dedication)", True),
+    ("public-domain", "publicdomain", "creativecommons org publicdomain mark", True),
+    ("cc0", "publicdomain", "creativecommons org publicdomain zero", True),
+    ("cc0", "cc0", "cc0 1 0 universal", True),
+    *((f"cc-{kind}", "creativecommons",
+       f"creativecommons org licenses {kind.replace('-', ' ')}", True)
+      for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+    ("gpl-2", "gnu", _GNU.format("general", "2"), True),
+    ("gpl-3", "gnu", _GNU.format("general", "3"), True),
+    ("lgpl-2.1", "gnu", _GNU.format("lesser general", "2 1"), True),
+    ("lgpl-3", "gnu", _GNU.format("lesser general", "3"), True),
+    ("agpl-3", "gnu", _GNU.format("affero general", "3"), True),
+    ("mit", "furnished", "furnished to do so subject to the following conditions", True),
+    ("mit-0", "furnished", "furnished to do so the software is provided as is", True),
+    ("isc", "granted", "distribute this software for any purpose with or without fee is hereby "
+     "granted provided that the above copyright notice", True),
+    ("0bsd", "granted", "distribute this software for any purpose with or without fee is hereby "
+     "granted the software is provided as is", True),
+    ("postgresql", "granted", "distribute this software and its documentation for any purpose "
+     "without fee and without a written agreement is hereby granted", True),
+    ("zlib", "implied", "provided as is without any express or implied warranty in no event will "
+     "the authors be held liable", True),
+    ("bsl-1", "granted", "granted free of charge to any person or organization obtaining a copy of "
+     "the software and accompanying documentation covered by this license", True),
+    # All begin alike, so the one that reaches furthest stays, of equal ones the first.
+    ("apache-1.1", "redistribution",
+     f"{_BSD} {_LATER}apache software foundation must not be used to {_ENDORSE}", True),
+    ("bsd-4-clause", "redistribution", f"{_BSD} {_LATER}all advertising materials mentioning "
+     f"features or use of this software {_LATER}{_ENDORSE}", True),
+    ("bsd-3-clause", "redistribution", f"{_BSD} {_LATER}{_ENDORSE}", True),
+    ("bsd-2-clause", "redistribution", f"{_BSD} {_LATER}redistributions in binary form must "
+     "reproduce the above copyright notice", True),
+    ("bsd", "redistribution", _BSD, False),
+)
 
-#: Every statement holds one of these, so texts without them are not looked at closer.
-OPENINGS = ("licen[sc]e", "spdx", "released", "distributed", "available", "published", "provided")
+#: Every statement holds one of these or the keyword of a notice, so texts without them are
+#: not looked at closer.
+OPENINGS = ("licen[sc]e", "spdx", "released", "distributed", "available", "published", "provided",
+            "terms")
 
 
 def signature_rules() -> list[Rule]:
-    """Every name in every way to state it, in order of priority."""
-    return [Rule(label, form.format(name), keyword, 1 + i * len(NAMES) + j, certain)
-            for i, (form, certain) in enumerate(STATEMENTS)
-            for j, (label, keyword, name) in enumerate(NAMES)]
+    """Every name in every way to state it, then the notices, in order of priority."""
+    def state(form: str, name: str) -> str:
+        """A name that says "license" itself, like a title with a version, needs no second one."""
+        if "licen[sc]e" in name and form.endswith(" licen[sc]e"):
+            form += "?"
+        return form.replace("{}", name)
+
+    rules = [(label, state(form, name), "spdx" if "spdx" in form else keyword, certain)
+             for form, certain in STATEMENTS for label, keyword, name in NAMES]
+    rules += [(label, words, keyword, certain) for label, keyword, words, certain in NOTICES]
+    return [Rule(label, words, keyword, order, certain)
+            for order, (label, words, keyword, certain) in enumerate(rules, 1)]
 
 
 def _words(text: Column) -> Column:
@@ -174,11 +281,12 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None,
     rules = [phrase_rule(label, phrase) for phrase, label in (phrases or {}).items()]
     rules += signature_rules()
     keywords = "(?i)" + "|".join(sorted({rule.keyword for rule in rules}))
-    openings = "(?i)" + "|".join(OPENINGS + tuple(rule.keyword for rule in rules if rule.always))
-    table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in (
-        ("pattern", rule.pattern), ("keyword", rule.keyword), ("order", rule.order),
-        ("label", rule.label), ("certain", rule.certain), ("always", rule.always))])
-        for rule in rules])
+    openings = "(?i)" + "|".join(sorted({*OPENINGS, *(notice[1] for notice in NOTICES),
+                                         *(rule.keyword for rule in rules if rule.always)}))
+    table = F.from_json(F.lit(json.dumps([asdict(rule) | {"pattern": rule.pattern}
+                                          for rule in rules])),
+                        "array<struct<pattern:string,keyword:string,order:int,label:string,"
+                        "certain:boolean,always:boolean>>")
     text = F.coalesce(F.col(text_col), F.lit(""))
     hinted = text.rlike(openings) & text.rlike(keywords)
     empty = F.expr("cast(array() as array<struct<first_word:bigint,end_word:bigint,"

@@ -3,7 +3,7 @@
 import random
 import re
 
-from shoppulse.llm.licenses import scan, signature_rules
+from shoppulse.llm.licenses import NAMES, NOTICES, scan, signature_rules
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2",
            "cc by nc": "cc-by-nc"}
@@ -42,3 +42,65 @@ def test_statements_and_overlaps(spark):
     assert found == cases
     assert len(signature_rules()) >= 200
     assert scan(table.where("false")).count() == 0
+
+
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+       "provided that the following conditions are met: 1. Redistributions of source code must retain "
+       "the above copyright notice. 2. Redistributions in binary form must reproduce the above "
+       "copyright notice in the documentation.")
+ENDORSE = " may be used to endorse or promote products derived from this software."
+GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or " \
+        "without fee is hereby granted"
+SENTENCES = {
+    "(c) 2024 Example Ltd. All rights reserved.": "proprietary",
+    "Proprietary and confidential.": "proprietary",
+    "This text is in the public domain.": "public-domain",
+    "The author placed it in the\npublic domain.": "public-domain",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "https://creativecommons.org/publicdomain/zero/1.0/": "cc0",
+    "See http://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+    "http://creativecommons.org/licenses/by/4.0/": "cc-by",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives License": "cc-by-nc-nd",
+    "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa", "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "SPDX-License-Identifier: Apache-2.0": "apache-2", "under the Apache license": "apache",
+    "SPDX-License-Identifier: GPL-1.0-only": "gpl-1", "Licensed under the GPLv2.": "gpl-2",
+    "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3", "subject to the terms of the GPL": "gpl",
+    "SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1", "SPDX-License-Identifier: LGPL-3.0": "lgpl-3",
+    "Released under the LGPL": "lgpl", "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3",
+    "Released under the AGPL": "agpl", "SPDX-License-Identifier: GFDL-1.3": "gfdl",
+    "You can redistribute it under the terms of the GNU General Public License as published by the "
+    "Free Software Foundation, either version 3 of the License, or any later version.": "gpl-3",
+    "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007": "agpl-3",
+    "SPDX-License-Identifier: MPL-1.1": "mpl-1.1", "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "Mozilla Public License": "mpl", "SPDX-License-Identifier: EPL-1.0": "epl-1",
+    "SPDX-License-Identifier: EPL-2.0": "epl-2", "SPDX-License-Identifier: CDDL-1.0": "cddl",
+    "to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions:": "mit",
+    "to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\"": "mit-0",
+    GRANT + ", provided that the above copyright notice appears.": "isc",
+    GRANT + ". THE SOFTWARE IS PROVIDED \"AS IS\"": "0bsd",
+    "Redistribution and use in source and binary forms": "bsd", BSD: "bsd-2-clause",
+    BSD + " 3. Neither the name of the holder nor of its contributors" + ENDORSE: "bsd-3-clause",
+    BSD + " 3. All advertising materials mentioning features or use of this software must display "
+    "this. 4. Neither name" + ENDORSE: "bsd-4-clause",
+    BSD + " 4. The names \"Apache\" and \"Apache Software Foundation\" must not be used to endorse or "
+    "promote products derived from this software.": "apache-1.1",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+    "authors be held liable": "zlib",
+    "SPDX-License-Identifier: BSL-1.0": "bsl-1", "SPDX-License-Identifier: Artistic-2.0": "artistic-2",
+    "under the Artistic License": "artistic", "SPDX-License-Identifier: WTFPL": "wtfpl",
+    "SPDX-License-Identifier: EUPL-1.2": "eupl", "SPDX-License-Identifier: OFL-1.1": "ofl-1.1",
+    "SPDX-License-Identifier: Python-2.0": "python-2", "Licensed under ODbL": "odbl",
+    "distribute this software and its documentation for any purpose, without fee, and without a "
+    "written agreement is hereby granted": "postgresql",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "mit apache-2",
+}
+
+
+def test_every_label_is_found_in_a_sentence(spark):
+    table = spark.createDataFrame([(text,) for text in SENTENCES], "text string")
+    found = {row.text: " ".join(x.label for x in row.licenses) for row in scan(table).collect()}
+    assert found == SENTENCES
+    assert {rule[0] for rule in (*NAMES, *NOTICES)} <= set(SENTENCES.values())
