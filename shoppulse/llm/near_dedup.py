@@ -5,7 +5,10 @@ branch the documents: every node picks one or two signature places at random (4/
 average, the inverse of the similarity sought) and sends each document to the children
 named by its tokens there.  Similar documents share tokens and so tend to stay together.
 Nodes of few documents are compared exhaustively, larger ones branch again before.
-Several independent trees bring the chance to miss a similar pair under one in a thousand.
+At this rate a pair at the similarity sought only just stays together, and every further
+level loses some.  So large nodes of the first level branch into ``WIDE`` children, which
+leaves enough for all later levels: with several independent trees, the chance to miss a
+similar pair is under one in a thousand even if all nodes it shares are large.
 
 In every node all documents are first compared with its most central one, which links
 most of a group of near copies at the cost of one comparison for each.  Nodes whose
@@ -30,6 +33,7 @@ from shoppulse.session import shared_dir
 
 PLACES = 128
 TREES = 7
+WIDE = 6  # children of a large node of the first level; at 0.75 the last level misses 0.04 %
 SMALL_NODE = 32
 LARGE_NODE = 4096  # nodes of more documents branch again
 DEPTH = 8  # levels after which nodes of any size are compared exhaustively
@@ -89,15 +93,18 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInPandas(run, f"a {kind}, b {kind}"))
 
 
-def _children(cells: DataFrame) -> DataFrame:
-    """Send ``cell, node, tokens`` on to one or two child cells."""
+def _children(cells: DataFrame, level: int) -> DataFrame:
+    """Send ``cell, node, tokens`` on to child cells: ``WIDE`` on level 2, else one or two."""
     def child(salt: int):
         place = F.pmod(F.xxhash64("cell", F.lit(salt)), F.lit(PLACES)).cast("int")
         return F.xxhash64("cell", place, F.col("tokens")[place])
 
-    second = F.when(F.pmod(F.xxhash64("cell", F.lit(0)), F.lit(3)) == 0, child(2))
-    return cells.select(F.explode(F.array_compact(F.array(child(1), second))).alias("cell"),
-                        "node").distinct()
+    if level == 2:
+        children = F.array(*[child(salt) for salt in range(1, WIDE + 1)])
+    else:
+        second = F.when(F.pmod(F.xxhash64("cell", F.lit(0)), F.lit(3)) == 0, child(2))
+        children = F.array_compact(F.array(child(1), second))
+    return cells.select(F.explode(children).alias("cell"), "node").distinct()
 
 
 def _with_sketches(cells: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -225,7 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = sets.select("node", "size", "bits1", "bits2")
 
     tokens = sets.select("node", "tokens")
-    cells = _children(tokens.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(TREES)))))
+    cells = _children(tokens.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(TREES)))), 1)
     links = None
     for level in range(1, DEPTH + 1):
         cells = _with_sketches(cells, sketches).checkpoint()
@@ -240,7 +247,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         cells = cells.where(large).select("cell", "node")
         if cells.isEmpty():
             break
-        cells = _children(cells.join(tokens, "node"))
+        cells = _children(cells.join(tokens, "node"), level + 1)
     joined = connected_components(links, "a", "b")
 
     members = described.join(classes, same, "left").join(joined, "node", "left")

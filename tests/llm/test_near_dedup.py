@@ -3,7 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse.llm import near_dedup
 from shoppulse.llm.near_dedup import near_duplicates
@@ -79,6 +81,24 @@ def test_a_large_family_with_near_and_far_copies(spark, monkeypatch, large):
     assert found == expected(docs)
 
 
+def test_similar_pairs_stay_together_on_every_level(spark):
+    """Pairs at a similarity of 0.75 that share only nodes which branch again."""
+    chance, pairs = np.random.default_rng(7), 2000
+    first = chance.integers(-2**31, 2**31, (pairs, near_dedup.PLACES))
+    other = chance.integers(-2**31, 2**31, first.shape)
+    second = np.where(chance.random(first.shape) < 0.75, first, other)
+    tokens = spark.createDataFrame(
+        [(2 * i + j, one[i].tolist()) for i in range(pairs) for j, one in enumerate((first, second))],
+        "node long, tokens array<int>").checkpoint()
+    cells = tokens.select("node", F.explode(F.sequence(F.lit(1), F.lit(near_dedup.TREES))).alias("cell"))
+    for level in range(1, near_dedup.DEPTH + 1):
+        cells = near_dedup._children(cells.join(tokens, "node"), level)
+        shared = cells.groupBy("cell", F.expr("node div 2").alias("pair")).count().where("count = 2")
+        cells = shared.select("cell", F.explode(F.expr("array(2 * pair, 2 * pair + 1)"))
+                              .alias("node")).checkpoint()
+        assert cells.select("node").distinct().count() / 2 >= 0.999 * pairs, level
+
+
 def test_one_of_each_group_is_kept_and_odd_rows_stay(spark):
     rows = [(3, "a b c", 1), (2, "A B C", 2), (None, "a b c", 3), (None, None, 4)]
     table = spark.createDataFrame(rows, "doc_id long, text string, size int")
