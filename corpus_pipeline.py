@@ -41,10 +41,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text."""
+    """The token ids of each document in mixed order, and whether they decode to its text.
+
+    Files are read in any order, so ``mix_block`` and ``mix_place`` carry the order along.
+    """
     path = ranks_path()
-    encoded = bpe.encode(docs, path)
-    return encoded.select("doc_id", "lang", "source", "token_ids",
+    encoded = bpe.encode(mixing.mix(docs).orderBy("mix_block", "mix_place"), path)
+    return encoded.select("doc_id", "lang", "source", "mix_block", "mix_place", "token_ids",
                           F.size("token_ids").cast("long").alias("n_tokens"),
                           (bpe.token_bytes(F.col("token_ids"), path)
                            == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))

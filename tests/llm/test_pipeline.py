@@ -29,3 +29,13 @@ def test_all_stages_take_odd_rows(spark, tmp_path):
         spark.createDataFrame(part, kind).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
         found = pipeline.run(spark, f"{tmp_path}/{folder}")
         assert found.count() == (3 if part else 0)
+
+
+def test_the_tokens_carry_the_mixed_order(spark):
+    """Files come back in any order, so the rows are dealt anew before the last stage."""
+    docs = spark.range(900).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang",
+                                       "if(id % 9 = 0, 'small', 'large') as source", "8L as n_chars")
+    mixed = [row.doc_id for row in pipeline.mixed_sources(spark, docs, "").collect()]
+    found = pipeline.tokens(spark, docs.repartition(7), "").checkpoint()
+    assert [row.doc_id for row in found.collect()] == mixed
+    assert [row.doc_id for row in found.repartition(5).orderBy("mix_block", "mix_place").collect()] == mixed
