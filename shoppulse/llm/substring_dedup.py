@@ -1,10 +1,11 @@
 """Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
 
-Each document is parsed from left to right into factors: the longest passages that
-also stand in a reference, here every document with a smaller id.  Factors of at
-least ``window`` words are duplicates.  A new factor starts wherever the reference
-changes, and passages across that boundary are looked up on their own, so no
-duplicate is lost there.
+Each document is parsed into factors: passages that earlier documents, those with a
+smaller id, repeat in every window of ``window`` words.  Each window is looked up on its
+own and refers to the least id that holds it; neighbouring windows with the same
+reference form a factor.  So no repeated window is lost where the reference changes, but
+a factor is not always the longest passage that one document holds, and its windows may
+stand apart in the reference.
 
 The references are indexed in two steps that keep the shuffles small.  Every window
 of words has an anchor, the word group of least hash in it, which equal windows
