@@ -114,7 +114,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     are not used.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
+    different = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {row.lang: row.texts for row in different.collect()}
     languages = sorted(sizes)
     if not languages:
         return ContextTrees([], [])

@@ -57,3 +57,14 @@ def test_odd_rows(spark):
     empty = table.where("false")
     assert {row.lang_pred for row in identify(table, train(empty)).collect()} == {"und"}
     assert identify(empty, train(table)).count() == 0
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    texts = [("de", f"der Hund und die Katze {i}") for i in range(30)]
+    texts += [("en", f"the dog with the cat {i}") for i in range(30)]
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    copied = docs.crossJoin(spark.range(500)).drop("id")
+    trees = train(copied, sample_docs=30)
+    one = train(docs, sample_docs=30)
+    for _, text in texts:
+        assert (trees.code_lengths(text) == one.code_lengths(text)).all()
