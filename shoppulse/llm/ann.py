@@ -91,7 +91,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     The score is the cosine in double precision; ties go to the smaller id.  Vectors that
     are null, zero, of another than the most common length, or hold null or non-finite
     parts take no part.  Centroids and the number of lists to search are fitted on at most
-    about ``sample_rows`` vectors; every vector is indexed.
+    about ``sample_rows`` vectors; every vector is indexed.  A query whose nearest lists are
+    short searches further ones until they hold ``k`` other vectors.
     """
     spark = vectors.sparkSession
     kind = vectors.schema[id_col].dataType.simpleString()
@@ -121,11 +122,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     probes = probes_for(sample, centers, k, recall) if len(sample) > 1 else 1
     turn = rotation(size)
 
-    def lists(count: int):
+    def lists(count: int, held: np.ndarray | None = None):
+        """The ``count`` nearest lists, and more while they have ``held`` too few rows."""
         @F.pandas_udf("array<int>")
         def near(v: pd.Series) -> pd.Series:
-            alike = -(unit(np.stack(v)) @ centers.T) if len(v) else np.zeros((0, 1))
-            return pd.Series(list(np.argsort(alike, axis=1)[:, :count].astype(np.int32)), dtype=object)
+            alike = -(unit(np.stack(v)) @ centers.T) if len(v) else np.zeros((0, len(centers)))
+            order = np.argsort(alike, axis=1).astype(np.int32)
+            counts = np.full(len(v), count)
+            if held is not None:  # the query itself may be one of the rows
+                counts = np.maximum(counts, 1 + (np.cumsum(held[order], axis=1) <= k).sum(axis=1))
+            return pd.Series([row[:most] for row, most in zip(order, counts)], dtype=object)
         return near("v")
 
     def blocks(df: DataFrame, own: str, other: str) -> DataFrame:
@@ -136,11 +142,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))))
 
     stored = rows.withColumn("list", lists(1)[0])
-    sought = asked.withColumn("list", F.explode(lists(probes)))
-    parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    counts = (stored.groupBy("list").count().select("list", parts.alias("row_blocks"))
-              .join(sought.groupBy("list").count().select("list", parts.alias("query_blocks")),
-                    "list").collect())  # one row for each list
+    held = np.zeros(len(centers), dtype=np.int64)
+    for row in stored.groupBy("list").count().collect():  # one row for each list
+        held[row["list"]] = row["count"]
+    sought = asked.withColumn("list", F.explode(lists(probes, held)))
+    counts = [(row["list"], -(-int(held[row["list"]]) // BLOCK_ROWS), -(-row["count"] // BLOCK_ROWS))
+              for row in sought.groupBy("list").count().collect() if held[row["list"]]]
 
     def search(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []

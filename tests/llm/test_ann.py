@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from shoppulse.llm import ann
 from shoppulse.llm.ann import nearest
 
 
@@ -43,3 +44,12 @@ def test_few_or_no_vectors(spark):
     assert nearest(pair.where("false"), pair).count() == 0
     alone = pair.where("vec_id = 0")
     assert nearest(alone, alone).count() == 0
+
+
+def test_queries_near_a_short_list_search_further_ones(spark, monkeypatch):
+    monkeypatch.setattr(ann, "centroids", lambda sample, count: np.eye(2))
+    monkeypatch.setattr(ann, "probes_for", lambda *args: 1)
+    rows = [(i, [1.0, i / 100]) for i in range(40)] + [(40 + i, [i / 100, 1.0]) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = ann.nearest(table, table.where("vec_id >= 40")).where("query_id = 40").orderBy("rank")
+    assert [row.vec_id for row in found.collect()] == [41, 42, 39, 38, 37]
