@@ -16,8 +16,10 @@ from shoppulse.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; others have no letters."""
+    """Drop documents without letters; without labelled ones nothing is known, and all stay."""
     trees = language_id.train(docs)
+    if not trees.languages:
+        return docs
     found = language_id.identify(docs, trees)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 

@@ -39,3 +39,9 @@ def test_the_tokens_carry_the_mixed_order(spark):
     found = pipeline.tokens(spark, docs.repartition(7), "").checkpoint()
     assert [row.doc_id for row in found.collect()] == mixed
     assert [row.doc_id for row in found.repartition(5).orderBy("mix_block", "mix_place").collect()] == mixed
+
+
+def test_documents_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "one two", None), (2, "drei", None)],
+                                 "doc_id long, text string, lang string")
+    assert pipeline.known_language(spark, docs, "").count() == 2
