@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (ann, bpe, language_id, licenses, lz_fingerprint, mixing, near_dedup,
-                           substring_dedup, url_filter, warc)
+                           search, substring_dedup, url_filter, warc)
 from shoppulse.sources.tables import read_table
 
 #: Rules of the crawl: a host with its subdomains, and the start of the path.
@@ -105,3 +105,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     trees = language_id.train(docs.where("not held_out"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), trees).select(
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    index = search.build_index(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    return search.search(index, read_table(spark, base_dir, "benchmark", ["item_id", "text"]))
