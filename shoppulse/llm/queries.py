@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import (ann, bpe, language_id, licenses, lz_fingerprint, mixing, near_dedup,
-                           search, substring_dedup, url_filter, warc)
+from shoppulse.llm import (ann, bpe, collocations, hidden_markov, language_id, licenses,
+                           lz_fingerprint, mixing, near_dedup, search, substring_dedup, url_filter, warc)
 from shoppulse.sources.tables import read_table
 
 #: Rules of the crawl: a host with its subdomains, and the start of the path.
@@ -111,3 +111,18 @@ def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 documents that score highest for each benchmark item."""
     index = search.build_index(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     return search.search(index, read_table(spark, base_dir, "benchmark", ["item_id", "text"]))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents", ["text", "lang"]))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is to a model that has not seen one fold of them."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = hidden_markov.train(docs.where(~held_out))
+    return hidden_markov.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
