@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shoppulse.session import run_dir
 
 BLOCK = 128
-SEGMENT_TERMS = 1 << 23  # a segment ends with the document that brings it to so many terms
+SEGMENT_TERMS = 1 << 22  # a segment ends with the document that brings it to so many terms
 SEGMENT_DOCUMENTS = 1 << 16  # places in a segment are stored in 16 bits
 QUERY_BLOCK = 1024  # queries searched together in one task
 FIRST_WINDOW = 1024  # places searched before the first threshold is known
