@@ -85,18 +85,22 @@ def count_runs(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str
 
     rows = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                        F.col(text_col).alias("text"))
-    # All levels below read this one shuffle.  Edges of a node meet there, each already added
-    # up over millions of words.
     edges = rows.mapInArrow(counted, "lang string, node string, last string, n long").repartition(
         "lang", "node")
-    levels = [edges.where("last != ''").groupBy("lang", "node", "last").agg(F.sum("n").alias("n"))
-              .select("lang", F.concat("node", "last").alias("run"), F.lit(longest).alias("size"), "n")]
-    for size in range(longest - 1, -1, -1):
-        run = F.col("node") if size == longest - 1 else F.substring_index("node", " ", size + 1)
-        levels.append(edges.groupBy("lang", run.alias("run")).agg(F.sum("n").alias("n"))
-                      .where(F.regexp_count("run", F.lit(" ")) == size)
-                      .select("lang", "run", F.lit(size).alias("size"), "n"))
-    return reduce(DataFrame.union, levels).where((F.col("n") >= least) | (F.col("size") == 0))
+    # Every level uses all columns and filters only what it has added up.  So all of them read
+    # one shuffle, where the edges of a node meet, each already added up over millions of words.
+    levels = []
+    for size in range(longest, -1, -1):
+        run = (F.concat("node", "last") if size == longest else F.col("node") if size == longest - 1
+               else F.substring_index("node", " ", size + 1))
+        keys = ["lang", "node", "last"] if size == longest else ["lang", run.alias("run")]
+        level = edges.groupBy(*keys).agg(F.sum("n").alias("n"), F.count("last").alias("edges"))
+        whole = F.regexp_count(run if size == longest else "run", F.lit(" ")) == size
+        common = F.when(whole, F.col("n")).otherwise(-1) >= (least if size else 0)
+        levels.append(level.where(common & (F.col("edges") > 0)).select(
+            "lang", (run if size == longest else F.col("run")).alias("run"),
+            F.lit(size).alias("size"), "n"))
+    return reduce(DataFrame.union, levels)
 
 
 def fixed_phrases(runs: DataFrame) -> DataFrame:
