@@ -27,10 +27,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # White space with the text behind it.  No piece runs from text into white space, so these
 # stretches can be split into pieces one by one; most of them occur again and again.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-CACHED_STRETCHES = 1 << 18
-CACHED_PIECES = 1 << 16
-CACHED_PREFIXES = 1 << 19
-CACHED_PAIRS = 1 << 19
+CACHED_STRETCHES = 1 << 16
+CACHED_PIECES = 1 << 14
+CACHED_PREFIXES = 1 << 17
+CACHED_PAIRS = 1 << 17
 LONGEST_CACHED_PIECE = 64
 START = -1  # stands before the first token
 
