@@ -4,24 +4,27 @@ Parquet has no MERGE, so a keyed table is stored append-only and read through
 a reduction that keeps one row per key (the least or greatest ``order_cols``).
 Layout under ``root``::
 
-    [<partition_col>=<value>/]kt_gen=<g>/kt_batch=<batch>/part-*.parquet
+    [<partition_col>=<value>/]kt_gen=0/kt_batch=<batch>/part-*.parquet
+    [<partition_col>=<value>/]kt_gen=<g>/kt_batch=compacted/part-*.parquet
     [<partition_col>=<value>/]kt_gen=<g>/_COMMITTED
 
 * A batch is written into its own ``kt_batch`` folder with dynamic partition
   overwrite, so writing the same batch again replaces exactly its own files:
-  a replayed micro-batch or a rerun leaves the table unchanged.
+  a replayed micro-batch or a rerun leaves the table unchanged.  A write looks at
+  no other folder, however large the table is.
 * Compaction and backfill write a whole new generation ``kt_gen`` of a
-  partition into new folders and then drop a ``_COMMITTED`` marker.  Readers
-  take, per partition, the highest committed generation (generation 0 needs
-  no marker), so they switch from one whole day to the next whole day and no
-  path that is being read is ever overwritten.  Old generations are left for
-  a retention job to remove.
+  partition into new folders and then add a ``_COMMITTED`` marker, which names the
+  batches that the generation holds.  Readers take, per partition, the highest
+  committed generation and every batch it does not name.  So batches written
+  meanwhile stay, readers switch from one whole day to the next whole day, and no
+  path that is being read is ever overwritten.  One compaction runs at a time.
 * Reading with a partition list lists and reads only those partitions.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,16 @@ def batch_name(batch_id: int | str) -> str:
     return f"b{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
 
 
+@dataclass
+class Generations:
+    """What is stored of one partition: the batches of each generation, and what readers use."""
+
+    batches: dict[int, set[str]] = field(default_factory=dict)
+    visible: int = 0
+    highest: int = 0
+    folded: set[str] = field(default_factory=set)  # batches that the visible generation holds
+
+
 class KeyedTable:
     """A table with one visible row per key.
 
@@ -65,6 +78,7 @@ class KeyedTable:
         self.partition_col = partition_col
         self.sort_within = sort_within or []
         self.tombstone_col = tombstone_col
+        self._written: set[tuple[int, str]] = set()
 
     # -- reduction -------------------------------------------------------
     def reduce(self, df: DataFrame) -> DataFrame:
@@ -83,63 +97,46 @@ class KeyedTable:
             *self.keys, *[F.col(f"w.{c}").alias(c) for c in values])
 
     # -- layout ----------------------------------------------------------
-    def _partition_dirs(self, partitions: list[str] | None = None) -> list[str]:
+    def _folder(self, value: str | None, gen: int) -> str:
+        """Folder of a generation of one partition (a null partition value as None)."""
         if not self.partition_col:
-            return [self.root]
-        values = partitions if partitions is not None else self.partition_values()
-        return [f"{self.root}/{self.partition_col}={v if v is not None else NULL_PARTITION}"
-                for v in values]
+            return f"{self.root}/{GEN}={gen}"
+        return f"{self.root}/{self.partition_col}={value if value is not None else NULL_PARTITION}/{GEN}={gen}"
 
     def partition_values(self) -> list[str | None]:
         """Partition values present in the table (a null partition as None)."""
-        return sorted(self._gen_state(), key=lambda v: (v is None, str(v)))
+        return sorted(self._generations(), key=lambda v: (v is None, str(v)))
 
     def _pattern(self, partitions: list[str] | None) -> str:
         if not self.partition_col:
             return self.root
         if partitions is None:
             return f"{self.root}/{self.partition_col}=*"
-        if not partitions:
-            return ""
         values = ",".join(p if p is not None else NULL_PARTITION for p in partitions)
         return f"{self.root}/{self.partition_col}={{{values}}}"
 
-    def _gen_state(self, partitions: list[str] | None = None) -> dict:
-        """Per partition value: (visible generation or None, highest generation, gens with data).
-
-        Three glob calls list every generation folder, commit marker and batch
-        folder at once, however many partitions the table has.
-        """
-        base = self._pattern(partitions)
-        if not base:
+    def _generations(self, partitions: list[str] | None = None) -> dict[str | None, Generations]:
+        """What is stored of each partition, from two listings and the newest markers."""
+        if self.partition_col and partitions == []:
             return {}
-        def parse(path: str, depth: int):
-            parts = path.rstrip("/").split("/")
-            gen_part = parts[-1 - depth]
-            value = self._value_of("/".join(parts[:-1 - depth])) if self.partition_col else None
-            return value, int(gen_part.split("=", 1)[1])
-        state: dict = {}
-        for path in fs.glob(self.spark, f"{base}/{GEN}=*"):
-            value, gen = parse(path, 0)
-            state.setdefault(value, {"gens": set(), "marked": set(), "data": set()})["gens"].add(gen)
-        for path in fs.glob(self.spark, f"{base}/{GEN}=*/{MARKER}"):
-            value, gen = parse(path, 1)
-            state[value]["marked"].add(gen)
-        for path in fs.glob(self.spark, f"{base}/{GEN}=*/{BATCH}=*"):
-            value, gen = parse(path, 1)
-            state[value]["data"].add(gen)
-        out = {}
-        for value, st in state.items():
-            committed = [g for g in st["gens"] if g == 0 or g in st["marked"]]
-            out[value] = (max(committed) if committed else None, max(st["gens"]), st["data"])
+        base, out = self._pattern(partitions), {}
+        for name in (f"{BATCH}=*", MARKER):
+            for path in fs.glob(self.spark, f"{base}/{GEN}=*/{name}"):
+                *_, part, gen, leaf = path.rstrip("/").split("/")
+                value = part.split("=", 1)[1] if self.partition_col else None
+                found = out.setdefault(None if value == NULL_PARTITION else value, Generations())
+                gen = int(gen.split("=", 1)[1])
+                if leaf == MARKER:
+                    found.visible = max(found.visible, gen)
+                else:
+                    found.batches.setdefault(gen, set()).add(leaf.split("=", 1)[1])
+                found.highest = max(found.highest, gen)
+        for value, found in out.items():
+            if found.visible:
+                marker = fs.read_text(self.spark, f"{self._folder(value, found.visible)}/{MARKER}")
+                found.folded = set(json.loads(marker))
         return out
 
-    def _value_of(self, part_dir: str) -> str | None:
-        if not self.partition_col:
-            return None
-        value = part_dir.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[1]
-        return None if value == NULL_PARTITION else value
-
     def _save_schema(self, df: DataFrame) -> None:
         path = f"{self.root}/{SCHEMA_FILE}"
         if not fs.exists(self.spark, path):
@@ -166,19 +163,6 @@ class KeyedTable:
         (hinted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*cols).parquet(self.root))
 
-    def _gen_column(self, gens: dict[str | None, int], default: int = 0):
-        """Generation per partition value, as a CASE over the few non-default ones."""
-        if not self.partition_col:
-            return F.lit(gens.get(None, default))
-        expr = None
-        for value, gen in gens.items():
-            if gen == default:
-                continue
-            cond = (F.col(self.partition_col).isNull() if value is None
-                    else F.col(self.partition_col).cast("string") == F.lit(value))
-            expr = F.when(cond, F.lit(gen)) if expr is None else expr.when(cond, F.lit(gen))
-        return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
     # -- writes ----------------------------------------------------------
     def write_batch(self, df: DataFrame, batch_id: int | str, reduce: bool = True) -> None:
         """Upsert one batch.  Rewriting the same batch id leaves the table unchanged.
@@ -188,10 +172,20 @@ class KeyedTable:
         use ``stored`` and tolerate repeated keys.
         """
         self._save_schema(df)
-        gens = {k: v for k, (v, _, _) in self._gen_state().items() if v}
         reduced = self.reduce(df) if reduce else df
-        self._write(reduced.withColumn(GEN, self._gen_column(gens))
-                    .withColumn(BATCH, F.lit(batch_name(batch_id))))
+        self._write(reduced.withColumn(GEN, F.lit(0)).withColumn(BATCH, F.lit(batch_name(batch_id))))
+        self._written.add((0, batch_name(batch_id)))
+
+    def _write_generation(self, rows: DataFrame, before: dict[str | None, Generations]) -> None:
+        """Write ``rows`` as the next generation, which stands for all batches of ``before``."""
+        gen = max([found.highest for found in before.values()], default=0) + 1
+        self._write(rows.withColumn(GEN, F.lit(gen)).withColumn(BATCH, F.lit("compacted")))
+        self._written.add((gen, "compacted"))
+        new = {value for value, found in self._generations().items() if gen in found.batches}
+        for value in {*before, *new}:
+            held = before.get(value, Generations())
+            fs.write_text(self.spark, f"{self._folder(value, gen)}/{MARKER}",
+                          json.dumps(sorted(held.folded | held.batches.get(0, set()))))
 
     def replace_all(self, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (a backfill).
@@ -199,75 +193,104 @@ class KeyedTable:
         The rows go into a new generation of every partition; partitions that
         ``df`` does not have get an empty committed generation, which removes
         them for readers.  Each partition switches only once it is complete.
+        Batches written during the backfill are kept.
         """
         self._save_schema(df)
-        top = max([hi for _, hi, _ in self._gen_state().values()] + [0]) + 1
-        self._write(self.reduce(df).withColumn(GEN, F.lit(top))
-                    .withColumn(BATCH, F.lit("backfill")))
-        for d in self._partition_dirs():
-            fs.touch(self.spark, f"{d}/{GEN}={top}/{MARKER}")
-
-    def compact(self, partitions: list[str]) -> None:
-        """Rewrite closed partitions into one stored row per key, in new folders."""
-        if not partitions:
+        before = self._generations()
+        self._write_generation(self.reduce(df), before)
+
+    def compact(self, partitions: list[str] | None = None) -> None:
+        """Rewrite partitions into one stored row per key, in new folders.
+
+        Without a list, the whole table is rewritten and tombstones go as well: first
+        all versions they hide are gone for readers, then they are.
+        """
+        before = self._generations(partitions)
+        if not before:
             return
-        dirs = self._partition_dirs(partitions)
-        state = self._gen_state(partitions)
-        rows = self.read(partitions, keep_generation=False, include_tombstones=True)
-        nxt = {v: hi + 1 for v, (_, hi, _) in state.items()}
-        self._write(rows.withColumn(GEN, self._gen_column(nxt, default=-1))
-                    .withColumn(BATCH, F.lit("compacted")))
-        for d in dirs:
-            fs.touch(self.spark, f"{d}/{GEN}={nxt[self._value_of(d)]}/{MARKER}")
+        self._write_generation(self.reduce(self._read_paths(self._paths(before))), before)
+        if partitions is None and self.tombstone_col:
+            hiding = self.stored().where(F.col(self.tombstone_col))
+            values = ([row[0] for row in hiding.select(F.col(self.partition_col).cast("string"))
+                       .distinct().collect()] if self.partition_col
+                      else [None] if not hiding.isEmpty() else [])
+            before = self._generations(values if self.partition_col else None) if values else {}
+            if before:
+                kept = self.reduce(self._read_paths(self._paths(before))).where(
+                    ~F.coalesce(F.col(self.tombstone_col), F.lit(False)))
+                self._write_generation(kept, before)
+
+    def remove_replaced(self, keep_ms: int) -> list[str]:
+        """Clear out batches and generations that were replaced ``keep_ms`` ago or earlier.
+
+        Readers that started before may still use newer ones.  Only folders that this
+        object has written are removed; the paths of the others are returned.
+        """
+        others = []
+        for value, found in self._generations().items():
+            if not found.visible:
+                continue
+            since = fs.modified_ms(self.spark, f"{self._folder(value, found.visible)}/{MARKER}")
+            if fs.now_ms() - since < keep_ms:
+                continue
+            for gen, batches in found.batches.items():
+                for batch in batches & found.folded if gen == 0 else batches:
+                    if gen < found.visible:
+                        path = f"{self._folder(value, gen)}/{BATCH}={batch}"
+                        if (gen, batch) in self._written:
+                            fs.remove(self.spark, path)
+                        else:
+                            others.append(path)
+        return sorted(others)
 
     # -- reads -----------------------------------------------------------
-    def visible_paths(self, partitions: list[str] | None = None) -> list[str]:
-        """Folders readers see: the visible generation of each partition with data."""
+    def _paths(self, generations: dict[str | None, Generations]) -> list[str]:
         paths = []
-        for value, (gen, _, with_data) in sorted(self._gen_state(partitions).items(),
-                                                 key=lambda kv: str(kv[0])):
-            if gen is None or gen not in with_data:
-                continue
-            if self.partition_col:
-                shown = value if value is not None else NULL_PARTITION
-                paths.append(f"{self.root}/{self.partition_col}={shown}/{GEN}={gen}")
-            else:
-                paths.append(f"{self.root}/{GEN}={gen}")
+        for value, found in sorted(generations.items(), key=lambda kv: str(kv[0])):
+            if found.visible in found.batches:
+                paths.append(self._folder(value, found.visible))
+            if found.visible:
+                paths += [f"{self._folder(value, 0)}/{BATCH}={batch}"
+                          for batch in sorted(found.batches.get(0, set()) - found.folded)]
         return paths
 
-    def stored(self, partitions: list[str] | None = None,
-               exclude_batch: int | str | None = None, where=None) -> DataFrame:
-        """Stored rows of the visible generations, before the per-key reduction.
+    def visible_paths(self, partitions: list[str] | None = None) -> list[str]:
+        """Folders readers see: each partition's newest generation and later batches."""
+        return self._paths(self._generations(partitions))
 
-        ``where`` filters rows before anything else, so a range on a column the
-        files are sorted by reaches the Parquet reader and skips row groups; it
-        must depend only on the key (or be constant per key).
-        """
+    def _read_paths(self, paths: list[str]) -> DataFrame:
         full = self.schema()
         if self.partition_col:
             full = T.StructType([f for f in full.fields if f.name != self.partition_col]
                                 + [full[self.partition_col]])
         full = full.add(GEN, T.IntegerType()).add(BATCH, T.StringType())
-        paths = self.visible_paths(partitions)
         if not paths:
             return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+
+    def stored(self, partitions: list[str] | None = None,
+               exclude_batch: int | str | None = None, where=None) -> DataFrame:
+        """Stored rows that readers see, before the per-key reduction.
+
+        ``where`` filters rows before anything else, so a range on a column the
+        files are sorted by reaches the Parquet reader and skips row groups; it
+        must depend only on the key (or be constant per key).
+        """
+        df = self._read_paths(self.visible_paths(partitions))
         if where is not None:
             df = df.where(where)
         if exclude_batch is not None:
             df = df.where(F.col(BATCH) != F.lit(batch_name(exclude_batch)))
         return df
 
-    def read(self, partitions: list[str] | None = None, keep_generation: bool = False,
-             exclude_batch: int | str | None = None, where=None,
-             include_tombstones: bool = False) -> DataFrame:
-        """One row per key, from the visible generation of each partition."""
-        stored = self.stored(partitions, exclude_batch, where)
-        reduced = self.reduce(stored)
+    def read(self, partitions: list[str] | None = None, exclude_batch: int | str | None = None,
+             where=None, include_tombstones: bool = False) -> DataFrame:
+        """One row per key."""
+        reduced = self.reduce(self.stored(partitions, exclude_batch, where))
         if self.tombstone_col and not include_tombstones:
             reduced = (reduced.where(~F.coalesce(F.col(self.tombstone_col), F.lit(False)))
                        .drop(self.tombstone_col))
-        return reduced.drop(GEN, BATCH) if not keep_generation else reduced
+        return reduced
 
     def exists(self) -> bool:
         return fs.exists(self.spark, f"{self.root}/{SCHEMA_FILE}")

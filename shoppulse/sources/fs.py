@@ -7,6 +7,8 @@ files -- never table data.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +29,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its folders)."""
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath.getParent())
-    fs.create(hpath, True).close()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata text file (overwriting it)."""
     fs, hpath = _fs(spark, path)
@@ -61,3 +56,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs(spark, pattern)
     found = fs.globStatus(hpath)
     return [] if found is None else [str(s.getPath().toString()) for s in found]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet, in one step where the store can."""
+    fs, hpath = _fs(spark, source)
+    target_path = _fs(spark, target)[1]
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(hpath, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def now_ms() -> int:
+    return int(time.time() * 1000)
