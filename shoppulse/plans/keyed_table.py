@@ -107,6 +107,12 @@ class KeyedTable:
         """Partition values present in the table (a null partition as None)."""
         return sorted(self._generations(), key=lambda v: (v is None, str(v)))
 
+    def batch_partitions(self, batch_id: int | str) -> list[str | None]:
+        """The partitions that a batch has written to, from their folder names."""
+        found = fs.glob(self.spark, f"{self._pattern(None)}/{GEN}=0/{BATCH}={batch_name(batch_id)}")
+        values = [path.rstrip("/").split("/")[-3].split("=", 1)[1] for path in found]
+        return [None if value == NULL_PARTITION else value for value in values]
+
     def _pattern(self, partitions: list[str] | None) -> str:
         if not self.partition_col:
             return self.root

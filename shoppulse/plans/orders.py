@@ -27,10 +27,13 @@ def order_table(spark: SparkSession, root: str) -> KeyedTable:
     """The order table: key ``id``, latest change wins, partitioned by create date.
 
     An order whose latest insert has an unreadable create_time is stored as a
-    tombstone (``rejected``), so an older readable version does not show.
+    tombstone (``rejected``), so an older readable version does not show.  An order that
+    is inserted again on another day leaves a tombstone in the old one, so each day can
+    be read on its own.
     """
     return KeyedTable(spark, root, keys=["id"], order_cols=["entry_id", "row_index"],
-                      keep="last", partition_col="create_date", tombstone_col="rejected")
+                      keep="last", partition_col="create_date", sort_within=["id"],
+                      tombstone_col="rejected")
 
 
 def order_state_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -150,18 +153,73 @@ def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
     return read_order_state(merged_order_state(spark, base_dir, n_batches, root))
 
 
-def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) -> DataFrame:
-    """Upsert one batch of new orders into the order table; return the rejects.
+def _one_day_each(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """``orders`` with tombstones that leave each order visible on one day only.
 
-    Orders whose create_time cannot be read go to the returned rejects; in the
-    table they are tombstones, so readers never see them.
+    A stored older version on another day gets a tombstone there; an order that is
+    older than a stored version becomes one.
+    """
+    version, new = F.struct("entry_id", "row_index"), F.struct("new.entry_id", "new.row_index")
+    met = stored.select("id", "create_date", version.alias("version")).join(
+        orders.select("id", "entry_id", "row_index", F.col("create_date").alias("day")).alias("new"),
+        "id")
+    left_behind = (met.where((F.col("version") < new) & ~F.col("create_date").eqNullSafe(F.col("day")))
+                   .select("id", "create_date", "new.entry_id", "new.row_index",
+                           F.lit(True).alias("rejected")).distinct())
+    outdated = met.where(F.col("version") > new).select("id", F.lit(True).alias("outdated")).distinct()
+    current = (orders.join(outdated, "id", "left")
+               .withColumn("rejected", F.col("rejected") | F.coalesce("outdated", F.lit(False)))
+               .drop("outdated"))
+    return current.unionByName(left_behind, allowMissingColumns=True)
+
+
+def store_order_rows(table: KeyedTable, rows: DataFrame, batch_id: int | str) -> DataFrame:
+    """Upsert inserted rows (``entry_id, row_index, image``) into the order table.
+
+    Returns the rejects: orders whose create_time cannot be read, which are tombstones in
+    the table, and rows without an id.  Stored versions are looked up in the range of the
+    batch's ids only, by which the files are sorted.
     """
-    enriched = O.enriched_orders(changes)
+    enriched = O.enrich(O.decode(C.latest_per_order(rows)))
     _, rejects = valid_and_rejected(enriched)
-    flagged = enriched.withColumn("rejected", ~T.create_time_valid(F.col("create_time")))
-    table.write_batch(flagged.select("entry_id", "row_index", *ORDER_OUTPUT, "rejected"),
-                      batch_id, reduce=False)
-    return rejects
+    nameless = rows.where(C.image_field("id").isNull()).select(
+        F.lit(None).cast("string").alias("id"), "entry_id",
+        C.image_field("create_time").alias("create_time"), F.lit("no id").alias("reason"))
+    orders = enriched.withColumn("rejected", ~T.create_time_valid(F.col("create_time"))).select(
+        "entry_id", "row_index", *ORDER_OUTPUT, "rejected")
+    if table.exists():
+        ids = orders.agg(F.min("id"), F.max("id")).first()
+        orders = _one_day_each(orders, table.stored(
+            exclude_batch=batch_id, where=F.col("id").between(ids[0], ids[1])))
+    table.write_batch(orders, batch_id, reduce=False)
+    return rejects.union(nameless.dropDuplicates(["entry_id", "create_time"]))
+
+
+def store_orders(table: KeyedTable, changes: DataFrame, batch_id: int | str) -> DataFrame:
+    """Upsert one batch of new orders from the change feed; return the rejects."""
+    return store_order_rows(table, C.order_inserts(changes), batch_id)
+
+
+def order_audit(records: DataFrame, table: KeyedTable) -> DataFrame:
+    """What became of every record of the new-order topic, per create date.
+
+    ``records`` are ``entry_id, row_index, image``.  Of the records of one order the table
+    keeps the last, stored or rejected; the others are superseded.  Records without an id are
+    rejected.
+    """
+    kept = table.read(include_tombstones=True).select(
+        "id", "entry_id", "row_index", "rejected", "total_amount", F.lit(True).alias("is_last"))
+    dated = records.select("entry_id", "row_index", C.image_field("id").alias("id"),
+                           T.create_date(C.image_field("create_time")).alias("create_date"))
+    fate = (F.when(F.col("id").isNull(), "rejected").when(F.col("is_last").isNull(), "superseded")
+            .when(F.col("rejected"), "rejected").otherwise("stored"))
+    judged = dated.join(kept, ["id", "entry_id", "row_index"], "left").withColumn("fate", fate)
+    return judged.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("published"),
+        *[F.count_if(F.col("fate") == name).alias(name)
+          for name in ("superseded", "rejected", "stored")],
+        F.sum(F.when(F.col("fate") == "stored", F.col("total_amount"))).cast("decimal(38,2)")
+        .alias("stored_amount"))
 
 
 # -- expected results as DuckDB SQL over the same tables, used by the tests ------

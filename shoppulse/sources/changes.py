@@ -91,3 +91,17 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
                       F.struct("entry_id", "row_index"))
     return (keyed.groupBy("id").agg(winner.alias("w"))
             .select("id", "w.entry_id", "w.row_index", "w.image"))
+
+
+ORDER_RECORD = "entry_id long, row_index int, image map<string,string>"
+
+
+def order_record() -> Column:
+    """The topic record of an inserted order: its place in the feed and its row image."""
+    return F.format_string('{"entry_id":%d,"row_index":%d,"image":%s}', "entry_id", "row_index",
+                           "value")
+
+
+def decode_order_records(records: DataFrame) -> DataFrame:
+    """New-order topic records (``value``) as ``entry_id, row_index, image``."""
+    return records.select(F.from_json("value", ORDER_RECORD).alias("r")).select("r.*")

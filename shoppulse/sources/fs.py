@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata text file (overwriting it)."""
     fs, hpath = _fs(spark, path)

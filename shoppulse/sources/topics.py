@@ -8,10 +8,13 @@ a ``value`` string column.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse import config
+from shoppulse.sources import fs
 
 
 def read_topic(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
@@ -45,6 +48,40 @@ def write_topics(df: DataFrame, folder: str) -> None:
      .partitionBy("topic").text(folder))
 
 
+def publish(records: DataFrame, folder: str, portion: int) -> None:
+    """Add ``(topic, value)`` records to the topics in ``folder``, all at once.
+
+    A portion appears whole and once: publishing it again, as a repeated batch does, adds
+    nothing.  Each publisher numbers its portions upwards in a folder of its own.
+    """
+    spark, target = records.sparkSession, f"{folder}/portion={portion}"
+    if fs.exists(spark, target):
+        return
+    unfinished = f"{folder}/_unfinished/{uuid.uuid4().hex}"
+    records.select("topic", "value").write.partitionBy("topic").text(unfinished)
+    fs.rename(spark, unfinished, target)
+
+
+def read_published(spark: SparkSession, folder: str, checkpoint: str,
+                   topics: list[str] | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``topic, value`` of the published topics, each record once.
+
+    A new reader starts at the end of the topics, like a new Kafka consumer; the place is
+    stored beside its ``checkpoint``.  Afterwards the checkpoint holds how far it has read.
+    """
+    fs.make_dir(spark, folder)
+    start = f"{checkpoint}-start"
+    if not fs.exists(spark, start):
+        portions = [int(path.rsplit("=", 1)[1]) for path in fs.glob(spark, f"{folder}/portion=*")]
+        fs.write_text(spark, start, str(max(portions, default=-1)))
+    reader = spark.readStream.schema("value string, portion long, topic string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    records = reader.text(folder).where(F.col("portion") > int(fs.read_text(spark, start)))
+    return (records.where(F.col("topic").isin(topics)) if topics else records).select("topic", "value")
+
+
 def write_topics_kafka(df: DataFrame, bootstrap_servers: str) -> None:
     """Publish ``(topic, value)`` records to Kafka without keys."""
     (df.select("topic", "value").write.format("kafka")

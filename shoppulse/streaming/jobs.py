@@ -32,7 +32,7 @@ from shoppulse.operators import alerts as AL
 from shoppulse.operators import orders as O
 from shoppulse.operators import sales as S
 from shoppulse.plans import orders as PO
-from shoppulse.plans.keyed_table import KeyedTable, batch_name
+from shoppulse.plans.keyed_table import NULL_PARTITION, KeyedTable, batch_name
 from shoppulse.sources import changes as C
 from shoppulse.sources import fs
 from shoppulse.sources import logs as L
@@ -58,7 +58,7 @@ def start(stream: DataFrame, on_batch: BatchFn, checkpoint: str, name: str | Non
     return writer.start()
 
 
-def _write_batch_folder(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
+def write_batch_folder(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                         partition_cols: tuple[str, ...] = ()) -> None:
     out = df.withColumn("batch", F.lit(batch_name(batch_id)))
     out = out.hint("rebalance", *partition_cols) if partition_cols else out
@@ -78,12 +78,12 @@ def logs_writer(archive_dir: str, topics_dir: str, rejects_dir: str, routed_dir:
         judged = L.intake(lines).persist()
         try:
             routed = L.route(judged).persist()
-            _write_batch_folder(routed.select("log_date", "value"), archive_dir, batch_id,
+            write_batch_folder(routed.select("log_date", "value"), archive_dir, batch_id,
                                 "text", ("log_date",))
-            _write_batch_folder(routed.select("topic", "value"), topics_dir, batch_id,
+            write_batch_folder(routed.select("topic", "value"), topics_dir, batch_id,
                                 "text", ("topic",))
-            _write_batch_folder(L.rejects(judged), rejects_dir, batch_id)
-            _write_batch_folder(routed, routed_dir, batch_id)
+            write_batch_folder(L.rejects(judged), rejects_dir, batch_id)
+            write_batch_folder(routed, routed_dir, batch_id)
             routed.unpersist()
         finally:
             judged.unpersist()
@@ -102,13 +102,15 @@ def _append_new(rows: DataFrame, folder: str, batch_id: int, day: str, keys: lis
     rows = rows.dropDuplicates(keys).persist()
     try:
         days = [row[day] for row in rows.select(day).distinct().collect()]
-        if days and fs.exists(spark, folder) and fs.glob(spark, f"{folder}/{day}=*/batch=*/*.parquet"):
-            stored = (spark.read.schema(rows.schema.add("batch", "string")).parquet(folder)
-                      .where(F.col(day).isin(days) & (F.col("batch") != batch_name(batch_id))))
+        names = ",".join(NULL_PARTITION if value is None else str(value) for value in days)
+        folders = fs.glob(spark, f"{folder}/{day}={{{names}}}/batch=*") if days else []
+        folders = [path for path in folders if not path.endswith(f"batch={batch_name(batch_id)}")]
+        if folders:
+            stored = (spark.read.schema(rows.schema).option("basePath", folder).parquet(*folders))
             new = rows.join(stored.select(keys), keys, "left_anti")
         else:
             new = rows
-        _write_batch_folder(new, folder, batch_id, partition_cols=(day,))
+        write_batch_folder(new, folder, batch_id, partition_cols=(day,))
     finally:
         rows.unpersist()
 
@@ -192,39 +194,47 @@ def orders_writer(table: KeyedTable, rejects_dir: str) -> BatchFn:
     """Store a batch of new orders, upserted by id; unreadable create_time to rejects."""
     def on_batch(entries: DataFrame, batch_id: int) -> None:
         rejects = PO.store_orders(table, entries, batch_id)
-        _write_batch_folder(rejects, rejects_dir, batch_id)
+        write_batch_folder(rejects, rejects_dir, batch_id)
     return on_batch
 
 
 def order_totals_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, keys=["create_date", "create_hour"], order_cols=["batch_seq"],
-                      keep="last")
+                      keep="last", tombstone_col="empty")
+
+
+def whole_days(hourly: DataFrame, days: list[str], day_col: str, hour_col: str) -> DataFrame:
+    """``hourly`` with a row for each hour of ``days``; ``empty`` marks those it lacks.
+
+    Written over earlier figures, such rows also clear hours that have lost all they had.
+    """
+    spark = hourly.sparkSession
+    hours = spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias(hour_col))
+    grid = hours.select(F.explode(F.lit(days).cast("array<date>")).alias(day_col), hour_col)
+    return (grid.join(hourly.withColumn("empty", F.lit(False)), [day_col, hour_col], "left")
+            .withColumn("empty", F.col("empty").isNull()))
+
+
+def hourly_orders(orders: KeyedTable, days: list[str]) -> DataFrame:
+    """Order count and amount of each hour of ``days`` in which an order was created."""
+    return orders.read(days).groupBy("create_date", "create_hour").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_amount").cast("decimal(16,2)").alias("order_amount"))
 
 
 def order_totals_writer(orders: KeyedTable, totals: KeyedTable) -> BatchFn:
-    """Store new orders, then recompute the totals of the hours the batch touched.
+    """Store new orders, then recompute the totals of the days the batch touched.
 
-    The hours are recomputed from the order table (only the touched days are
-    read), so a repeated or late order updates its own hour exactly.
+    Only these days are read from the order table.  An order that moves to another day
+    touches both.
     """
     def on_batch(entries: DataFrame, batch_id: int) -> None:
         PO.store_orders(orders, entries, batch_id)
-        touched = (O.dated_orders(entries).select("create_date", "create_hour").distinct()
-                   .persist())
-        try:
-            days = [r["create_date"].isoformat()
-                    for r in touched.select("create_date").distinct().collect()]
-            if not days:
-                return
-            stored = orders.read(days)
-            sums = (stored.join(touched, ["create_date", "create_hour"], "left_semi")
-                    .groupBy("create_date", "create_hour")
-                    .agg(F.count_distinct("id").alias("order_count"),
-                         F.sum("total_amount").cast("decimal(16,2)").alias("order_amount")))
+        days = [day for day in orders.batch_partitions(batch_id) if day]
+        if days:
+            sums = whole_days(hourly_orders(orders, days), days, "create_date", "create_hour")
             totals.write_batch(sums.withColumn("batch_seq", F.lit(batch_id).cast("long")),
                                batch_id, reduce=False)
-        finally:
-            touched.unpersist()
     return on_batch
 
 
@@ -349,7 +359,7 @@ def lines_writer(lines_store: str, heads_store: KeyedTable, detail: KeyedTable,
     """
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         lines = lines.select(*[F.col(name).cast(kind) for name, kind in LINE_TYPES.items()])
-        _write_batch_folder(lines.sortWithinPartitions("order_id"), lines_store, batch_id)
+        write_batch_folder(lines.sortWithinPartitions("order_id"), lines_store, batch_id)
         span = _key_range(lines, "order_id")
         if heads_store.exists() and span:
             in_range = F.col("order_key").between(span[0], span[1])
