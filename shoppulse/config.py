@@ -23,6 +23,7 @@ ALERT_SLIDE_MS = 5_000
 ALERT_MIN_ACCOUNTS = 3
 COUPON_ACTION = "coupon"
 CLICK_ACTION = "clickItem"
+CART_ACTION = "addCart"
 
 # Phone mask: characters kept, then this many asterisks.
 PHONE_KEEP_CHARS = 4

@@ -58,6 +58,13 @@ def create_hour(text: Column) -> Column:
     return F.when(create_time_valid(text), F.substring(text, 12, 2))
 
 
+def create_ms(text: Column) -> Column:
+    """A valid create_time, taken as UTC, in epoch milliseconds."""
+    seconds = sum(F.substring(text, at, 2).try_cast("long") * size
+                  for at, size in ((12, 3600), (15, 60), (18, 1)))
+    return (F.unix_date(create_date(text)) * F.lit(86_400) + seconds) * 1000
+
+
 def amount(text: Column) -> Column:
     """Money text as DECIMAL(16,2); empty, absent or unreadable gives null.
 

@@ -25,7 +25,7 @@ counts and is computed with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse import config
@@ -153,28 +153,36 @@ def cell_windows(paired: DataFrame, size_ms: int, slide_ms: int, cell_ms: int) -
             .drop("lo", "hi"))
 
 
-def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
-                    slide_ms: int = config.ALERT_SLIDE_MS,
-                    min_accounts: int = config.ALERT_MIN_ACCOUNTS,
-                    cell_ms: int = 60_000) -> DataFrame:
-    """Every flagged ``(mid, window)`` over the whole history.
+def candidate_windows(rows: DataFrame, size_ms: int, slide_ms: int, min_accounts: int,
+                      cell_ms: int) -> DataFrame:
+    """``rows`` expanded to the windows that hold them and could have enough coupon accounts.
 
-    Columns: ``mid, ts`` (window end, epoch ms), ``uids, item_ids, events``.
     Each event is paired with the candidate cells that contain it (one join
     against the candidate set, which has at most one row per device and
     minute), and expanded only to the windows starting in those cells' first
-    blocks.  Windows of other cells are never generated; a candidate cell's
-    windows receive all of their events, so the result is exact.
+    blocks.  A candidate cell's windows receive all of their events.
     """
     if size_ms % cell_ms or cell_ms % slide_ms:
         raise ValueError("cell_ms must divide the window and be a multiple of the slide")
-    span = size_ms // cell_ms
-    rows = spread(valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset"))
     cells = candidate_cells(rows, size_ms, cell_ms, min_accounts)
     block = F.floor(F.col("ts") / F.lit(cell_ms))
-    paired = (rows.withColumn("cell", F.explode(F.sequence(block - span, block)))
+    paired = (rows.withColumn("cell", F.explode(F.sequence(block - size_ms // cell_ms, block)))
               .join(cells, ["mid", "cell"]))
-    profiled = profile(cell_windows(paired, size_ms, slide_ms, cell_ms), size_ms)
+    return cell_windows(paired, size_ms, slide_ms, cell_ms)
+
+
+def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
+                    slide_ms: int = config.ALERT_SLIDE_MS,
+                    min_accounts: int = config.ALERT_MIN_ACCOUNTS,
+                    cell_ms: int = 60_000) -> DataFrame:
+    """Every flagged ``(mid, window)`` over the whole history.
+
+    Columns: ``mid, ts`` (window end, epoch ms), ``uids, item_ids, events``.
+    Windows without enough coupon accounts are never generated, and the others
+    receive all of their events, so the result is exact.
+    """
+    rows = spread(valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset"))
+    profiled = profile(candidate_windows(rows, size_ms, slide_ms, min_accounts, cell_ms), size_ms)
     return (profiled.where(flag(profiled, min_accounts))
             .select("mid", F.col("window_end_ms").alias("ts"), "uids", "item_ids", "events"))
 
@@ -190,3 +198,47 @@ def per_minute(flagged: DataFrame) -> DataFrame:
             .select(F.concat_ws("_", F.col("mid"), F.col("minute").cast("string")).alias("alert_id"),
                     utc_date("w.ts").alias("alert_date"), "mid",
                     "w.uids", "w.item_ids", "w.events", "w.ts"))
+
+
+def cancellations(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
+                  slide_ms: int = config.ALERT_SLIDE_MS,
+                  min_accounts: int = config.ALERT_MIN_ACCOUNTS,
+                  cell_ms: int = 60_000) -> DataFrame:
+    """Alerts that stopped being live, with the arrivals that raised and withdrew them.
+
+    ``events`` also hold ``arrived_ms``.  In the order of arrival a window is live from the
+    coupon of its last missing account until its first click, so two aggregates give that
+    stretch without replaying the events.  An alert is live while any of its windows is: the
+    stretches of its windows are joined where they overlap, and each end is a withdrawal.
+    """
+    is_coupon = (F.col("evid") == F.lit(config.COUPON_ACTION)) & F.col("uid").isNotNull()
+    is_click = F.col("evid") == F.lit(config.CLICK_ACTION)
+    rows = spread(valid_events(events).where((is_coupon | is_click) & F.col("arrived_ms").isNotNull()))
+    place = F.struct("arrived_ms", "topic_offset")
+    firsts = (candidate_windows(rows, size_ms, slide_ms, min_accounts, cell_ms)
+              .groupBy("mid", "window_start_ms", is_click.alias("click"),
+                       F.when(is_coupon, F.col("uid")).alias("uid")).agg(F.min(place).alias("at")))
+    raised = F.sort_array(F.collect_list(F.when(~F.col("click"), F.col("at"))))
+    live = (firsts.groupBy("mid", "window_start_ms")
+            .agg(F.get(raised, F.lit(min_accounts - 1)).alias("since"),
+                 F.min(F.when(F.col("click"), F.col("at"))).alias("until"))
+            .where(F.col("since").isNotNull()
+                   & (F.col("until").isNull() | (F.col("since") < F.col("until"))))
+            .withColumn("minute", F.floor((F.col("window_start_ms") + size_ms) / F.lit(MINUTE_MS))))
+
+    # A window without a click never ends, which is later than any arrival.
+    never = F.struct(F.lit(2**63 - 1).alias("arrived_ms"), F.lit(0).cast("long").alias("topic_offset"))
+    by_alert = Window.partitionBy("mid", "minute").orderBy("since", "until")
+    before = by_alert.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (live.withColumn("until", F.coalesce("until", never))
+                 .withColumn("reached", F.max("until").over(before))
+                 .withColumn("starts", (F.col("reached").isNull() | (F.col("since") > F.col("reached")))
+                             .cast("int"))
+                 .withColumn("stretch", F.sum("starts").over(by_alert)))
+    return (stretches.groupBy("mid", "minute", "stretch")
+            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+            .where(F.col("until") < never)
+            .select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid",
+                    F.timestamp_millis("since.arrived_ms").alias("raised_at"),
+                    F.timestamp_millis("until.arrived_ms").alias("withdrawn_at"),
+                    F.col("until.topic_offset").alias("withdrawn_by")))

@@ -8,7 +8,7 @@ by order id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse import config
@@ -66,6 +66,16 @@ def dated_orders(changes: DataFrame) -> DataFrame:
                     "total_amount"))
 
 
+def timed_orders(changes: DataFrame) -> DataFrame:
+    """``(id, user_id, create_date, ts, total_amount)`` of orders with a valid create_time."""
+    created = C.image_field("create_time")
+    return (new_orders(changes, ["create_time", "total_amount", "user_id"])
+            .where(T.create_time_valid(created))
+            .select("id", C.image_field("user_id").alias("user_id"),
+                    T.create_date(created).alias("create_date"), T.create_ms(created).alias("ts"),
+                    T.amount(C.image_field("total_amount")).alias("total_amount")))
+
+
 def on_day(dated: DataFrame, day: str) -> DataFrame:
     """Orders created on ``day`` (an unreadable day raises ``ValueError``)."""
     return dated.where(F.col("create_date") == F.lit(checked_day(day)).cast("date"))
@@ -103,10 +113,13 @@ def first_order_flags(changes: DataFrame) -> DataFrame:
             .select("id", "user_id", (F.col("id") == F.col("first_id")).alias("is_first")))
 
 
-def change_log(changes: DataFrame) -> DataFrame:
-    """Every row change of ``shop.order_info``: ``id, entry_id, row_index, op, image``."""
+def change_log(changes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Every row change of ``shop.order_info``: ``id, entry_id, row_index, op, image``.
+
+    Entry columns named in ``also`` are kept.
+    """
     rows = C.fan_out(changes.where(C.in_scope()
-                                   & (F.col("table_name") == F.lit(config.ORDER_TABLE))))
+                                   & (F.col("table_name") == F.lit(config.ORDER_TABLE))), also)
     return rows.withColumn("id", C.image_field("id")).where(F.col("id").isNotNull())
 
 
@@ -120,3 +133,22 @@ def latest_change(log: DataFrame) -> DataFrame:
                       F.struct("entry_id", "row_index"))
     return (log.groupBy("id").agg(winner.alias("w"))
             .select("id", "w.entry_id", "w.row_index", "w.op", "w.image"))
+
+
+def status_periods(changes: DataFrame) -> DataFrame:
+    """Unbroken periods in which an order has one status, from its changes in feed order.
+
+    ``changes`` holds ``id, entry_id, row_index, op, order_status, executed_ms``.  A delete ends
+    the order's period; a later change starts a new one.
+    """
+    by_order = Window.partitionBy("id").orderBy("entry_id", "row_index")
+    state = F.struct((F.col("op") != F.lit("DELETE")).alias("exists"),
+                     F.when(F.col("op") != F.lit("DELETE"), F.col("order_status")).alias("status"))
+    turns = (changes.withColumn("state", state)
+             .withColumn("before", F.lag("state").over(by_order))
+             .where(~F.col("state").eqNullSafe(F.col("before")))
+             .withColumn("until_ms", F.lead("executed_ms").over(by_order)))
+    return turns.where("state.exists").select(
+        "id", F.row_number().over(by_order).alias("period"), "order_status",
+        F.timestamp_millis("executed_ms").alias("valid_from"),
+        F.timestamp_millis("until_ms").alias("valid_to"))

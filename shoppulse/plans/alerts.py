@@ -54,6 +54,12 @@ def alert_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     return AL.per_minute(AL.flagged_windows(events(spark, base_dir)))
 
 
+def alert_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts that a later or late item click withdrew, with the times of both."""
+    arrivals = read_table(spark, base_dir, "event_arrivals", ["topic_offset", "arrived_ms"])
+    return AL.cancellations(events(spark, base_dir).join(arrivals, "topic_offset"))
+
+
 def device_account_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account rings linked through shared devices by coupon claims, with sizes."""
     rows = read_table(spark, base_dir, "event_logs", ["mid", "uid", "evid"])

@@ -39,7 +39,7 @@ def order_table(spark: SparkSession, root: str) -> KeyedTable:
 def order_state_table(spark: SparkSession, root: str) -> KeyedTable:
     """Current order state: key ``id``; the last change (a delete as a tombstone) wins."""
     return KeyedTable(spark, root, keys=["id"], order_cols=["entry_id", "row_index"],
-                      keep="last")
+                      keep="last", tombstone_col="deleted")
 
 
 def valid_and_rejected(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +98,7 @@ def merge_order_changes(table: KeyedTable, changes: DataFrame, batch_id: int | s
     """
     latest = O.latest_change(O.change_log(changes))
     rows = latest.select(
-        "id", "entry_id", "row_index", "op",
+        "id", "entry_id", "row_index", F.col("op").eqNullSafe("DELETE").alias("deleted"),
         C.image_field("order_status").alias("order_status"),
         C.image_field("user_id").alias("user_id"),
         C.image_field("operate_time").alias("operate_time"),
@@ -109,26 +109,27 @@ def merge_order_changes(table: KeyedTable, changes: DataFrame, batch_id: int | s
 
 def read_order_state(table: KeyedTable) -> DataFrame:
     """Current state of every order present in the table."""
-    latest = table.read()
-    return (latest.where(F.coalesce(F.col("op") != F.lit("DELETE"), F.lit(True)))
-            .select("id", "order_status", "user_id", "operate_time",
-                    T.amount(F.col("total_amount")).alias("total_amount"),
-                    F.col("entry_id").alias("last_entry_id")))
+    return table.read().select("id", "order_status", "user_id", "operate_time",
+                               T.amount(F.col("total_amount")).alias("total_amount"),
+                               F.col("entry_id").alias("last_entry_id"))
+
+
+def entry_batches(entries: DataFrame, n_batches: int) -> list[DataFrame]:
+    """Split entries into ``n_batches`` consecutive ranges of ``entry_id``."""
+    low, high = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
+    if low is None:
+        return [entries]
+    width = (high - low) // n_batches + 1
+    return [entries.where((F.col("entry_id") >= low + i * width)
+                          & (F.col("entry_id") < low + (i + 1) * width)) for i in range(n_batches)]
 
 
 def merged_order_state(spark: SparkSession, base_dir: str, n_batches: int = 3,
                        root: str | None = None) -> KeyedTable:
     """Merge the change feed into an order-state table, batch by batch, and return it."""
     table = order_state_table(spark, root or run_dir(spark, "order-state"))
-    rows = feed(spark, base_dir)
-    bounds = rows.agg(F.min("entry_id").alias("lo"), F.max("entry_id").alias("hi")).first()
-    if bounds["lo"] is not None:
-        width = (bounds["hi"] - bounds["lo"]) // n_batches + 1
-        for i in range(n_batches):
-            lo = bounds["lo"] + i * width
-            batch = rows.where((F.col("entry_id") >= F.lit(lo))
-                               & (F.col("entry_id") < F.lit(lo + width)))
-            merge_order_changes(table, batch, i)
+    for i, batch in enumerate(entry_batches(feed(spark, base_dir), n_batches)):
+        merge_order_changes(table, batch, i)
     return table
 
 
@@ -140,8 +141,7 @@ def order_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     are left out.
     """
     state = merged_order_state(spark, base_dir).read()
-    live = state.where(F.coalesce(F.col("op") != F.lit("DELETE"), F.lit(True))
-                       & T.create_time_valid(F.col("create_time")))
+    live = state.where(T.create_time_valid(F.col("create_time")))
     return (live.groupBy(T.create_date(F.col("create_time")).alias("create_date"), "order_status")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum(T.amount(F.col("total_amount"))).cast("decimal(16,2)").alias("order_amount")))
@@ -153,6 +153,25 @@ def order_state_merge(spark: SparkSession, base_dir: str, n_batches: int = 3,
     return read_order_state(merged_order_state(spark, base_dir, n_batches, root))
 
 
+def status_change_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Every status an order was given, one row a change, however often it is applied."""
+    return KeyedTable(spark, root, keys=["id", "entry_id", "row_index"], order_cols=["executed_ms"])
+
+
+def order_status_history(spark: SparkSession, base_dir: str, n_batches: int = 3,
+                         root: str | None = None) -> DataFrame:
+    """The periods in which each order had one status, from the feed applied in batches."""
+    table = status_change_table(spark, root or run_dir(spark, "order-status"))
+    entries = read_table(spark, base_dir, "order_changes", [
+        "entry_id", "database", "table_name", "entry_type", "op", "executed_ms", "rows"])
+    for i, batch in enumerate(entry_batches(entries, n_batches)):
+        changes = O.change_log(batch, ("executed_ms",)).where(
+            F.col("op").isin("INSERT", "UPDATE", "DELETE"))
+        table.write_batch(changes.select("id", "entry_id", "row_index", "op", "executed_ms",
+                                         C.image_field("order_status").alias("order_status")), i)
+    return O.status_periods(table.read())
+
+
 def _one_day_each(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """``orders`` with tombstones that leave each order visible on one day only.
 
