@@ -75,7 +75,8 @@ _TOKEN = r'"[^"]*+"|[{}\[\],:]|[^"{}\[\],:]++'
 def _member_span(body: Column, name: str) -> Column:
     """Where the top-level member ``name`` starts and ends in an object's raw text.
 
-    Gives ``start, end`` counted from 0, or -1 where the member is missing.  The text is
+    Gives ``start, end`` counted from 0, or -1 where the member is missing, and how often it
+    occurs; of several the last one counts, as for every JSON reader here.  The text is
     read sign by sign with the nesting depth, so nested members of that name and strings
     of any length are passed over.
     """
@@ -93,12 +94,14 @@ def _member_span(body: Column, name: str) -> Column:
             F.when(F.trim(token) == "", state["before"]).otherwise(F.left(token, F.lit(1)))
             .alias("before"),
             F.when(is_key, state["at"]).otherwise(state["start"]).alias("start"),
-            F.when(ends, state["at"]).otherwise(state["end"]).alias("end"))
+            F.when(is_key, -1).when(ends, state["at"]).otherwise(state["end"]).alias("end"),
+            (state["count"] + is_key.cast("int")).alias("count"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit("").alias("before"),
-                     F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+                     F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit(0).alias("count"))
     tokens = F.regexp_extract_all(masked, F.lit(_TOKEN), F.lit(0))
-    return F.aggregate(tokens, begin, step, lambda state: F.struct(state["start"], state["end"]))
+    return F.aggregate(tokens, begin, step, lambda state: F.struct(
+        state["start"], state["end"], state["count"]))
 
 
 def exact_text(body: Column, name: str, parsed: Column) -> Column:
@@ -117,8 +120,8 @@ def stamp_text(body: Column, v: Column, name: str, value: Column) -> Column:
     order: a present member is rewritten in place and a missing one is appended
     before the closing brace.  Line breaks become blanks, so the result is one
     line.  Where the name occurs more than once or its value is not a plain
-    scalar, the top-level member is located first.  Only a name written with
-    escapes makes the object be rebuilt from the parsed VARIANT.
+    scalar, the top-level member is located first.  Only a name that is written with
+    escapes or repeated makes the object be rebuilt from the parsed VARIANT.
     """
     body = F.translate(body, "\r\n", "  ")
     keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
@@ -133,9 +136,11 @@ def stamp_text(body: Column, v: Column, name: str, value: Column) -> Column:
     appended = F.concat(opened, F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit("")),
                         new_member, F.lit("}"))
     span = _member_span(body, name)
+    letters = "".join(f"(?:{letter}|\\\\u{ord(letter):04x})" for letter in name)
+    plain = ~F.rlike(body, F.lit(f'(?i)"(?=[^"]*\\\\u){letters}"\\s*:'))
     return (F.when(~has_key & F.rlike(body, F.lit("\\}\\s*$")), appended)
-            .when(has_key & one_key & one_member, replaced)
-            .when(span["start"] >= 0, F.concat(
+            .when(has_key & plain & one_key & one_member, replaced)
+            .when(plain & (span["count"] == 1), F.concat(
                 F.left(body, span["start"]), new_member,
                 F.substring(body, span["end"] + 1, F.length(body))))
             .otherwise(set_field(v, name, value)))

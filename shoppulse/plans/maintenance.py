@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.time import HOUR_MS
 from shoppulse.plans.keyed_table import KeyedTable
 
 
@@ -29,3 +30,21 @@ def keys_per_day(table: KeyedTable, table_name: str) -> DataFrame:
     return (rows.groupBy(F.col(table.partition_col).alias("day"))
             .agg(F.count(F.lit(1)).alias("keys"))
             .select(F.lit(table_name).alias("table_name"), "day", "keys"))
+
+
+def upkeep(spark: SparkSession, tables: dict[str, KeyedTable],
+           keep_ms: int = 24 * HOUR_MS) -> DataFrame:
+    """Compact whole tables and clear out data that was replaced ``keep_ms`` ago or earlier.
+
+    Returns ``table_name``, the rows its readers get and the rows stored for them, which are
+    the same unless a batch has come in since.
+    """
+    counts = []
+    for name, table in tables.items():
+        if table.exists():
+            table.compact()
+            table.remove_replaced(keep_ms)
+            counts.append((name, table.read().count(), table.stored().count()))
+        else:
+            counts.append((name, 0, 0))
+    return spark.createDataFrame(counts, "table_name string, row_count long, stored_rows long")

@@ -18,8 +18,10 @@ def intake(lines: DataFrame) -> DataFrame:
     """Judge every line: ``v`` (the parsed object or null), ``is_valid``, ``reason``.
 
     A line is valid when its whole body is one JSON object.  Repeated bodies
-    under other line ids are judged alike and kept.
+    under other line ids are judged alike and kept.  Of a name that an object repeats, the
+    last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (lines
             .withColumn("v", J.parse_body(F.col("body")))
             .withColumn("is_valid", F.col("v").isNotNull())

@@ -1,10 +1,13 @@
 """Hand-written edge cases over small tables made up for the test."""
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse.plans import activity, changes, orders, reports
+from shoppulse.sources import logs as L
 
 D = "2024-01-05"
 D_MS = 1704412800000
@@ -114,3 +117,23 @@ def test_negative_page_raises(spark):
     assert [r[0] for r in S.page(rows, offset=1, limit=5).collect()] == [2]
     with pytest.raises(ValueError):
         S.page(rows, offset=-1)
+
+
+def test_repeated_and_escaped_names_in_log_bodies(spark):
+    """Bodies made up for the test: valid, and stamped at the top level only."""
+    bodies = ['{"a":1,"a":2}', '{"ts":1,"x":2.50,"ts":3}', '{"b":{"ts":5},"t\\u0073":7}',
+              '{"n":"\\u00e9","ts":4,"b":{"ts":5.10}}', '{"ts":4,"t\\u0073":7}',
+              '{"n":"\\u00e9","ts":4,"v":1.0}']
+    lines = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string").withColumn(
+        "received_ms", F.lit(99).cast("long"))
+    judged = L.intake(lines)
+    assert judged.where("is_valid").count() == len(bodies)
+    stamped = {row.line_id: row.value for row in L.stamp(judged).collect()}
+    for i, body in enumerate(bodies):
+        assert json.loads(stamped[i]) == {**json.loads(body), "ts": 99}
+    assert stamped[0] == '{"a":1,"a":2,"ts":99}'
+    assert stamped[3] == '{"n":"\\u00e9","ts":99,"b":{"ts":5.10}}'
+    assert stamped[5] == '{"n":"\\u00e9","ts":99,"v":1.0}'
+    good, _ = L.decode_startups(L.intake(lines.withColumn("body", F.lit(
+        '{"type":"startup","mid":"a","mid":"b","uid":1.50,"uid":2.50}'))))
+    assert {(row.mid, row.uid) for row in good.collect()} == {("b", "2.50")}

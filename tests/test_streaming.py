@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 
 from shoppulse.operators import activity as A
 from shoppulse.plans import activity as PA
+from shoppulse.plans import orders
 from shoppulse.session import run_dir
+from shoppulse.sources import topics
 from shoppulse.sources.tables import read_landing_stream
 from shoppulse.streaming import jobs
 
@@ -116,3 +118,56 @@ def test_sale_detail_follows_the_latest_insert_of_an_order(spark):
     orders(inserts((4, "6", "2", "unreadable")), 2)
     found = detail.read().selectExpr("order_detail_id", "user_id", "string(dt)").collect()
     assert sorted(map(tuple, found)) == [(11, "1", "2025-03-05"), (12, "2", None)]
+
+
+def test_order_totals_follow_an_order_to_another_day(spark):
+    """Orders inserted again with another day or hour, or with an unreadable time."""
+    work = run_dir(spark, "totals-test")
+
+    def inserts(*rows):
+        return spark.createDataFrame(
+            [(key, "f", "shop", "order_info", "ROWDATA", "INSERT", 0,
+              [{"id": order, "total_amount": "2.5", "create_time": at}]) for key, order, at in rows],
+            "entry_id long, log_file string, database string, table_name string, entry_type string, "
+            "op string, executed_ms long, rows array<map<string,string>>")
+
+    table = orders.order_table(spark, f"{work}/orders")
+    totals = jobs.order_totals_table(spark, f"{work}/totals")
+    write = jobs.order_totals_writer(table, totals)
+    batches = [inserts((1, "a", "2025-03-04 10:00:00"), (2, "b", "2025-03-04 10:30:00"),
+                       (3, "c", "2025-03-04 12:00:00")),
+               inserts((4, "a", "2025-03-05 09:00:00"), (5, "c", "2025-03-04 13:00:00")),
+               inserts((6, "b", "unreadable"))]
+    for i in (0, 1, 1, 2):
+        write(batches[i], i)
+    found = totals.read().selectExpr("string(create_date)", "create_hour", "order_count").collect()
+    assert sorted(map(tuple, found)) == [("2025-03-04", "13", 1), ("2025-03-05", "09", 1)]
+    assert [row.id for row in table.read(["2025-03-04"]).collect()] == ["c"]
+    table.compact()
+    assert sorted(row.id for row in table.read().collect()) == ["a", "c"]
+    assert table.stored().count() == 2
+
+
+def test_a_new_topic_reader_starts_at_the_end_and_goes_on_from_there(spark):
+    work = run_dir(spark, "topic-test")
+    folder, checkpoint = f"{work}/topics", f"{work}/checkpoint"
+
+    def publish(portion, *values):
+        topics.publish(spark.createDataFrame([("t", v) for v in values] + [("other", "x")],
+                                             "topic string, value string"), folder, portion)
+
+    def read():
+        records = topics.read_published(spark, folder, checkpoint, ["t"])
+        jobs.start(records, lambda df, i: jobs.write_batch_folder(df, f"{work}/out", i), checkpoint,
+                   trigger={"availableNow": True}).awaitTermination()
+        return sorted(row.value for row in spark.read.schema("value string").parquet(f"{work}/out")
+                      .collect())
+
+    publish(0, "before")
+    assert read() == []
+    publish(1, "a", "a")
+    publish(1, "repeated batch")
+    assert read() == ["a", "a"]
+    publish(2, "b")
+    publish(3, "c")
+    assert read() == read() == ["a", "a", "b", "c"]
