@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from shoppulse.session import run_dir
 
 BLOCK = 128
-SEGMENT_TERMS = 1 << 22  # a segment ends with the document that brings it to so many terms
+SEGMENT_TERMS = 1 << 21  # a segment ends with the document that brings it to so many terms
 SEGMENT_DOCUMENTS = 1 << 16  # places in a segment are stored in 16 bits
+PASSED_ROWS = 1 << 14  # index rows passed on to Spark at once
 QUERY_BLOCK = 1024  # queries searched together in one task
 FIRST_WINDOW = 1024  # places searched before the first threshold is known
 
@@ -136,10 +137,13 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 writer.add(key, text.as_py())
                 held += writer.lengths[-1]
                 if held >= SEGMENT_TERMS or len(writer.ids) == SEGMENT_DOCUMENTS:
-                    yield writer.rows(number, batch.schema.field("id").type)
+                    yield from passed(writer.rows(number, batch.schema.field("id").type))
                     writer, held, number = SegmentWriter(), 0, number + 1
         if writer.ids:
-            yield writer.rows(number, batch.schema.field("id").type)
+            yield from passed(writer.rows(number, batch.schema.field("id").type))
+
+    def passed(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (rows.slice(start, PASSED_ROWS) for start in range(0, len(rows), PASSED_ROWS))
 
     # Small input files are read together, as every segment is searched for every query.
     tasks = max(spark.sparkContext.defaultParallelism, rows.count() // SEGMENT_DOCUMENTS)
