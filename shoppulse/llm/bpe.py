@@ -27,10 +27,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # White space with the text behind it.  No piece runs from text into white space, so these
 # stretches can be split into pieces one by one; most of them occur again and again.
 STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-CACHED_STRETCHES = 1 << 16
-CACHED_PIECES = 1 << 14
-CACHED_PREFIXES = 1 << 17
-CACHED_PAIRS = 1 << 17
+CACHED_STRETCHES = 1 << 18
+CACHED_PIECES = 1 << 16
+CACHED_PREFIXES = 1 << 18
+CACHED_PAIRS = 1 << 18
 LONGEST_CACHED_PIECE = 64
 START = -1  # stands before the first token
 
@@ -250,13 +250,26 @@ def token_bytes(ids: Column, ranks_path: str) -> Column:
     return decoded(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 (lowercase hex) of the ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("binary")
-    def packed(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else row.astype("<u4").tobytes()
-                          for row in rows], dtype=object)
-    return F.sha2(packed(ids), 256)
+def round_trip(text: Column, ranks_path: str, packed: bool = False,
+               pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` of each whole text and the bytes ``decoded`` from them, found in one pass.
+
+    The ids are ``array<int>``, or with ``packed`` their little-endian unsigned 32-bit
+    integers as ``binary``.  A null text counts as empty.  Two separate columns would keep
+    a second worker with its own vocabulary busy for every task.
+    """
+    @F.pandas_udf(f"ids {'binary' if packed else 'array<int>'}, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        vocabulary, split = load_vocabulary(ranks_path), regex.compile(pattern)
+        found, decoded = [], []
+        for text in texts:
+            ids = vocabulary.encode(text or "", split)
+            decoded.append(vocabulary.decode(ids.tolist()))
+            found.append(ids.astype("<u4").tobytes() if packed else ids)
+        return pd.DataFrame({"ids": pd.Series(found, dtype=object),
+                             "decoded": pd.Series(decoded, dtype=object)})
+    # Marked so that the planner computes the ids once, however often they are used.
+    return both.asNondeterministic()(text)
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text",

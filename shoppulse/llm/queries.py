@@ -31,12 +31,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of each document's token ids and decoded bytes."""
-    path = ranks_path()
-    docs = bpe.encode(read_table(spark, base_dir, "documents", ["doc_id", "text"]), path)
-    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                       bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
-                       F.sha2(bpe.token_bytes(F.col("token_ids"), path), 256)
-                       .alias("decoded_sha256"))
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"]).select(
+        "doc_id", bpe.round_trip(F.col("text"), ranks_path(), packed=True).alias("tokens"))
+    return docs.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                       F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

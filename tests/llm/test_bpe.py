@@ -31,6 +31,16 @@ def test_equals_the_installed_encoder(spark, path):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_one_pass_gives_the_ids_and_the_bytes_they_stand_for(spark, path):
+    rows = spark.createDataFrame([(text,) for text in TEXTS + [None]], "text string")
+    ids, packed = (bpe.round_trip(F.col("text"), path, packed=packed) for packed in (False, True))
+    for row in bpe.encode(rows, path).select("text", "token_ids", ids.alias("plain"),
+                                             packed.alias("packed")).collect():
+        assert row.plain.ids == row.token_ids
+        assert bytes(row.packed.ids) == b"".join(i.to_bytes(4, "little") for i in row.token_ids)
+        assert bytes(row.plain.decoded) == bytes(row.packed.decoded) == (row.text or "").encode()
+
+
 def test_any_mix_of_white_space_and_marks_is_split_alike(path):
     vocabulary, pick = bpe.load_vocabulary(path), random.Random(3)
     own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
