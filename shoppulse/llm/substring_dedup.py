@@ -17,10 +17,13 @@ around the other shared anchors, at the edges of passages, are indexed one by on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.text import mix, window_hashes, word_hashes
@@ -52,21 +55,49 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return least[first], whole, first, count, windows
 
 
+def _packed(keys: list[np.ndarray], names: list[str], place: pa.Table) -> list[pa.RecordBatch]:
+    """One row for each different key: its first place, and any further ones in ``more``.
+
+    So a passage that very many documents share costs one row a batch when keys are shuffled.
+    """
+    order = np.lexsort(keys)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.logical_or.reduce([key[order[1:]] != key[order[:-1]] for key in keys])
+    runs = np.flatnonzero(new)
+    further = np.diff(np.append(runs, len(order))) - 1
+    rest = place.take(order[~new]).combine_chunks()
+    values = pa.StructArray.from_arrays(
+        [pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+         for column in rest.columns], names=rest.column_names)
+    offsets = pa.array(np.append(0, np.cumsum(further)).astype(np.int32),
+                       mask=np.append(further == 0, False))
+    found = place.take(order[runs])
+    for name, key in zip(names, keys):
+        found = found.append_column(name, pa.array(key[order[runs]].view(np.int64)))
+    found = found.append_column("more", pa.ListArray.from_arrays(offsets, values))
+    return found.combine_chunks().to_batches()
+
+
 def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The anchors of all documents ``id, text`` with the hashes of their whole stretches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(word_hashes(text), window)[:2] for text in batch["text"]]
-            if found:
-                yield pd.DataFrame({
-                    "id": batch["id"].repeat([len(anchor) for anchor, _ in found]),
-                    "anchor": np.concatenate([anchor for anchor, _ in found]).view(np.int64),
-                    "whole": np.concatenate([whole for _, whole in found]).view(np.int64)})
+            found = [stretches(word_hashes(text), window)[:2]
+                     for text in batch.column("text").to_pylist()]
+            owner = np.repeat(np.arange(len(found)), [len(anchor) for anchor, _ in found])
+            if len(owner):
+                keys = [np.concatenate(part) for part in zip(*found)]
+                yield from _packed(keys, ["anchor", "whole"],
+                                   pa.table({"id": batch.column("id").take(pa.array(owner))}))
 
-    return docs.mapInPandas(run, f"id {kind}, anchor long, whole long")
+    return docs.mapInArrow(run, f"id {kind}, anchor long, whole long, more array<struct<id:{kind}>>")
 
 
 def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> DataFrame:
-    """Stretches that repeat with their reference, and single windows still to be looked up."""
+    """Stretches that repeat with their reference, and single windows still to be looked up.
+
+    Stretches have their reference in ``known`` and are dealt out by document.
+    """
     def rows(key, text: str, anchors: np.ndarray, least: np.ndarray, agreed: np.ndarray):
         anchor, _, first, count, windows = stretches(word_hashes(text), window)
         order = np.argsort(anchors)
@@ -75,26 +106,32 @@ def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> Data
         shared = anchors[place] == anchor.view(np.int64)
         known = np.flatnonzero(shared & agreed[place] & (least[place] < key))
         single = np.repeat(shared & ~agreed[place], count).nonzero()[0]
-        start = np.concatenate([first[known], single])
-        return (start, np.concatenate([count[known], np.ones(len(single), np.int64)]),
-                [*least[place[known]], *[None] * len(single)], windows[start].view(np.int64))
+        own = pd.util.hash_array(np.array([key], dtype=least.dtype), categorize=False)
+        return (np.concatenate([first[known], single]),
+                np.concatenate([count[known], np.ones(len(single), np.int64)]),
+                [*least[place[known]].tolist(), *[None] * len(single)],
+                np.concatenate([np.repeat(own, len(known)), windows[single]]))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch[batch["_anchors"].notna()]
-            found = [rows(*row) for row in zip(*(batch[name] for name in (
-                "_id", text_col, "_anchors", "_least", "_agreed")))]
-            if found:
-                start, count, ref, windows = zip(*found)
-                sizes = list(map(len, start))
-                yield pd.DataFrame({
-                    "id": batch["_id"].repeat(sizes), "copy": batch["_copy"].repeat(sizes),
-                    "start": np.concatenate(start), "count": np.concatenate(count),
-                    "known": pd.array(sum(ref, []), dtype="Int64" if kind == "bigint" else object),
-                    "window": np.concatenate(windows)})
-
-    return docs.mapInPandas(run, f"id {kind}, copy long, start int, count int, known {kind}, "
-                                 "window long")
+            batch = batch.filter(pc.and_(batch.column("anchors").is_valid(), pc.is_valid(
+                pc.struct_field(batch.column("row"), text_col))))
+            texts = pc.struct_field(batch.column("row"), text_col).to_pylist()
+            columns = batch.select(["id", "anchors", "least", "agreed"]).to_pandas()
+            found = [rows(key, text, *row) for key, text, *row in zip(
+                columns["id"], texts, columns["anchors"], columns["least"], columns["agreed"])]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(row[0]) for row in found]))
+            if len(owner):
+                start, count, known, windows = zip(*found)
+                ids = batch.column("id").take(owner)
+                yield from _packed([np.concatenate(windows)], ["window"], pa.table({
+                    "id": ids, "copy": batch.column("copy").take(owner),
+                    "start": pa.array(np.concatenate(start).astype(np.int32)),
+                    "count": pa.array(np.concatenate(count).astype(np.int32)),
+                    "known": pa.array(chain.from_iterable(known), type=ids.type)}))
+
+    place = "id {0}, copy int, start int, count int, known {0}".format(kind)
+    return docs.mapInArrow(run, f"{place}, window long, more array<struct<{place}>>")
 
 
 def _factors(hits: Column, window: int, kind: str) -> Column:
@@ -104,7 +141,7 @@ def _factors(hits: Column, window: int, kind: str) -> Column:
         out = []
         for row in rows:
             factors: list[dict] = []
-            for hit in sorted(row, key=lambda hit: hit["start"]):
+            for hit in sorted(row if row is not None else (), key=lambda hit: hit["start"]):
                 last = factors[-1] if factors else None
                 if (last and last["ref_id"] == hit["ref_id"]
                         and hit["start"] == last["start"] + last["words"] - window + 1):
@@ -118,41 +155,64 @@ def _factors(hits: Column, window: int, kind: str) -> Column:
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with the row key ``_id, _copy``; the hash tells rows of equal id apart."""
-    return docs.withColumns({"_id": F.col(id_col),
-                             "_copy": F.shiftright(F.xxhash64(text_col), 8)})
+    """``id, copy, row``: whole rows with their key; the hash tells rows of equal id apart."""
+    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("copy"),
+                       F.struct("*").alias("row"))
+
+
+def _places(*names: str) -> Column:
+    """The first and all further places of packed rows in one array."""
+    first = F.array(F.struct(*names))
+    return F.when(F.col("more").isNull(), first).otherwise(F.concat(first, "more"))
+
+
+def _repeats(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    """``id, hits``: the repeated stretches and windows of all texts of an id.
+
+    Anchors and windows are each shuffled once, and the least id of each is found in place.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+    placed = keyed(docs, id_col, text_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = _anchor_rows(texts.where("id is not null and text is not null"), window, kind)
+    alike = Window.partitionBy("anchor")
+    shared = (found.select(
+        "anchor", "id", "more",
+        F.min(F.least("id", F.array_min("more.id"))).over(alike).alias("least"),
+        F.max(F.greatest("id", F.array_max("more.id"))).over(alike).alias("most"),
+        (F.min("whole").over(alike) == F.max("whole").over(alike)).alias("agreed"))
+        .where("least < most")
+        .select("anchor", "least", "agreed", F.explode(_places("id")).alias("place"))
+        .groupBy("place.id")
+        .agg(F.collect_list(F.struct("anchor", "least", "agreed")).alias("s"))
+        .select("id", F.col("s.anchor").alias("anchors"), F.col("s.least").alias("least"),
+                F.col("s.agreed").alias("agreed")))
+    # All columns are passed on, so that this shuffle of the texts can serve the caller again.
+    windows = _window_rows(placed.join(shared, "id", "left"), text_col, window, kind)
+    least = F.min(F.least("id", F.array_min("more.id"))).over(Window.partitionBy("window"))
+    return (windows.withColumn("least", least)
+            .where("more is not null or known is not null or least < id")
+            .select("least", F.explode(_places("id", "copy", "start", "count", "known"))
+                    .alias("place"))
+            .select("place.*", F.coalesce("place.known", "least").alias("ref_id"))
+            .where("ref_id < id").groupBy("id")
+            .agg(F.collect_set(F.struct("copy", "start", "count", "ref_id")).alias("hits")))
 
 
 def factorize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               window: int = 13) -> DataFrame:
-    """``_id, _copy, factors`` of each document that repeats passages of earlier ones.
+    """``docs`` with the ``factors`` of each text that repeats passages of earlier ones.
 
     A factor has its first word, its number of words, and the least id of a document that
-    holds its windows.  Neighbouring factors may overlap.  ``_copy`` is a hash of the text.
+    holds its windows.  Neighbouring factors may overlap.  Other texts have null.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    placed = keyed(docs, id_col, text_col)
-    rows = placed.where(F.col("_id").isNotNull() & F.col(text_col).isNotNull())
-    found = _anchor_rows(rows.select(F.col("_id").alias("id"), F.col(text_col).alias("text")),
-                         window, kind)
-    several = (found.groupBy("anchor")
-               .agg(F.min("id").alias("least"), F.max("id").alias("most"),
-                    F.min("whole").alias("low"), F.max("whole").alias("high"))
-               .where("least < most").select("anchor", "least", F.expr("low = high").alias("agreed")))
-    shared = (found.select("id", "anchor").join(several, "anchor")
-              .groupBy(F.col("id").alias("_id"))
-              .agg(F.collect_list(F.struct("anchor", "least", "agreed")).alias("s"))
-              .join(rows.select("_id", "_copy").distinct(), "_id")
-              .select("_id", "_copy", F.col("s.anchor").alias("_anchors"),
-                      F.col("s.least").alias("_least"), F.col("s.agreed").alias("_agreed")))
-    # All columns are passed on, so that this shuffle of the texts can serve the caller again.
-    windows = _window_rows(placed.join(shared, ["_id", "_copy"], "left"), text_col, window, kind)
-    first = windows.where("known is null").groupBy("window").agg(F.min("id").alias("first"))
-    ref = F.least("known", "first")
-    return (windows.join(first, "window", "left").where(ref < F.col("id"))
-            .groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
-            .agg(F.collect_set(F.struct("start", "count", ref.alias("ref_id"))).alias("hits"))
-            .select("_id", "_copy", _factors(F.col("hits"), window, kind).alias("factors")))
+    plain = docs.drop("factors")
+    own = F.filter("hits", lambda hit: hit["copy"] == F.col("copy"))
+    return (keyed(plain, id_col, text_col)
+            .join(_repeats(plain, id_col, text_col, window), "id", "left")
+            .select("row", F.when(F.size(own) > 0, _factors(own, window, kind)).alias("factors"))
+            .select("row.*", "factors"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,13 +238,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append((text, len(words), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    plain = docs.drop("factors", "n_words", "n_removed")
-    joined = keyed(plain, id_col, text_col).join(factorize(plain, id_col, text_col, window),
-                                                 ["_id", "_copy"], "left")
-    return (joined.withColumn("_cut", cut(F.col(text_col), F.col("factors")))
-            .withColumns({text_col: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
-                          "n_removed": F.col("_cut.n_removed")})
-            .drop("_cut", "_id", "_copy"))
+    found = factorize(docs.drop("n_words", "n_removed"), id_col, text_col, window)
+    whole = found.select(F.struct("*").alias("row"),
+                         cut(F.col(text_col), F.col("factors")).alias("cut"))
+    return whole.select(*[F.col("cut.text").alias(name) if name == text_col
+                          else F.col("row")[name].alias(name) for name in found.columns],
+                        "cut.n_words", "cut.n_removed")
 
 
 def split_words(text: str | None) -> list[bytes]:

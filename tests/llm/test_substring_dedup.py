@@ -57,11 +57,11 @@ def test_factors_name_a_document_that_holds_them(spark):
     docs = sample_docs()
     words = {key: (text or "").split() for key, text in docs}
     for row in factorize(spark.createDataFrame(docs, "doc_id long, text string")).collect():
-        for factor in row.factors:
-            own = words[row._id][factor.start:factor.start + factor.words]
+        for factor in row.factors or ():
+            own = words[row.doc_id][factor.start:factor.start + factor.words]
             ref = words[factor.ref_id]
             places = {tuple(ref[i:i + WINDOW]) for i in range(len(ref) - WINDOW + 1)}
-            assert len(own) >= WINDOW and factor.ref_id < row._id
+            assert len(own) >= WINDOW and factor.ref_id < row.doc_id
             assert {tuple(own[i:i + WINDOW]) for i in range(len(own) - WINDOW + 1)} <= places
 
 
@@ -72,3 +72,20 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((row.doc_id or 0, row.n_removed) for row in found) == [
         (0, 0), (1, 0), (1, 0), (1, 0), (2, 20)]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_extra_columns_of_any_name_stay(spark):
+    text = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, text, "a", "b", 1, "c"), (2, text, "d", None, 2, "e"), (2, "short", "f", "g", 3, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, copy string, id int, row string")
+    found = remove_repeats(docs).orderBy("id").collect()
+    assert [(row._id, row["copy"], row.id, row.row) for row in found] == [row[2:] for row in rows]
+    assert [row.n_removed for row in found] == [0, 20, 0]
+
+
+def test_ids_may_be_strings(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([("b", text), ("a", "x " + text + " y"), ("c", "z " + text)],
+                                 "doc_id string, text string")
+    assert {row.doc_id: row.n_removed for row in remove_repeats(docs).collect()} == {
+        "a": 0, "b": 30, "c": 30}
