@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.text import mix, window_hashes, word_hashes
 
 ANCHOR_WORDS = 5
+TEXTS_AT_ONCE = 1024  # bounds what a worker holds beside its input
 FACTOR = "array<struct<start:int,words:int,ref_id:{kind}>>"
 
 
@@ -55,10 +56,17 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return least[first], whole, first, count, windows
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _packed(keys: list[np.ndarray], names: list[str], place: pa.Table) -> list[pa.RecordBatch]:
     """One row for each different key: its first place, and any further ones in ``more``.
 
     So a passage that very many documents share costs one row a batch when keys are shuffled.
+    Rows keep the order of the texts, which lets the shuffle compress them better.
     """
     order = np.lexsort(keys)
     new = np.ones(len(order), dtype=bool)
@@ -75,13 +83,14 @@ def _packed(keys: list[np.ndarray], names: list[str], place: pa.Table) -> list[p
     for name, key in zip(names, keys):
         found = found.append_column(name, pa.array(key[order[runs]].view(np.int64)))
     found = found.append_column("more", pa.ListArray.from_arrays(offsets, values))
-    return found.combine_chunks().to_batches()
+    return found.take(np.argsort(order[runs])).select(
+        ["more", *names, *place.column_names]).combine_chunks().to_batches()
 
 
 def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
     """The anchors of all documents ``id, text`` with the hashes of their whole stretches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = [stretches(word_hashes(text), window)[:2]
                      for text in batch.column("text").to_pylist()]
             owner = np.repeat(np.arange(len(found)), [len(anchor) for anchor, _ in found])
@@ -90,7 +99,7 @@ def _anchor_rows(docs: DataFrame, window: int, kind: str) -> DataFrame:
                 yield from _packed(keys, ["anchor", "whole"],
                                    pa.table({"id": batch.column("id").take(pa.array(owner))}))
 
-    return docs.mapInArrow(run, f"id {kind}, anchor long, whole long, more array<struct<id:{kind}>>")
+    return docs.mapInArrow(run, f"more array<struct<id:{kind}>>, anchor long, whole long, id {kind}")
 
 
 def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> DataFrame:
@@ -113,7 +122,7 @@ def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> Data
                 np.concatenate([np.repeat(own, len(known)), windows[single]]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             batch = batch.filter(pc.and_(batch.column("anchors").is_valid(), pc.is_valid(
                 pc.struct_field(batch.column("row"), text_col))))
             texts = pc.struct_field(batch.column("row"), text_col).to_pylist()
@@ -125,13 +134,13 @@ def _window_rows(docs: DataFrame, text_col: str, window: int, kind: str) -> Data
                 start, count, known, windows = zip(*found)
                 ids = batch.column("id").take(owner)
                 yield from _packed([np.concatenate(windows)], ["window"], pa.table({
-                    "id": ids, "copy": batch.column("copy").take(owner),
-                    "start": pa.array(np.concatenate(start).astype(np.int32)),
                     "count": pa.array(np.concatenate(count).astype(np.int32)),
-                    "known": pa.array(chain.from_iterable(known), type=ids.type)}))
+                    "known": pa.array(chain.from_iterable(known), type=ids.type),
+                    "copy": batch.column("copy").take(owner),
+                    "start": pa.array(np.concatenate(start).astype(np.int32)), "id": ids}))
 
-    place = "id {0}, copy int, start int, count int, known {0}".format(kind)
-    return docs.mapInArrow(run, f"{place}, window long, more array<struct<{place}>>")
+    place = "count int, known {0}, copy int, start int, id {0}".format(kind)
+    return docs.mapInArrow(run, f"more array<struct<{place}>>, window long, {place}")
 
 
 def _factors(hits: Column, window: int, kind: str) -> Column:
@@ -192,7 +201,7 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFr
     least = F.min(F.least("id", F.array_min("more.id"))).over(Window.partitionBy("window"))
     return (windows.withColumn("least", least)
             .where("more is not null or known is not null or least < id")
-            .select("least", F.explode(_places("id", "copy", "start", "count", "known"))
+            .select("least", F.explode(_places("count", "known", "copy", "start", "id"))
                     .alias("place"))
             .select("place.*", F.coalesce("place.known", "least").alias("ref_id"))
             .where("ref_id < id").groupBy("id")
