@@ -5,22 +5,15 @@ device is flagged when its ``coupon`` events come from at least three distinct
 accounts and none of its events, by any account, is ``clickItem``.  Action
 names are matched exactly.
 
-A sliding window puts every event in 60 windows.  Profiling a single day
-pays that expansion only for the day's events.  Listing flagged windows over
-the whole history first prunes exactly:
-
-1. time is cut into one-minute blocks; cell ``k`` is the six blocks from
-   block ``k`` on, so every window starting in block ``k`` lies inside it;
-   coupon events are grouped by ``(mid, cell)`` and only cells with enough
-   accounts are kept;
-2. each event is joined to the kept cells that contain it, so events outside
-   them drop out;
-3. each (event, kept cell) pair is expanded only to the windows starting in
-   the cell's first block, and the real sliding window runs on those.
-
-Groups are keyed by ``(mid, window)``, never by ``mid`` alone, so a hot device
-spreads over as many groups as it has windows; the flag itself needs only
-counts and is computed with partial aggregation.
+A sliding window puts every event in 60 windows, so rows are never multiplied by
+windows before a shuffle.  Time is cut into spans as long as a window.  A window
+that starts in a span ends before the next span does, so each event is dealt to
+its own span and the one before.  One shuffle brings together what a device did
+there, and each of the span's windows is then cut out of these records.
+
+Groups are keyed by ``(mid, span)``, never by ``mid`` alone, so a hot device
+spreads over as many groups as it has spans, each hardly larger than the action
+trail of one window.
 """
 
 from __future__ import annotations
@@ -30,7 +23,6 @@ from pyspark.sql import functions as F
 
 from shoppulse import config
 from shoppulse.functions.time import MINUTE_MS, day_range_ms, utc_date
-from shoppulse.sources.tables import spread
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -81,109 +73,120 @@ def flag(profiled: DataFrame, min_accounts: int = config.ALERT_MIN_ACCOUNTS) ->
     return (F.size("uids") >= F.lit(min_accounts)) & ~F.col("has_click")
 
 
-def _day_windows(events: DataFrame, day: str, size_ms: int, slide_ms: int) -> DataFrame:
-    """Events expanded to their windows whose end falls on ``day``.
+def _in_window(size_ms: int, start: Column | None = None):
+    """Whether a record lies in the window from ``start``, by default ``window_start_ms``."""
+    start = F.col("window_start_ms") if start is None else start
+    return lambda r: (r["ts"] >= start) & (r["ts"] < start + F.lit(size_ms))
 
-    Only events from ``size_ms`` before the day to its end are read (a pushed
-    range filter on ``ts``).
+
+def deal_spans(events: DataFrame, size_ms: int) -> DataFrame:
+    """``events`` once for each ``span`` in which windows that hold them start."""
+    span = F.floor(F.col("ts") / F.lit(size_ms))
+    return events.withColumn("span", F.explode(F.array(span - 1, span)))
+
+
+def _span_starts(size_ms: int, slide_ms: int) -> Column:
+    """Start of every epoch-aligned window that begins in ``span``."""
+    first = F.ceil(F.col("span") * F.lit(size_ms) / F.lit(slide_ms)) * F.lit(slide_ms)
+    last = F.floor(((F.col("span") + 1) * F.lit(size_ms) - 1) / F.lit(slide_ms)) * F.lit(slide_ms)
+    return F.sequence(first, last, F.lit(slide_ms).cast("long"))
+
+
+def span_records(dealt: DataFrame) -> DataFrame:
+    """Per ``(mid, span)`` all ``records`` and the ``coupons`` among them, by time.
+
+    Both are sets, so a record replayed under the same offset counts once while
+    re-sent copies with their own offset are kept.
     """
-    start, end = day_range_ms(day, before_ms=size_ms)
-    rows = spread(valid_events(events).where((F.col("ts") >= F.lit(start))
-                                             & (F.col("ts") < F.lit(end))))
-    day_start, day_end = day_range_ms(day)
-    window_end = F.col("window_start_ms") + F.lit(size_ms)
-    return expand_windows(rows, size_ms, slide_ms).where(
-        (window_end >= F.lit(day_start)) & (window_end < F.lit(day_end)))
+    is_coupon = F.col("evid") == F.lit(config.COUPON_ACTION)
+    return dealt.groupBy("mid", "span").agg(
+        F.sort_array(F.collect_set(F.struct("ts", "evid", "topic_offset"))).alias("records"),
+        F.sort_array(F.collect_set(F.when(is_coupon, F.struct("ts", "uid", "itemid"))))
+        .alias("coupons"))
+
+
+def _accounts(coupons: Column) -> Column:
+    """Distinct accounts of some coupon records."""
+    return F.array_distinct(F.filter(F.transform(coupons, lambda c: c["uid"]),
+                                     lambda uid: uid.isNotNull()))
+
+
+def _window_profiles(windows: DataFrame, size_ms: int) -> DataFrame:
+    """The columns of ``profile`` for rows of a span's records and one ``window_start_ms``."""
+    inside = _in_window(size_ms)
+    held = windows.select("mid", "window_start_ms", F.filter("records", inside).alias("records"),
+                          F.filter("coupons", inside).alias("coupons"))
+    items = F.filter(F.transform("coupons", lambda c: c["itemid"]), lambda item: item.isNotNull())
+    actions = F.transform("records", lambda r: r["evid"])
+    return held.select(
+        "mid", "window_start_ms", F.sort_array(_accounts(F.col("coupons"))).alias("uids"),
+        F.sort_array(F.array_distinct(items)).alias("item_ids"),
+        F.coalesce(F.array_contains(F.filter(actions, lambda a: a.isNotNull()),
+                                    F.lit(config.CLICK_ACTION)), F.lit(False)).alias("has_click"),
+        F.filter(actions, lambda a: a.isNotNull()).alias("events"),
+        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"))
 
 
 def day_profiles(events: DataFrame, day: str, size_ms: int = config.ALERT_WINDOW_MS,
                  slide_ms: int = config.ALERT_SLIDE_MS) -> DataFrame:
-    """Every ``(mid, window)`` with an event whose window end falls on ``day``."""
-    return profile(_day_windows(events, day, size_ms, slide_ms), size_ms)
+    """Every ``(mid, window)`` with an event whose window end falls on ``day``.
+
+    Only events from ``size_ms`` before the day to its end are read (a pushed
+    range filter on ``ts``).
+    """
+    start, end = day_range_ms(day, before_ms=size_ms)
+    rows = valid_events(events).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    spans = span_records(deal_spans(rows, size_ms).repartition("mid", "span"))
+    windows = spans.withColumn("window_start_ms", F.explode(_span_starts(size_ms, slide_ms)))
+    return _window_profiles(
+        windows.where(F.col("window_start_ms").between(start, end - size_ms - 1)
+                      & F.exists("records", _in_window(size_ms))), size_ms)
 
 
 def day_flags(events: DataFrame, day: str, size_ms: int = config.ALERT_WINDOW_MS,
               slide_ms: int = config.ALERT_SLIDE_MS,
               min_accounts: int = config.ALERT_MIN_ACCOUNTS) -> DataFrame:
-    """``(mid, window_end_ms, coupon_accounts, flag)`` for the day's windows.
-
-    Only counts are needed, so no trail is collected.
-    """
-    profiled = profile(_day_windows(events, day, size_ms, slide_ms), size_ms, with_trail=False)
+    """``(mid, window_end_ms, coupon_accounts, flag)`` for the day's windows."""
+    profiled = day_profiles(events, day, size_ms, slide_ms)
     return profiled.select(
         "mid", "window_end_ms", F.size("uids").cast("long").alias("coupon_accounts"),
         flag(profiled, min_accounts).alias("flag"))
 
 
-def candidate_cells(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
-                    cell_ms: int = 60_000, min_accounts: int = config.ALERT_MIN_ACCOUNTS,
-                    coupon: str = config.COUPON_ACTION) -> DataFrame:
-    """``(mid, cell)`` of the cells whose coupons have enough accounts.
-
-    Time is cut into blocks of ``cell_ms``; cell ``k`` spans the blocks ``k`` to
-    ``k + size_ms / cell_ms``, so it holds every window starting in block ``k``.
-    A window can only be flagged if its cell has ``min_accounts`` accounts.
-    """
-    span = size_ms // cell_ms
-    coupons = valid_events(events).where(
-        (F.col("evid") == F.lit(coupon)) & F.col("uid").isNotNull())
-    block = F.floor(F.col("ts") / F.lit(cell_ms))
-    cells = coupons.select("mid", "uid", F.explode(F.sequence(block - span, block)).alias("cell"))
-    return (cells.groupBy("mid", "cell")
-            .agg(F.size(F.collect_set("uid")).alias("accounts"))
-            .where(F.col("accounts") >= F.lit(min_accounts))
-            .select("mid", "cell"))
-
-
-def cell_windows(paired: DataFrame, size_ms: int, slide_ms: int, cell_ms: int) -> DataFrame:
-    """Expand (event, cell) pairs to the windows starting in the cell's first block.
-
-    A window ``[s, s + size)`` holds ``ts`` when ``ts - size < s <= ts``; only the
-    starts inside block ``cell`` are generated (at most ``cell_ms / slide_ms``).
-    """
-    ts = F.col("ts")
-    block_start = F.col("cell") * F.lit(cell_ms)
-    lo = F.greatest(block_start,
-                    F.floor((ts - F.lit(size_ms)) / F.lit(slide_ms)) * F.lit(slide_ms) + F.lit(slide_ms))
-    hi = F.least(block_start + F.lit(cell_ms - slide_ms),
-                 F.floor(ts / F.lit(slide_ms)) * F.lit(slide_ms))
-    return (paired.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
-            .withColumn("window_start_ms",
-                        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(slide_ms).cast("long"))))
-            .drop("lo", "hi"))
-
-
-def candidate_windows(rows: DataFrame, size_ms: int, slide_ms: int, min_accounts: int,
-                      cell_ms: int) -> DataFrame:
-    """``rows`` expanded to the windows that hold them and could have enough coupon accounts.
-
-    Each event is paired with the candidate cells that contain it (one join
-    against the candidate set, which has at most one row per device and
-    minute), and expanded only to the windows starting in those cells' first
-    blocks.  A candidate cell's windows receive all of their events.
-    """
-    if size_ms % cell_ms or cell_ms % slide_ms:
-        raise ValueError("cell_ms must divide the window and be a multiple of the slide")
-    cells = candidate_cells(rows, size_ms, cell_ms, min_accounts)
-    block = F.floor(F.col("ts") / F.lit(cell_ms))
-    paired = (rows.withColumn("cell", F.explode(F.sequence(block - size_ms // cell_ms, block)))
-              .join(cells, ["mid", "cell"]))
-    return cell_windows(paired, size_ms, slide_ms, cell_ms)
-
-
 def flagged_windows(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
                     slide_ms: int = config.ALERT_SLIDE_MS,
                     min_accounts: int = config.ALERT_MIN_ACCOUNTS,
-                    cell_ms: int = 60_000) -> DataFrame:
+                    spans: DataFrame | None = None, last_of_minute: bool = False) -> DataFrame:
     """Every flagged ``(mid, window)`` over the whole history.
 
     Columns: ``mid, ts`` (window end, epoch ms), ``uids, item_ids, events``.
-    Windows without enough coupon accounts are never generated, and the others
-    receive all of their events, so the result is exact.
+    With ``spans``, only windows that start in these ``(mid, span)``.  With
+    ``last_of_minute``, only the last flagged window of those that end in the
+    same clock minute and start in the same span.
     """
-    rows = spread(valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset"))
-    profiled = profile(candidate_windows(rows, size_ms, slide_ms, min_accounts, cell_ms), size_ms)
-    return (profiled.where(flag(profiled, min_accounts))
+    rows = valid_events(events).select("mid", "uid", "evid", "itemid", "ts", "topic_offset")
+    dealt = deal_spans(rows, size_ms).repartition("mid", "span")
+    if spans is not None:
+        dealt = dealt.join(spans, ["mid", "span"], "left_semi")
+
+    def is_flagged(start: Column) -> Column:
+        inside = _in_window(size_ms, start)
+        return ((F.size(_accounts(F.filter("coupons", inside))) >= F.lit(min_accounts))
+                & ~F.exists("records", lambda r: r["evid"].eqNullSafe(config.CLICK_ACTION) & inside(r)))
+
+    def is_last(start: Column, i: Column) -> Column:
+        minute = F.floor((start + F.lit(size_ms)) / F.lit(MINUTE_MS))
+        after = F.floor((F.get("starts", i + 1) + F.lit(size_ms)) / F.lit(MINUTE_MS))
+        return after.isNull() | (after != minute)
+
+    found = (span_records(dealt).where(F.size(_accounts(F.col("coupons"))) >= F.lit(min_accounts))
+             .withColumn("starts", F.filter(_span_starts(size_ms, slide_ms), is_flagged)))
+    if last_of_minute:
+        found = found.withColumn("starts", F.filter("starts", is_last))
+    # An outer explode lets no filter on ``starts`` work them out a second time.
+    windows = (found.withColumn("window_start_ms", F.explode_outer("starts"))
+               .where(F.col("window_start_ms").isNotNull()))
+    return (_window_profiles(windows, size_ms)
             .select("mid", F.col("window_end_ms").alias("ts"), "uids", "item_ids", "events"))
 
 
@@ -202,26 +205,34 @@ def per_minute(flagged: DataFrame) -> DataFrame:
 
 def cancellations(events: DataFrame, size_ms: int = config.ALERT_WINDOW_MS,
                   slide_ms: int = config.ALERT_SLIDE_MS,
-                  min_accounts: int = config.ALERT_MIN_ACCOUNTS,
-                  cell_ms: int = 60_000) -> DataFrame:
+                  min_accounts: int = config.ALERT_MIN_ACCOUNTS) -> DataFrame:
     """Alerts that stopped being live, with the arrivals that raised and withdrew them.
 
     ``events`` also hold ``arrived_ms``.  In the order of arrival a window is live from the
-    coupon of its last missing account until its first click, so two aggregates give that
+    coupon of its last missing account until its first click, so two look-ups give that
     stretch without replaying the events.  An alert is live while any of its windows is: the
     stretches of its windows are joined where they overlap, and each end is a withdrawal.
     """
     is_coupon = (F.col("evid") == F.lit(config.COUPON_ACTION)) & F.col("uid").isNotNull()
     is_click = F.col("evid") == F.lit(config.CLICK_ACTION)
-    rows = spread(valid_events(events).where((is_coupon | is_click) & F.col("arrived_ms").isNotNull()))
-    place = F.struct("arrived_ms", "topic_offset")
-    firsts = (candidate_windows(rows, size_ms, slide_ms, min_accounts, cell_ms)
-              .groupBy("mid", "window_start_ms", is_click.alias("click"),
-                       F.when(is_coupon, F.col("uid")).alias("uid")).agg(F.min(place).alias("at")))
-    raised = F.sort_array(F.collect_list(F.when(~F.col("click"), F.col("at"))))
-    live = (firsts.groupBy("mid", "window_start_ms")
-            .agg(F.get(raised, F.lit(min_accounts - 1)).alias("since"),
-                 F.min(F.when(F.col("click"), F.col("at"))).alias("until"))
+    rows = (valid_events(events).where((is_coupon | is_click) & F.col("arrived_ms").isNotNull())
+            .select("mid", "ts", F.when(is_coupon, F.col("uid")).alias("uid"), is_click.alias("click"),
+                    F.struct("arrived_ms", "topic_offset").alias("at")))
+    # Sorted by arrival, so the first record of an account is its first coupon.
+    coupon = F.when(~F.col("click"), F.struct("at", "ts", "uid"))
+    spans = (deal_spans(rows, size_ms).repartition("mid", "span").groupBy("mid", "span")
+             .agg(F.sort_array(F.collect_set(coupon)).alias("coupons"),
+                  F.sort_array(F.collect_set(F.when(F.col("click"), F.struct("at", "ts"))))
+                  .alias("clicks"))
+             .where(F.size(_accounts(F.col("coupons"))) >= F.lit(min_accounts)))
+    inside = _in_window(size_ms)
+    last_missing = F.get(_accounts(F.col("coupons")), F.lit(min_accounts - 1))
+    place = F.array_position(F.transform("coupons", lambda c: c["uid"]), last_missing)
+    live = (spans.withColumn("window_start_ms", F.explode(_span_starts(size_ms, slide_ms)))
+            .select("mid", "window_start_ms", F.filter("coupons", inside).alias("coupons"),
+                    F.get(F.filter("clicks", inside), F.lit(0))["at"].alias("until"))
+            .select("mid", "window_start_ms", "until",
+                    F.get("coupons", (place - 1).cast("int"))["at"].alias("since"))
             .where(F.col("since").isNotNull()
                    & (F.col("until").isNull() | (F.col("since") < F.col("until"))))
             .withColumn("minute", F.floor((F.col("window_start_ms") + size_ms) / F.lit(MINUTE_MS))))

@@ -36,7 +36,6 @@ from shoppulse.plans.keyed_table import NULL_PARTITION, KeyedTable, batch_name
 from shoppulse.sources import changes as C
 from shoppulse.sources import fs
 from shoppulse.sources import logs as L
-from shoppulse.sources.tables import spread
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -256,64 +255,53 @@ def event_store(spark: SparkSession, root: str) -> KeyedTable:
                       partition_col="event_date", sort_within=["ts"])
 
 
-def _touched_minutes(events: DataFrame, size_ms: int) -> DataFrame:
-    """``events`` with one row per window-end minute each event can change."""
-    first = F.floor(F.col("ts") / F.lit(MINUTE_MS))
-    last = F.floor((F.col("ts") + F.lit(size_ms)) / F.lit(MINUTE_MS))
-    return events.withColumn("minute", F.explode(F.sequence(first, last)))
-
-
 def alerts_writer(events_table: KeyedTable, alerts_table: KeyedTable,
                   size_ms: int = 300_000, slide_ms: int = 5_000,
                   min_accounts: int = 3) -> BatchFn:
-    """Recompute the alerts of every (device, minute) a batch of events touches.
-
-    The batch is stored first; then the touched minutes' windows are rebuilt
-    from the stored events of the days involved only, so late events and late
-    clicks (which cancel a window) are applied exactly.  A touched minute
-    without a flagged window is written as a tombstone that hides any alert
-    stored for it before.  The recomputed events hold every event of each
-    touched window, so the exact cell pruning of the batch listing applies to
-    them unchanged.
+    """Recompute the alerts of every device and span of time a batch of events touches.
+
+    The batch is stored first; then all windows that start in a touched span
+    (see ``operators.alerts``) are rebuilt from the stored events of the days
+    involved only, so late events and late clicks (which cancel a window) are
+    applied exactly.  An alert stored for such a span before that is no longer
+    found is hidden by a tombstone; nothing is written where there was none.
     """
+    if size_ms % MINUTE_MS:
+        raise ValueError("the window must be whole minutes, so that no alert has windows in two spans")
+
     def on_batch(events: DataFrame, batch_id: int) -> None:
-        rows = (spread(AL.valid_events(events))
+        rows = (AL.valid_events(events)
                 .select("topic_offset", "mid", "uid", "evid", "itemid", "ts")
-                .withColumn("event_date", utc_date("ts")).persist())
+                .withColumn("event_date", utc_date("ts")))
+        events_table.write_batch(rows, batch_id, reduce=False)
+        span = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        touched = AL.deal_spans(rows, size_ms).select("mid", "span").distinct().persist()
+        # From the first touched span to the end of the windows that start in the last one.
+        first = (span["lo"] // size_ms - 1) * size_ms
+        end = (span["hi"] // size_ms + 2) * size_ms
+        history = (events_table.stored(_days(first, end - 1))
+                   .where((F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(end))))
+        # The alerts feed both the output and the tombstone test: compute them once.
+        alerts = AL.per_minute(AL.flagged_windows(
+            history, size_ms, slide_ms, min_accounts, spans=touched, last_of_minute=True)).persist()
         try:
-            events_table.write_batch(rows, batch_id, reduce=False)
-            span = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-            if span["lo"] is None:
-                return
-            touched = _touched_minutes(rows, size_ms).select("mid", "minute").distinct().persist()
-            first_minute = span["lo"] // MINUTE_MS
-            last_minute = (span["hi"] + size_ms) // MINUTE_MS
-            history_from = first_minute * MINUTE_MS - size_ms
-            history_to = (last_minute + 1) * MINUTE_MS
-            history = (events_table.stored(_days(history_from, history_to - 1))
-                       .where((F.col("ts") >= F.lit(history_from))
-                              & (F.col("ts") < F.lit(history_to)))
-                       .select("topic_offset", "mid", "uid", "evid", "itemid", "ts"))
-            relevant = (_touched_minutes(spread(history), size_ms)
-                        .join(touched, ["mid", "minute"], "left_semi")
-                        .drop("minute").dropDuplicates(["topic_offset"]))
-            flagged = (AL.flagged_windows(relevant, size_ms, slide_ms, min_accounts)
-                       .withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
-                       .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
-            # The alerts feed both the output and the tombstone test: compute them once.
-            alerts = AL.per_minute(flagged).persist()
-            tomb = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string"))
-                                   .alias("alert_id"), "mid",
-                                   utc_date(F.col("minute") * F.lit(MINUTE_MS)).alias("alert_date"))
-                    .join(alerts.select("alert_id"), "alert_id", "left_anti"))
-            out = alerts.withColumn("is_alert", F.lit(True)).unionByName(
-                tomb.withColumn("is_alert", F.lit(False)), allowMissingColumns=True)
+            out = alerts.withColumn("is_alert", F.lit(True))
+            if alerts_table.exists():
+                before = (alerts_table.stored(_days(first, end + size_ms), exclude_batch=batch_id)
+                          .where("is_alert")
+                          .withColumn("span", F.floor((F.col("ts") - F.lit(size_ms)) / F.lit(size_ms)))
+                          .select("alert_id", "alert_date", "mid", "span").distinct())
+                gone = (before.join(touched, ["mid", "span"], "left_semi").drop("span")
+                        .join(alerts.select("alert_id"), "alert_id", "left_anti"))
+                out = out.unionByName(gone.withColumn("is_alert", F.lit(False)),
+                                      allowMissingColumns=True)
             alerts_table.write_batch(out.withColumn("batch_seq", F.lit(batch_id).cast("long")),
                                      batch_id, reduce=False)
+        finally:
             alerts.unpersist()
             touched.unpersist()
-        finally:
-            rows.unpersist()
     return on_batch
 
 

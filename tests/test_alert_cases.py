@@ -65,3 +65,12 @@ def test_pruned_equals_unpruned(events):
     plain = {(r["mid"], r["window_end_ms"])
              for r in profiled.where(AL.flag(profiled)).collect()}
     assert pruned == plain
+
+
+@pytest.mark.parametrize("listing", [
+    AL.flagged_windows, lambda rows: AL.per_minute(AL.flagged_windows(rows, last_of_minute=True)),
+    lambda rows: AL.cancellations(rows.withColumn("arrived_ms", F.col("ts"))),
+    lambda rows: AL.day_profiles(rows, "2025-03-05")])
+def test_events_are_not_multiplied_by_windows_before_a_shuffle(events, listing):
+    plan = listing(events)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "sequence(" not in plan.split("Exchange")[-1]
