@@ -20,15 +20,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.session import shared_dir
 
 STATES = 8
-ROUNDS = 1  # over all training texts
-START_DOCUMENTS = 1000  # about so many texts give the start values for those rounds
-START_ROUNDS = 10
+ROUNDS = 11  # each over all training texts
 OWN_WORDS = 1 << 16  # words with at least this part of all tokens are emitted by states
 LISTED_WORDS = 1 << 20  # words with at least this part are known to every task
 CLASSES = 256
@@ -141,11 +140,22 @@ class Recursion:
         return states[:first].sum(axis=0), moves * model.moves, np.stack(used, axis=1)
 
 
+def encoded(texts, model: Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The symbols that states emit for some texts and the text lengths, batch by batch."""
+    for _, numbers, lengths in _batches(texts, model):
+        yield model.symbols_of(numbers), lengths
+
+
 def expected_counts(texts, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Baum-Welch counts of some texts, added up."""
+    return added_counts(encoded(texts, model), model)
+
+
+def added_counts(batches, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Baum-Welch counts of batches of ``encoded`` texts, added up."""
     total = [np.zeros_like(model.start), np.zeros_like(model.moves), np.zeros_like(model.emits)]
-    for _, numbers, lengths in _batches(texts, model):
-        for whole, part in zip(total, Recursion(model, model.symbols_of(numbers), lengths).expected()):
+    for symbols, lengths in batches:
+        for whole, part in zip(total, Recursion(model, symbols, lengths).expected()):
             whole += part
     return tuple(total)
 
@@ -213,37 +223,41 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES,
           rounds: int = ROUNDS) -> Model:
     """Learn a model from all texts of ``docs``; null texts are empty.
 
-    Word counts and every round cover all texts.  Only the start values of the rounds come from
-    a sample of about ``START_DOCUMENTS`` texts.
+    Word counts and every round cover all texts.  The texts are turned into symbols once, and
+    these are kept on disk for the rounds.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text"))
     model = _untrained(count_words(texts).checkpoint(), states)
-    ends = model.words.where("word = ''").first()
-    if ends is None:
-        return model
-    chosen = F.pmod(F.xxhash64(F.monotonically_increasing_id(), "text"), F.lit(1 << 30))
-    sample = texts.where(chosen / (1 << 30) < START_DOCUMENTS / ends["n"]).toPandas()["text"]
-    for _ in range(START_ROUNDS if len(sample) else 0):
-        _improve(model, *expected_counts(sample, model))
+    listed = replace(model, words=None)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for symbols, lengths in encoded((text for batch in batches for text in batch["text"]), listed):
+            yield pd.DataFrame({"symbols": [symbols.astype("<i4").tobytes()],
+                                "lengths": [lengths.astype("<i4").tobytes()]})
 
     names = [f"s{i}" for i in range(states)]
-    for _ in range(rounds):
-        current = replace(model, words=None)
+    batched = texts.mapInPandas(encode, "symbols binary, lengths binary").persist(StorageLevel.DISK_ONLY)
+    for _ in range(rounds if model.tokens else 0):
+        # The rounds need no words, only what states do.
+        current = replace(model, words=None, numbers=Numbers())
 
         def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            start, moves, emits = expected_counts(
-                (text for batch in batches for text in batch["text"]), current)
+            start, moves, emits = added_counts(
+                ((np.frombuffer(symbols, "<i4"), np.frombuffer(lengths, "<i4").astype(np.int64))
+                 for batch in batches for symbols, lengths in zip(batch["symbols"], batch["lengths"])),
+                current)
             # The rows of all three tables follow each other.
             counts = pd.DataFrame(np.concatenate([start[None], moves, emits]), columns=names)
             counts.insert(0, "row", np.arange(len(counts)))
             yield counts[counts[names].any(axis=1)]
 
-        found = texts.mapInPandas(expected, "row long, " + ", ".join(f"{s} double" for s in names))
+        found = batched.mapInPandas(expected, "row long, " + ", ".join(f"{s} double" for s in names))
         total = np.zeros((1 + states + len(model.shares), states))
         for row in found.groupBy("row").agg(*[F.sum(s).alias(s) for s in names]).collect():
             total[row[0]] = row[1:]
         _improve(model, total[0], total[1:1 + states], total[1 + states:])
+    batched.unpersist()
     return model
 
 

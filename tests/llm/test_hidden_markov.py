@@ -110,3 +110,12 @@ def test_no_training_texts_and_odd_rows(spark):
         (0, 1, 0), (1, 3, 0), (1, 3, 0)]
     assert all(math.isfinite(row.score) for row in rows)
     assert hmm.score(docs.limit(0), model).collect() == []
+
+
+def test_every_round_learns_from_every_text(spark, monkeypatch):
+    seen = []
+    improve = hmm._improve
+    monkeypatch.setattr(hmm, "_improve", lambda model, start, moves, emits: (
+        seen.append(start.sum()), improve(model, start, moves, emits)))
+    hmm.train(table(spark, made_up_texts(3000, 7)))
+    assert len(seen) > 1 and seen == pytest.approx([3000] * len(seen))
