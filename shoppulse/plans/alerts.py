@@ -51,7 +51,7 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """At most one alert per device and clock minute, the latest window winning."""
-    return AL.per_minute(AL.flagged_windows(events(spark, base_dir)))
+    return AL.per_minute(AL.flagged_windows(events(spark, base_dir), last_of_minute=True))
 
 
 def alert_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:

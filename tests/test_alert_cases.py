@@ -74,3 +74,10 @@ def test_pruned_equals_unpruned(events):
 def test_events_are_not_multiplied_by_windows_before_a_shuffle(events, listing):
     plan = listing(events)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "sequence(" not in plan.split("Exchange")[-1]
+
+
+def test_only_the_last_flagged_window_of_a_minute_is_passed_on(events):
+    last = AL.flagged_windows(events, last_of_minute=True)
+    assert last.count() == sum(EXPECTED_ALERTS.values())
+    assert sorted(AL.per_minute(last).collect()) == sorted(
+        AL.per_minute(AL.flagged_windows(events)).collect())
