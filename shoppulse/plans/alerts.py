@@ -90,8 +90,11 @@ def hot_device_report(spark: SparkSession, base_dir: str, min_share: float = 0.0
 
 
 def write_alerts(table: KeyedTable, alerts: DataFrame, batch_id: int | str) -> None:
-    """Upsert a batch of alerts; an empty batch changes nothing."""
-    table.write_batch(alerts, batch_id)
+    """Upsert a batch of alerts; an empty batch changes nothing.
+
+    Readers keep one row per alert, so the batch is not reduced before it is stored.
+    """
+    table.write_batch(alerts, batch_id, reduce=False)
 
 
 # -- expected results as DuckDB SQL over the same tables, used by the tests ------
