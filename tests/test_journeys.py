@@ -153,6 +153,14 @@ def test_related_items(spark, tables):
     assert {tuple(row) for row in recommendations.related_items(spark, tables.base).collect()} == want
 
 
+def test_products_of_a_very_active_account_are_not_sent_with_each_other_one(spark):
+    interest = spark.range(1000).selectExpr("'a' as uid", "id as sku_id")
+    found = recommendations.block_pairs(interest).collect()
+    assert sum(len(row.block) + len(row.other) for row in found) < 10 * 1000
+    pairs = [(a, b) for row in found for a in row.block for b in row.other if a < b]
+    assert len(pairs) == len(set(pairs)) == 1000 * 999 // 2
+
+
 def test_order_status_history(spark, tables):
     periods = defaultdict(list)
     for entry, image in tables.changes():
