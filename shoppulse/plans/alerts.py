@@ -11,6 +11,7 @@ from shoppulse.functions.time import ms_timestamp, utc_date
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import graph as G
 from shoppulse.plans.keyed_table import KeyedTable
+from shoppulse.sources.logs import once_per_offset
 from shoppulse.sources.tables import read_table
 
 ALERT_INPUT = ["topic_offset", "mid", "uid", "evid", "itemid", "ts"]
@@ -75,8 +76,8 @@ def hot_device_report(spark: SparkSession, base_dir: str, min_share: float = 0.0
     are partial aggregates, so the hot device itself is folded map-side; the
     day totals are a second small aggregate joined on the day.
     """
-    rows = (read_table(spark, base_dir, "event_logs", ["topic_offset", "mid", "uid", "evid", "ts"])
-            .dropDuplicates(["topic_offset"]).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    records = read_table(spark, base_dir, "event_logs", ["topic_offset", "mid", "uid", "evid", "ts"])
+    rows = (once_per_offset(records).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
             .withColumn("event_date", utc_date("ts")))
     per_device = rows.groupBy("event_date", "mid").agg(
         F.count(F.lit(1)).alias("events"),

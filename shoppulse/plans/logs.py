@@ -85,7 +85,7 @@ def parse_event(spark: SparkSession, base_dir: str, rejects_dir: str | None = No
 
 def log_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One event record per topic offset; re-sent copies with their own offset stay."""
-    return read_table(spark, base_dir, "event_logs", EVENT_COLUMNS).dropDuplicates(["topic_offset"])
+    return L.once_per_offset(read_table(spark, base_dir, "event_logs", EVENT_COLUMNS))
 
 
 # -- expected results as DuckDB SQL over the same tables, used by the tests ------

@@ -101,3 +101,12 @@ def decode_startups(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_events(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed event records (page and item ids as text) and rejected events."""
     return _split_on_mid(_decode(judged, config.EVENT_FIELDS, False), config.EVENT_FIELDS)
+
+
+def once_per_offset(records: DataFrame) -> DataFrame:
+    """One of the records that share a ``topic_offset``.
+
+    Whole records are sorted to find copies.  They are dealt out by offset first, so a task
+    sorts a partition of bounded size, not all that its part of a compressed file unpacks to.
+    """
+    return records.repartition("topic_offset").dropDuplicates(["topic_offset"])

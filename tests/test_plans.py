@@ -45,3 +45,8 @@ def test_keyword_filter_reaches_the_line_scan(spark, base):
 def test_day_read_of_keyed_table_lists_one_partition(spark, base):
     plan = _plan(activity.table_scan_day(spark, base))
     assert "InMemoryFileIndex(1 paths)" in plan and "log_date=2025-03-05" in plan
+
+
+def test_copies_are_only_sorted_out_after_records_are_dealt_out(spark, base):
+    plan = _plan(logs.log_replay_dedup(spark, base))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
