@@ -52,13 +52,16 @@ def publish(records: DataFrame, folder: str, portion: int) -> None:
     """Add ``(topic, value)`` records to the topics in ``folder``, all at once.
 
     A portion appears whole and once: publishing it again, as a repeated batch does, adds
-    nothing.  Each publisher numbers its portions upwards in a folder of its own.
+    nothing.  Each publisher numbers its portions upwards in a folder of its own.  Records are
+    rebalanced by topic into well-sized files: readers take a number of files at a time, so
+    one small file a task would cost them a batch for every few tasks.
     """
     spark, target = records.sparkSession, f"{folder}/portion={portion}"
     if fs.exists(spark, target):
         return
     unfinished = f"{folder}/_unfinished/{uuid.uuid4().hex}"
-    records.select("topic", "value").write.partitionBy("topic").text(unfinished)
+    (records.select("topic", "value").hint("rebalance", "topic")
+     .write.partitionBy("topic").text(unfinished))
     fs.rename(spark, unfinished, target)
 
 

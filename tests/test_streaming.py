@@ -171,3 +171,11 @@ def test_a_new_topic_reader_starts_at_the_end_and_goes_on_from_there(spark):
     publish(2, "b")
     publish(3, "c")
     assert read() == read() == ["a", "a", "b", "c"]
+
+
+def test_a_portion_is_published_in_few_files_however_many_tasks_made_it(spark):
+    folder = f"{run_dir(spark, 'topic-files')}/topics"
+    records = spark.range(0, 1000, 1, 40).selectExpr("'t' as topic", "cast(id as string) as value")
+    topics.publish(records, folder, 0)
+    published = spark.read.text(folder)
+    assert len(published.inputFiles()) == 1 and published.count() == 1000
