@@ -48,12 +48,10 @@ def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     Files are read in any order, so ``mix_block`` and ``mix_place`` carry the order along.
     """
     mixed = mixing.mix(docs).orderBy("mix_block", "mix_place")
-    encoded = mixed.withColumn("tokens", bpe.round_trip(F.col("text"), ranks_path()))
-    return encoded.select("doc_id", "lang", "source", "mix_block", "mix_place",
-                          F.col("tokens.ids").alias("token_ids"),
-                          F.size("tokens.ids").cast("long").alias("n_tokens"),
-                          (F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary"))
-                          .alias("exact"))
+    encoded = bpe.encode_checked(
+        mixed.select("doc_id", "lang", "source", "mix_block", "mix_place", "text"), ranks_path())
+    return encoded.select("doc_id", "lang", "source", "mix_block", "mix_place", "token_ids",
+                          F.size("token_ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [("language", known_language), ("near_duplicates", one_of_each_group),

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The published split pattern of the byte-level vocabularies; pieces are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -32,6 +34,7 @@ CACHED_PIECES = 1 << 16
 CACHED_PREFIXES = 1 << 18
 CACHED_PAIRS = 1 << 18
 LONGEST_CACHED_PIECE = 64
+TEXTS_AT_ONCE = 256  # bounds what a worker holds beside its input
 START = -1  # stands before the first token
 
 
@@ -272,6 +275,36 @@ def round_trip(text: Column, ranks_path: str, packed: bool = False,
     return both.asNondeterministic()(text)
 
 
+def checked_parts(batches: Iterator[pa.RecordBatch], ranks_path: str, text_col: str = "text",
+                  pattern: str = SPLIT_PATTERN) -> Iterator[pa.RecordBatch]:
+    """``batches`` in small parts, with ``token_ids`` and ``exact`` in place of the texts."""
+    vocabulary, split = load_vocabulary(ranks_path), regex.compile(pattern)
+    for batch in batches:
+        names = [name for name in batch.schema.names if name != text_col]
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part, found, exact = batch.slice(start, TEXTS_AT_ONCE), [], []
+            for text in part.column(text_col):
+                text = text.as_py() or ""
+                found.append(vocabulary.encode(text, split))
+                exact.append(vocabulary.decode(found[-1].tolist()) == text.encode())
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*map(part.column, names), pa.ListArray.from_arrays(ends, np.concatenate(found)),
+                 pa.array(exact)], names=[*names, "token_ids", "exact"])
+
+
+def encode_checked(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``token_ids`` of each whole text in its place.
+
+    ``exact`` tells whether the ids decode to the text; a null text counts as empty.  Neither
+    texts nor decoded bytes are sent back, and ids go out a few texts at a time.
+    """
+    docs = docs.drop("token_ids", "exact")
+    kind = (T.StructType([field for field in docs.schema if field.name != text_col])
+            .add("token_ids", T.ArrayType(T.IntegerType())).add("exact", T.BooleanType()))
+    return docs.mapInArrow(lambda batches: checked_parts(batches, ranks_path, text_col), kind)
+
+
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text",
            ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of its whole texts in ``ids_col`` (replaced if present)."""

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -41,6 +42,17 @@ def test_one_pass_gives_the_ids_and_the_bytes_they_stand_for(spark, path):
         assert bytes(row.plain.decoded) == bytes(row.packed.decoded) == (row.text or "").encode()
 
 
+def test_checked_ids_go_out_in_small_parts(spark, path):
+    texts = (TEXTS + [None]) * 60
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts)})
+    parts = list(bpe.checked_parts(iter([batch]), path))
+    assert max(map(len, parts)) <= bpe.TEXTS_AT_ONCE < len(texts) == sum(map(len, parts))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {row.doc_id: row.token_ids for row in bpe.encode(rows, path).collect()}
+    found = bpe.encode_checked(rows, path).collect()
+    assert {row.doc_id: row.token_ids for row in found} == want and all(row.exact for row in found)
+
+
 def test_any_mix_of_white_space_and_marks_is_split_alike(path):
     vocabulary, pick = bpe.load_vocabulary(path), random.Random(3)
     own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
