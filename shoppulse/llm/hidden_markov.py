@@ -32,7 +32,7 @@ OWN_WORDS = 1 << 16  # words with at least this part of all tokens are emitted b
 LISTED_WORDS = 1 << 20  # words with at least this part are known to every task
 CLASSES = 256
 PRIOR = 100
-BATCH_TOKENS = 1 << 18  # texts worked on together
+BATCH_TOKENS = 1 << 19  # texts worked on together
 END = b""  # the end of a text counts as a word that no text holds
 
 
@@ -41,6 +41,16 @@ def split_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def longest_first(rows: pd.DataFrame) -> pd.DataFrame:
+    """``rows`` by falling length of their ``text``.
+
+    The recursion takes as many steps as the longest text worked on has words, so texts of like
+    lengths belong together.
+    """
+    lengths = np.array([len(text or "") for text in rows["text"]], np.int64)
+    return rows.iloc[np.argsort(-lengths, kind="stable")]
+
+
 class Numbers(dict):
     """Numbers of the listed words; for others, minus one and the class of their ending."""
 
@@ -92,7 +102,7 @@ class Recursion:
     """Forward and backward recursion over many texts at once.
 
     Tokens are laid out by their place in the text and then by text, the longest first, so that
-    each step works on one stretch of memory.
+    each step works on one stretch of memory for each state.
     """
 
     def __init__(self, model: Model, symbols: np.ndarray, lengths: np.ndarray):
@@ -105,39 +115,44 @@ class Recursion:
         self.at = (self.ends - self.active)[place] + np.repeat(rank, lengths)
         self.symbols = np.empty(len(symbols), np.int64)
         self.symbols[self.at] = symbols
-        self.emits = model.emits[self.symbols]
+        self.emits = np.take(np.ascontiguousarray(model.emits.T), self.symbols, axis=1)
 
     def forward(self) -> np.ndarray:
         """The probability of each token given those before it, in the order of the texts."""
-        moves, state = self.model.moves, self.model.start
-        self.states, self.scales = np.empty_like(self.emits), np.empty((len(self.emits), 1))
+        moves, emits = np.ascontiguousarray(self.model.moves.T), self.emits
+        self.states, self.scales = np.empty_like(emits), np.empty(emits.shape[1])
+        state = np.repeat(self.model.start[:, None], self.active[0], axis=1)
         start = 0
         for end in self.ends.tolist():
-            now = self.states[start:end]
-            np.multiply(state[:end - start] if start else state, self.emits[start:end], out=now)
-            now /= np.sum(now, axis=1, keepdims=True, out=self.scales[start:end])
-            state, start = now @ moves, end
-        return self.scales[self.at, 0]
+            now, scale = self.states[:, start:end], self.scales[start:end]
+            np.multiply(state[:, :end - start], emits[:, start:end], now)
+            np.add.reduce(now, 0, None, scale)
+            np.divide(now, scale, now)
+            state, start = moves @ now, end
+        return self.scales[self.at]
 
     def expected(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often the texts are expected to start in, move between and emit from states."""
         self.forward()
-        model, states = self.model, self.states
-        ahead = self.emits / self.scales  # becomes the weight of all that follows each token
-        behind, moves = np.ones((0, len(model.start))), np.zeros_like(model.moves)
-        first = int(self.active[0])
-        ends = [0, *self.ends.tolist()]
-        for i in range(len(ends) - 1, 0, -1):
-            start, end = ends[i - 1:i + 1]
-            states[start:start + len(behind)] *= behind
-            ahead[start:start + len(behind)] *= behind
-            behind = ahead[start:end] @ model.moves.T
-            if i > 1:
-                before = states[ends[i - 2]:ends[i - 2] + end - start]
-                moves += before.T @ ahead[start:end]
-        used = [np.bincount(self.symbols, states[:, i], len(model.emits))
-                for i in range(len(model.start))]
-        return states[:first].sum(axis=0), moves * model.moves, np.stack(used, axis=1)
+        model, first = self.model, int(self.active[0])
+        ahead = self.emits  # becomes the weight of each token and all that follows it
+        ahead /= self.scales
+        behind, end = np.ones((len(model.start), 0)), ahead.shape[1]
+        for start in (self.ends - self.active)[::-1].tolist():
+            reached = ahead[:, start:start + behind.shape[1]]
+            np.multiply(reached, behind, reached)
+            behind, end = model.moves @ ahead[:, start:end], start
+        # Each weight, times that of what came before, is now the share of a state in a token.
+        moves = np.zeros_like(model.moves)
+        before = np.arange(first, ahead.shape[1]) - np.repeat(self.active[:-1], self.active[1:])
+        for i in range(0, len(before), 1 << 14):
+            past = np.take(self.states, before[i:i + (1 << 14)], axis=1)
+            now = ahead[:, first + i:first + i + past.shape[1]]
+            moves += past @ now.T
+            now *= model.moves.T @ past
+        ahead[:, :first] *= model.start[:, None]
+        used = [np.bincount(self.symbols, state, len(model.emits)) for state in ahead]
+        return ahead[:, :first].sum(axis=1), moves * model.moves, np.stack(used, axis=1)
 
 
 def encoded(texts, model: Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,7 +247,8 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES,
     listed = replace(model, words=None)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for symbols, lengths in encoded((text for batch in batches for text in batch["text"]), listed):
+        texts = (text for batch in batches for text in longest_first(batch)["text"])
+        for symbols, lengths in encoded(texts, listed):
             yield pd.DataFrame({"symbols": [symbols.astype("<i4").tobytes()],
                                 "lengths": [lengths.astype("<i4").tobytes()]})
 
@@ -275,7 +291,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id",
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         log_counts = np.log10(np.append(listed.counts, 0) + 0.5)
-        for batch in batches:
+        for batch in map(longest_first, batches):
             first = 0
             for texts, numbers, lengths in _batches(batch["text"], listed):
                 rows = batch.iloc[first:first + len(texts)][["id", "key"]].reset_index(drop=True)

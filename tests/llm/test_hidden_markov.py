@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoppulse.llm import hidden_markov as hmm
@@ -119,3 +120,14 @@ def test_every_round_learns_from_every_text(spark, monkeypatch):
         seen.append(start.sum()), improve(model, start, moves, emits)))
     hmm.train(table(spark, made_up_texts(3000, 7)))
     assert len(seen) > 1 and seen == pytest.approx([3000] * len(seen))
+
+
+def test_texts_of_like_lengths_are_worked_on_together(trained, monkeypatch):
+    _, model = trained
+    monkeypatch.setattr(hmm, "BATCH_TOKENS", 1000)
+    rows = pd.DataFrame({"text": [None] + ["a b c " * (100 if i % 200 == 0 else 1) for i in range(2000)]})
+    batches = list(hmm.encoded(hmm.longest_first(rows)["text"], model))
+    assert sum(len(lengths) for _, lengths in batches) == len(rows)
+    # The longest text of a batch fixes the number of its steps.
+    steps = sum(int(lengths.max()) for _, lengths in batches)
+    assert steps < 0.5 * sum(int(lengths.max()) for _, lengths in hmm.encoded(rows["text"], model))
