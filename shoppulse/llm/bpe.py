@@ -53,6 +53,11 @@ class Vocabulary:
             piece.encode("utf-8", "surrogatepass")))
         self._stretches: dict[regex.Pattern, TokenCache] = {}
 
+    def forget(self) -> None:
+        """Drop what was kept for further texts; the tokens and their ranks stay."""
+        for kept in (self._last, self._pairs, self._edges, self._pieces, *self._stretches.values()):
+            kept.clear()
+
     def merged(self, data: bytes, below: int | None = None) -> list[int]:
         """Plain BPE: join the neighbouring parts of least joint rank until none is left.
 
@@ -291,6 +296,7 @@ def checked_parts(batches: Iterator[pa.RecordBatch], ranks_path: str, text_col:
             yield pa.RecordBatch.from_arrays(
                 [*map(part.column, names), pa.ListArray.from_arrays(ends, np.concatenate(found)),
                  pa.array(exact)], names=[*names, "token_ids", "exact"])
+    vocabulary.forget()  # the worker may stay for other tasks, which need the memory
 
 
 def encode_checked(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:

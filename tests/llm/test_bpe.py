@@ -90,3 +90,12 @@ def test_pairs_that_may_follow_each_other_are_those_that_merging_gives_back(path
             first, second = chance.randrange(limit), chance.randrange(limit)
             merged = vocabulary.merged(vocabulary.tokens[first] + vocabulary.tokens[second])
             assert vocabulary.may_follow(first, second) == (merged == [first, second])
+
+
+def test_a_worker_holds_no_more_than_the_vocabulary_after_its_task(path):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(TEXTS))), "text": TEXTS})
+    first = list(bpe.checked_parts([batch], path))
+    vocabulary = bpe.load_vocabulary(path)
+    assert not any((vocabulary._last, vocabulary._pairs, vocabulary._edges, vocabulary._pieces,
+                    *vocabulary._stretches.values()))
+    assert first == list(bpe.checked_parts([batch], path))
